@@ -136,16 +136,27 @@ def _pow2_limbs(k: int, nlimbs: int) -> list[int]:
     return out
 
 
+def _carry_to_digits(limbs: list[Column], base_digits: int) -> Column:
+    """Carry limb sums (each below 10^38) in base ``10^base_digits`` and print
+    the number.  The carry loop is one ``aggregate`` over the limb array, so
+    the expression grows linearly with the number of limbs."""
+    m = lit_dec(10**base_digits)
+    init = F.struct(lit_dec(0).cast(DEC).alias("c"), F.lit("").alias("s"))
+
+    def step(acc: Column, x: Column) -> Column:
+        t = (x + acc["c"]).cast(DEC)
+        rem = (t % m).cast(DEC)
+        return F.struct(((t - rem) / m).cast(DEC).alias("c"),
+                        F.concat(F.lpad(rem.cast("string"), base_digits, "0"), acc["s"]).alias("s"))
+
+    def finish(acc: Column) -> Column:
+        return F.regexp_replace(F.concat(acc["c"].cast("string"), acc["s"]), "^0+(?!$)", "")
+
+    return F.aggregate(F.array(*[x.cast(DEC) for x in limbs]), init, step, finish)
+
+
 def _limbs_to_digits(limbs: list[Column]) -> Column:
-    """Carry base-10^18 limb sums (each below 10^38) and print the number."""
-    parts, carry = [], lit_dec(0)
-    for limb in limbs:
-        t = limb + carry
-        rem = (t % lit_dec(LIMB)).cast(DEC)
-        parts.append(rem)
-        carry = idiv(t, LIMB)
-    pieces = [carry.cast("string")] + [F.lpad(p.cast("string"), 18, "0") for p in reversed(parts)]
-    return F.regexp_replace(F.concat(*pieces), "^0+(?!$)", "")
+    return _carry_to_digits(limbs, 18)
 
 
 def digits_of_terms(terms: list[tuple[Column, dict | int]], nlimbs: int, selector: Column | None = None) -> Column:
@@ -289,10 +300,4 @@ def product_coefficients(x: Column, y: Column) -> list[Column]:
 
 def coefficients_to_digits(coeffs: list[Column]) -> Column:
     """Carry summed base-10^13 coefficients and print the integer."""
-    parts, carry = [], lit_dec(0)
-    for c in coeffs:
-        t = (c + carry).cast(DEC)
-        parts.append((t % lit_dec(P13)).cast(DEC))
-        carry = idiv(t, P13)
-    pieces = [carry.cast("string")] + [F.lpad(p.cast("string"), 13, "0") for p in reversed(parts)]
-    return F.regexp_replace(F.concat(*pieces), "^0+(?!$)", "")
+    return _carry_to_digits(coeffs, 13)

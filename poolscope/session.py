@@ -40,11 +40,13 @@ def work_dir(spark: SparkSession) -> str:
     the session runs in local mode (one machine, as in tests) is a private
     folder created and registered as the checkpoint folder.
     """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if not current.isDefined():
+            sc.setCheckpointDir(conf)
         return conf.rstrip("/")
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
     if not sc.master.startswith("local"):
@@ -53,3 +55,11 @@ def work_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", path)
     sc.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def materialize(df):
+    """Cut the lineage of a shared intermediate result by checkpointing it to
+    the shared folder, so later jobs read it instead of recomputing it and a
+    lost executor does not replay the whole plan."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
