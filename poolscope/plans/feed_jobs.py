@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from poolscope import schemas
 from poolscope.operators import analytics, chain, decode, rollups, state
-from poolscope.session import materialize
+from poolscope.session import apply_required_conf, materialize
 from poolscope.sources import tables
 
 # Wall-clock parameter of the trailing statistics at the end of the feed.
@@ -27,6 +27,7 @@ ROLLBACK_CURSOR = 24856000
 
 class FeedContext:
     def __init__(self, spark: SparkSession, root: str, feed: DataFrame | None = None):
+        apply_required_conf(spark)
         self.spark, self.root = spark, root
         self.feed = feed if feed is not None else tables.read_feed(spark, root)
         self._decoded: dict[str, DataFrame] = {}

@@ -70,3 +70,26 @@ EVENT_KINDS = list(PAYLOAD_COLUMNS)
 EVENT_COLUMNS = {kind: ENVELOPE + cols for kind, cols in PAYLOAD_COLUMNS.items()}
 
 TICK_COLUMNS = ["pool_key_hash", "tick", "net_liquidity_delta_diff", "total_liquidity_on_tick"]
+
+_DEC_COLUMNS = {"delta0", "delta1", "liquidity_after", "liquidity_delta", "amount0", "amount1", "token0_sale_rate",
+                "token1_sale_rate", "sale_rate_delta0", "sale_rate_delta1", "amount_next", "refund_amount"}
+_INT_COLUMNS = {"transaction_index", "event_index", "tick_after", "tick", "lower_bound", "upper_bound"}
+_LONG_COLUMNS = {"event_id", "block_number", "snapshot_block_timestamp", "snapshot_tick_cumulative"}
+_TIME_COLUMNS = {"block_time", "start_time", "end_time"}
+
+
+def column_type(name: str) -> str:
+    if name in _DEC_COLUMNS:
+        return "decimal(38,0)"
+    if name in _INT_COLUMNS:
+        return "int"
+    if name in _LONG_COLUMNS:
+        return "bigint"
+    if name in _TIME_COLUMNS:
+        return "timestamp"
+    return "string"
+
+
+def event_ddl(kind: str) -> str:
+    """DDL schema of an event table, for reading stored tables that may be empty."""
+    return ", ".join(f"{c} {column_type(c)}" for c in EVENT_COLUMNS[kind])
