@@ -295,8 +295,9 @@ def _digits_cols(kind: str) -> dict[str, Column]:
     return {}
 
 
-def events_of(decoded: DataFrame, kind: str) -> DataFrame:
-    """The valid typed events of a decoded kind, with the table's columns."""
+def events_of(decoded: DataFrame, kind: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The valid typed events of a decoded kind, with the table's columns
+    (and any ``extra`` columns carried along, such as ``seq``)."""
     ok = decoded.filter(F.col("_reason").isNull())
     renames = _RENAMES.get(kind, {})
     digits = _digits_cols(kind)
@@ -308,7 +309,7 @@ def events_of(decoded: DataFrame, kind: str) -> DataFrame:
             cols.append(F.col(renames[c]).alias(c))
         else:
             cols.append(F.col(c))
-    return ok.select(*cols)
+    return ok.select(*cols, *extra)
 
 
 def rejects_of(decoded: DataFrame) -> DataFrame:

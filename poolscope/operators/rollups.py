@@ -36,15 +36,9 @@ def _pools(pool_keys: DataFrame) -> DataFrame:
     )
 
 
-def hourly_volume_by_token(swaps: DataFrame, fees_accumulated: DataFrame, pool_keys: DataFrame,
-                           since=None) -> DataFrame:
-    """Input volume, fees and swap count by pool, hour and token.
-
-    A swap's input token is token0 when ``delta0 >= 0`` (so ``delta0 = 0``
-    counts as token0 with volume 0), else token1.  Its fee is
-    ``floor(delta * fee / 2^64)``, exact and floored per swap.  Positive
-    accumulated fee amounts add to that token's fees with no volume or count.
-    """
+def volume_rows(swaps: DataFrame, fees_accumulated: DataFrame, pool_keys: DataFrame, since=None) -> DataFrame:
+    """Per-event contributions to hourly volume: one row per swap (at its input
+    token) and one per positive accumulated fee amount."""
     pools = _pools(pool_keys)
     s = _since_filter(swaps, since).select("pool_key_hash", "block_time", "delta0", "delta1").join(
         pools, "pool_key_hash")
@@ -71,8 +65,20 @@ def hourly_volume_by_token(swaps: DataFrame, fees_accumulated: DataFrame, pool_k
         "pool_key_hash", "hour", "token", lit_dec(0).cast(DEC).alias("volume"), F.col("amount").alias("fees"),
         F.lit(0).cast("bigint").alias("swap_count"),
     )
+    return swap_rows.unionByName(fee_rows)
+
+
+def hourly_volume_by_token(swaps: DataFrame, fees_accumulated: DataFrame, pool_keys: DataFrame,
+                           since=None) -> DataFrame:
+    """Input volume, fees and swap count by pool, hour and token.
+
+    A swap's input token is token0 when ``delta0 >= 0`` (so ``delta0 = 0``
+    counts as token0 with volume 0), else token1.  Its fee is
+    ``floor(delta * fee / 2^64)``, exact and floored per swap.  Positive
+    accumulated fee amounts add to that token's fees with no volume or count.
+    """
     return (
-        swap_rows.unionByName(fee_rows)
+        volume_rows(swaps, fees_accumulated, pool_keys, since)
         .groupBy("pool_key_hash", "hour", "token")
         .agg(F.sum("volume").cast(DEC).alias("volume"), F.sum("fees").cast(DEC).alias("fees"),
              F.sum("swap_count").alias("swap_count"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from poolscope import schemas
 from poolscope.operators import analytics, chain, rollups, state
 from poolscope.plans.feed_jobs import LIVE_STATS_NOW, FeedContext
-from poolscope.session import work_dir
+from poolscope.session import path_exists, work_dir
 from poolscope.sources import tables
 
 _ROW_DDL = {"decode_rejects": "seq bigint", "blocks": "number bigint", "pool_keys": "key_hash string"}
@@ -61,13 +61,6 @@ def write_event_tables(ctx: FeedContext, out: str) -> None:
     write_table(ctx.feed_pool_keys, f"{out}/pool_keys")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def stored_counts(spark: SparkSession, out: str, kinds: list[str]) -> tuple[DataFrame, DataFrame]:
     """Rows per kind of the written event tables and of the written rejects."""
     parts = [spark.read.schema(schemas.event_ddl(k)).parquet(f"{out}/{k}").select(F.lit(k).alias("kind"))
@@ -167,12 +160,13 @@ def sync_from_export(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def _replace_hours(spark: SparkSession, path: str, fresh: DataFrame, since, hour_col: str = "hour") -> None:
-    """Replace stored rollup hours from ``since`` on with ``fresh``; keep older ones.
+    """Replace stored rollup hours from ``since`` on with ``fresh``; keep older
+    ones.  Without ``since`` (first refresh) the whole rollup is written.
 
     The kept rows are checkpointed before the overwrite, so the write never
     reads the folder it replaces.
     """
-    if path_exists(spark, path):
+    if since is not None and path_exists(spark, path):
         old = spark.read.parquet(path)
         keep = old.filter(F.col(hour_col) < since).drop("date")
         merged = keep.unionByName(fresh.filter(F.col(hour_col) >= since)).checkpoint(eager=True)
