@@ -32,6 +32,19 @@ def lit_dec(value: int) -> Column:
     return F.lit(Decimal(value))
 
 
+def neg(x: Column) -> Column:
+    """Exact negation of a decimal column.
+
+    Unary minus on a 38-digit decimal rounds to 34 significant digits in
+    this Spark line; subtracting from zero stays exact."""
+    return (lit_dec(0) - x).cast(DEC)
+
+
+def absd(x: Column) -> Column:
+    """Exact absolute value of a decimal column (see :func:`neg`)."""
+    return F.when(x < lit_dec(0), neg(x)).otherwise(x).cast(DEC)
+
+
 def idiv(x: Column, m: int | Column) -> Column:
     """Exact floor of ``x / m`` for ``x >= 0`` and ``m > 0``.
 
@@ -110,7 +123,7 @@ def _i128_parts(hex32: Column):
 def i128_fits(hex32: Column) -> Column:
     """True when a signed 128-bit hex value has at most 38 digits."""
     h, lo = _i128_parts(hex32)
-    g = -h - lit_dec(1)
+    g = lit_dec(0) - h - lit_dec(1)
     r = lit_dec(Q) - lo
     pos_ok = (h < lit_dec(_TOP_HI)) | ((h == lit_dec(_TOP_HI)) & (lo < lit_dec(_TOP_LO)))
     neg_ok = (g < lit_dec(_TOP_HI)) | ((g == lit_dec(_TOP_HI)) & (r < lit_dec(_TOP_LO)))
@@ -218,7 +231,7 @@ def dec_to_digits(x: Column) -> Column:
 def floor_mul_fee_div_q(a: Column, fee: Column) -> Column:
     """Exact ``floor(a * fee / 2^64)`` for a ``decimal(38,0)`` ``a`` of any sign
     and an unsigned 64-bit ``fee``; negative ``a`` floors toward minus infinity."""
-    mag = F.abs(a).cast(DEC)
+    mag = absd(a.cast(DEC))
     fee_d = fee.cast(DEC)
     q, r = idiv(mag, Q), (mag % lit_dec(Q)).cast(DEC)
     r1, r0 = idiv(r, B32), (r % lit_dec(B32)).cast(DEC)
@@ -227,7 +240,7 @@ def floor_mul_fee_div_q(a: Column, fee: Column) -> Column:
     # ceil of the magnitude, for negative inputs: add one when inexact
     exact = _is_exact_mul_div(r, fee_d)
     ceil_mag = F.when(exact, floor_mag).otherwise(floor_mag + lit_dec(1))
-    return F.when(a >= lit_dec(0), floor_mag).otherwise(-ceil_mag).cast(DEC)
+    return F.when(a >= lit_dec(0), floor_mag).otherwise(neg(ceil_mag)).cast(DEC)
 
 
 def _is_exact_mul_div(r: Column, fee: Column) -> Column:
@@ -254,7 +267,7 @@ def ceil_mul_q_div(a: Column, d: Column) -> Column:
 def ceil_signed_mul_q_div(a: Column, d: Column) -> Column:
     """Exact ``ceil(a * 2^64 / d)`` for ``a`` of either sign (toward plus infinity)."""
     a = a.cast(DEC)
-    mag = F.abs(a)
+    mag = absd(a)
     dd = d.cast(DEC)
     n1 = ((mag % dd) * lit_dec(B32)).cast(DEC)
     n2 = ((n1 % dd) * lit_dec(B32)).cast(DEC)
@@ -263,7 +276,7 @@ def ceil_signed_mul_q_div(a: Column, d: Column) -> Column:
                  + ((n2 - n2 % dd) / dd).cast(DEC)).cast(DEC)
     inexact = (n2 % dd) > lit_dec(0)
     pos = F.when(inexact, floor_mag + lit_dec(1)).otherwise(floor_mag)
-    return F.when(a >= lit_dec(0), pos).otherwise(-floor_mag).cast(DEC)
+    return F.when(a >= lit_dec(0), pos).otherwise(neg(floor_mag)).cast(DEC)
 
 
 # ---------------------------------------------------------- wide products
@@ -285,7 +298,7 @@ def product_coefficients(x: Column, y: Column) -> list[Column]:
 
     With inputs below 10^38 the top limb is below 10^12, so each coefficient
     is below 3 * 10^26 and sums over very many rows still fit ``decimal(38,0)``."""
-    a, b = split13(F.abs(x)), split13(F.abs(y))
+    a, b = split13(absd(x.cast(DEC))), split13(absd(y.cast(DEC)))
     coeffs = []
     for k in range(5):
         acc = None

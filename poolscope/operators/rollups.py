@@ -98,7 +98,7 @@ def hourly_revenue_by_token(position_updates: DataFrame, pool_keys: DataFrame, s
             F.struct(F.col("token1").alias("token"), F.col("delta1").cast(DEC).alias("delta")),
         )),
     ).filter(F.col("delta") < lit_dec(0))
-    revenue = (wide.ceil_mul_q_div(-F.col("delta"), lit_dec(Q) - F.col("fee")) + F.col("delta")).cast(DEC)
+    revenue = (wide.ceil_mul_q_div(wide.neg(F.col("delta")), lit_dec(Q) - F.col("fee")) + F.col("delta")).cast(DEC)
     return (
         sides.select("pool_key_hash", "hour", "token", revenue.alias("revenue"))
         .groupBy("pool_key_hash", "hour", "token")
@@ -190,7 +190,7 @@ def hourly_tvl_delta_by_token(swaps: DataFrame, position_updates: DataFrame, fee
     rows = (
         sides(sw, F.col("delta0"), F.col("delta1"))
         .unionByName(sides(pu, pu_side("delta0"), pu_side("delta1")))
-        .unionByName(sides(pc, -F.col("delta0"), -F.col("delta1")))
+        .unionByName(sides(pc, wide.neg(F.col("delta0")), wide.neg(F.col("delta1"))))
         .unionByName(sides(fa, F.col("amount0"), F.col("amount1")))
     )
     return rows.groupBy("pool_key_hash", "hour", "token").agg(F.sum("delta").cast(DEC).alias("delta"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.functions.wide import DEC, lit_dec
+from poolscope.functions.wide import DEC, lit_dec, neg
 
 
 def _latest(df: DataFrame, key: str, *cols: str) -> DataFrame:
@@ -73,7 +73,7 @@ def tick_changes(position_updates: DataFrame, sign_col: str | None = None) -> Da
         "pool_key_hash",
         F.inline(F.array(
             F.struct(F.col("lower_bound").alias("tick"), d.alias("net"), d.alias("total")),
-            F.struct(F.col("upper_bound").alias("tick"), (-d).cast(DEC).alias("net"), d.alias("total")),
+            F.struct(F.col("upper_bound").alias("tick"), neg(d).alias("net"), d.alias("total")),
         )),
     )
 
@@ -146,7 +146,7 @@ def twamm_sale_rate_deltas(order_updates: DataFrame) -> DataFrame:
         "pool_key_hash",
         F.inline(F.array(
             F.struct(F.col("start_time").alias("time"), d0.alias("d0"), d1.alias("d1")),
-            F.struct(F.col("end_time").alias("time"), (-d0).cast(DEC).alias("d0"), (-d1).cast(DEC).alias("d1")),
+            F.struct(F.col("end_time").alias("time"), neg(d0).alias("d0"), neg(d1).alias("d1")),
         )),
     )
     return rows.groupBy("pool_key_hash", "time").agg(
