@@ -168,3 +168,36 @@ def oracle_pool_states(snapshots: DataFrame, pool_keys: DataFrame) -> DataFrame:
         F.max("snapshot_block_timestamp").alias("last_snapshot_block_timestamp"))
     return pool_keys.select(F.col("key_hash").alias("pool_key_hash"), "extension", "token1").join(
         latest, ["extension", "token1"]).select("pool_key_hash", "last_snapshot_block_timestamp")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the export-side state jobs return; tests compare the jobs with it.
+TICK_LIQUIDITY_SQL = """
+WITH pu AS (SELECT DISTINCT ON (event_id) * FROM db_position_updates),
+changes AS (
+    SELECT pool_key_hash, lower_bound AS tick, liquidity_delta AS net, liquidity_delta AS total FROM pu
+    UNION ALL
+    SELECT pool_key_hash, upper_bound AS tick, -liquidity_delta AS net, liquidity_delta AS total FROM pu
+)
+SELECT pool_key_hash, tick, CAST(SUM(net) AS DECIMAL(38,0)) AS net_liquidity_delta_diff,
+       CAST(SUM(total) AS DECIMAL(38,0)) AS total_liquidity_on_tick
+FROM changes GROUP BY pool_key_hash, tick HAVING SUM(net) <> 0
+"""
+
+ORACLE_POOL_STATES_SQL = """
+SELECT k.key_hash AS pool_key_hash, MAX(s.snapshot_block_timestamp) AS last_snapshot_block_timestamp
+FROM db_pool_keys k JOIN db_oracle_snapshots s ON s.emitter = k.extension AND s.token = k.token1
+GROUP BY k.key_hash
+"""
+
+TWAMM_SALE_RATE_DELTAS_SQL = """
+WITH ou AS (SELECT DISTINCT ON (event_id) * FROM db_twamm_order_updates),
+changes AS (
+    SELECT pool_key_hash, start_time AS time, sale_rate_delta0 AS d0, sale_rate_delta1 AS d1 FROM ou
+    UNION ALL
+    SELECT pool_key_hash, end_time AS time, -sale_rate_delta0 AS d0, -sale_rate_delta1 AS d1 FROM ou
+)
+SELECT pool_key_hash, time, CAST(SUM(d0) AS DECIMAL(38,0)) AS net_sale_rate_delta0,
+       CAST(SUM(d1) AS DECIMAL(38,0)) AS net_sale_rate_delta1
+FROM changes GROUP BY pool_key_hash, time HAVING SUM(d0) <> 0 OR SUM(d1) <> 0
+"""
