@@ -322,8 +322,12 @@ def unresolved_pool_events(routed: DataFrame, pools: DataFrame) -> DataFrame:
     short to hold a pool id are left to the quarantine."""
     parts = []
     for kind in CORE_POOL_KINDS:
-        d = decode_kind(routed, kind).filter(~F.col("_short")).select("event_id", "kind", "emitter", "pool_id")
-        parts.append(d)
+        d = decode_kind(routed, kind)
+        if kind in ABI_SPECS:
+            word_index = [n for n, _ in ABI_SPECS[kind]].index("pool_id")
+            holds_pool_id = F.length(payload_hex(F.col("data"))) >= F.lit(64 * (word_index + 1))
+            d = d.filter(holds_pool_id)
+        parts.append(d.select("event_id", "kind", "emitter", "pool_id"))
     allk = parts[0]
     for p in parts[1:]:
         allk = allk.unionByName(p)

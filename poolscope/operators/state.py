@@ -101,13 +101,18 @@ def fold_tick_changes(changes: DataFrame, state: DataFrame | None = None) -> Dat
     return _tick_sums(changes).filter(F.col("total_liquidity_on_tick") != lit_dec(0))
 
 
-def tick_liquidity_incremental(state: DataFrame | None, inserted: DataFrame,
+def tick_liquidity_incremental(state: DataFrame | None, inserted: DataFrame | None,
                                deleted: DataFrame | None = None) -> DataFrame:
     """Tick table maintained from inserted and deleted position updates (an
     update is a delete plus an insert)."""
-    changes = tick_changes(inserted)
+    parts = []
+    if inserted is not None:
+        parts.append(tick_changes(inserted))
     if deleted is not None:
-        changes = changes.unionByName(tick_changes(deleted.withColumn("_sign", lit_dec(-1)), "_sign"))
+        parts.append(tick_changes(deleted.withColumn("_sign", lit_dec(-1)), "_sign"))
+    changes = parts[0]
+    for p in parts[1:]:
+        changes = changes.unionByName(p)
     return fold_tick_changes(changes, state)
 
 

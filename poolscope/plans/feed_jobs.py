@@ -335,11 +335,12 @@ def live_twamm_sale_rate_deltas_ahead(spark: SparkSession, root: str) -> DataFra
     return CombinedStore(spark, root).twamm_sale_rate_deltas_ahead()
 
 
-def rollback_to_block(spark: SparkSession, root: str, cursor: int = ROLLBACK_CURSOR) -> DataFrame:
-    """Tick table after undoing every block above ``cursor``: the store's tick
-    state with the position updates of those blocks folded back out."""
+def rollback_tick_table(spark: SparkSession, root: str, cursor: int = ROLLBACK_CURSOR) -> DataFrame:
+    """Tick table after undoing every block above ``cursor``: the combined
+    store's tick state with the position updates of those blocks folded back
+    out (computed without writing; the writing job is in ``store_jobs``)."""
     store = CombinedStore(spark, root)
     pu = store.events("position_updates")
     before = state.tick_liquidity_incremental(None, pu)
     undone = pu.filter(F.col("block_number") > F.lit(cursor))
-    return state.tick_liquidity_incremental(before, undone.limit(0), undone)
+    return state.tick_liquidity_incremental(before, None, undone)

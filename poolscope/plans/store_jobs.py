@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from poolscope import schemas
 from poolscope.operators import analytics, chain, rollups, state
-from poolscope.plans.feed_jobs import LIVE_STATS_NOW, FeedContext
-from poolscope.session import path_exists, work_dir
+from poolscope.plans.feed_jobs import LIVE_STATS_NOW, ROLLBACK_CURSOR, FeedContext
+from poolscope.session import materialize, path_exists, work_dir
 from poolscope.sources import tables
 
 _ROW_DDL = {"decode_rejects": "seq bigint", "blocks": "number bigint", "pool_keys": "key_hash string"}
@@ -141,6 +141,13 @@ def sync_from_export(spark: SparkSession, root: str, out: str | None = None) ->
     write_table(ctx.pool_keys, f"{out}/pool_keys")
     write_table(ctx.registrations, f"{out}/registrations")
     write_table(chain.chain_blocks(ctx.feed).filter(F.col("number") > export_tip), f"{out}/blocks")
+    stored = StoredStore(spark, out)
+    keys = [stored.events(k).select(*schemas.ENVELOPE) for k in schemas.EVENT_KINDS]
+    all_keys = keys[0]
+    for k in keys[1:]:
+        all_keys = all_keys.unionByName(k)
+    write_partitioned(all_keys, f"{out}/event_keys")
+    write_table(state.tick_liquidity_incremental(None, stored.events("position_updates")), f"{out}/ticks")
 
     rows = []
     for kind in schemas.EVENT_KINDS:
@@ -233,3 +240,72 @@ def refresh_tables(spark: SparkSession, root: str, out: str | None = None) -> Da
     since = F.date_trunc("hour", first)
     refresh_store(spark, store, out, since)
     return spark.read.parquet(f"{out}/rollups/hourly_volume_by_token").drop("date")
+
+
+# ------------------------------------------------------------------ rollback
+
+
+def _truncate_after(spark: SparkSession, path: str, ddl: str, cursor: int) -> None:
+    """Drop rows of blocks above ``cursor`` from a table partitioned by block date.
+
+    Only dates from the first affected one on can hold such rows.  When every
+    affected date keeps some rows, just those partitions are rewritten;
+    otherwise (dates that would become empty) the table is rewritten whole.
+    """
+    df = spark.read.schema(ddl + ", block_date date").parquet(path)
+    above = F.col("block_number") > F.lit(cursor)
+    first = df.filter(above).agg(F.min("block_date")).first()[0]
+    if first is None:
+        return
+    affected = df.filter(F.col("block_date") >= F.lit(first))
+    kept = materialize(affected.filter(~above))
+    dates_after = affected.select("block_date").distinct().count()
+    dates_kept = kept.select("block_date").distinct().count()
+    if dates_after == dates_kept:
+        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("block_date").parquet(path))
+    else:
+        whole = materialize(df.filter(F.col("block_date") < F.lit(first)).unionByName(kept))
+        whole.write.mode("overwrite").partitionBy("block_date").parquet(path)
+
+
+def rollback_store(spark: SparkSession, path: str, cursor: int) -> None:
+    """Undo every block above ``cursor`` in a written store: reverse their
+    position updates in the tick table, delete their events, envelopes and
+    headers, refresh the state snapshots and record the resume cursor.  Pool
+    keys stay.  Rolling back twice to the same cursor changes nothing."""
+    work_dir(spark)
+    store = StoredStore(spark, path)
+    undone = store.events("position_updates").filter(F.col("block_number") > F.lit(cursor))
+    ticks = spark.read.parquet(f"{path}/ticks")
+    new_ticks = materialize(state.tick_liquidity_incremental(ticks, None, undone))
+    write_table(new_ticks, f"{path}/ticks")
+    for kind in schemas.EVENT_KINDS:
+        _truncate_after(spark, f"{path}/{kind}", schemas.event_ddl(kind), cursor)
+    _truncate_after(spark, f"{path}/event_keys",
+                    ", ".join(f"{c} {schemas.column_type(c)}" for c in schemas.ENVELOPE), cursor)
+    blocks = materialize(store.blocks().filter(F.col("number") <= F.lit(cursor)))
+    write_table(blocks, f"{path}/blocks")
+    pk, ev = store.pool_keys(), store.events
+    ps = state.pool_states(pk, ev("pool_initializations"), ev("swaps"), ev("position_updates"))
+    twamm = state.twamm_pool_states(pk, ev("twamm_virtual_order_executions"), ev("twamm_order_updates"), ps)
+    snaps = {
+        "pool_states": ps,
+        "twamm_pool_states": twamm,
+        "twamm_sale_rate_deltas": state.twamm_sale_rate_deltas_ahead(
+            state.twamm_sale_rate_deltas(ev("twamm_order_updates")), twamm),
+        "oracle_pool_states": state.oracle_pool_states(ev("oracle_snapshots"), pk),
+    }
+    for name, df in snaps.items():
+        write_table(df.withColumn("tip_block", F.lit(cursor).cast("bigint")), f"{path}/snapshots/{name}")
+    write_table(spark.range(1).select(F.lit(cursor).cast("bigint").alias("block_number")), f"{path}/cursor")
+
+
+def rollback_to_block(spark: SparkSession, root: str, out: str | None = None,
+                      cursor: int = ROLLBACK_CURSOR) -> DataFrame:
+    """Sync the combined store, roll it back to ``cursor`` and return the
+    stored tick table afterwards."""
+    out = out or default_store_dir(spark, root, "rollback")
+    sync_from_export(spark, root, out)
+    rollback_store(spark, out, cursor)
+    return spark.read.parquet(f"{out}/ticks")
