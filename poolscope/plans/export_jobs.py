@@ -6,10 +6,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolscope import schemas
 from poolscope.operators import analytics, rollups, state
 from poolscope.session import apply_required_conf
 from poolscope.sources import tables
 
+# Columns the state, rollup and analytics operators read from each fact table.
+SWAP_FLOW = ("pool_key_hash", "block_number", "block_time", "delta0", "delta1")
+SWAP_STATE = ("pool_key_hash", "block_time", "sqrt_ratio_after", "tick_after", "liquidity_after")
+PU_COLS = ("block_time", "pool_key_hash", "lower_bound", "upper_bound", "liquidity_delta", "delta0", "delta1")
+INIT_COLS = ("pool_key_hash", "sqrt_ratio", "tick")
+FEE_COLS = ("pool_key_hash", "block_time", "amount0", "amount1")
+COLLECT_COLS = ("pool_key_hash", "block_time", "delta0", "delta1")
+EXEC_COLS = ("pool_key_hash", "block_time", "token0_sale_rate", "token1_sale_rate")
+ORDER_COLS = ("pool_key_hash", "sale_rate_delta0", "sale_rate_delta1", "start_time", "end_time")
+
 # Parameter of the trailing-24-hour statistics over the export.
 EXPORT_STATS_NOW = "2026-05-30 00:00:00"
 
@@ -23,9 +34,15 @@ class ExportStore:
         self._cache: dict[str, DataFrame] = {}
 
     def events(self, kind: str) -> DataFrame:
-        if kind not in self._cache:
-            self._cache[kind] = tables.read_export_events(self.spark, self.root, kind)
-        return self._cache[kind]
+        """All declared columns, de-duplicated."""
+        return self.cols(kind, *schemas.EVENT_COLUMNS[kind])
+
+    def cols(self, kind: str, *columns: str) -> DataFrame:
+        """Only ``columns`` (plus ``event_id``), de-duplicated after pruning."""
+        key = (kind, columns)
+        if key not in self._cache:
+            self._cache[key] = tables.read_export_events(self.spark, self.root, kind, list(columns))
+        return self._cache[key]
 
     def pool_keys(self) -> DataFrame:
         return tables.read_export_pool_keys(self.spark, self.root)
@@ -33,7 +50,8 @@ class ExportStore:
 
 def export_tip_time(store: ExportStore) -> F.Column:
     """Block time of the highest block number across the exported event tables."""
-    parts = [store.events(k).select("block_number", "block_time") for k in tables.EXPORT_TABLE_OF_KIND]
+    parts = [tables.read_table(store.spark, store.root, t).select("block_number", "block_time")
+             for t in tables.EXPORT_TABLE_OF_KIND.values()]
     allb = parts[0]
     for p in parts[1:]:
         allb = allb.unionByName(p)
@@ -42,50 +60,51 @@ def export_tip_time(store: ExportStore) -> F.Column:
 
 def pool_states(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return state.pool_states(s.pool_keys(), s.events("pool_initializations"), s.events("swaps"),
-                             s.events("position_updates"))
+    return state.pool_states(s.pool_keys(), s.cols("pool_initializations", *INIT_COLS), s.cols("swaps", *SWAP_STATE),
+                             s.cols("position_updates", *PU_COLS))
 
 
 def tick_liquidity(spark: SparkSession, root: str) -> DataFrame:
-    return state.tick_liquidity(ExportStore(spark, root).events("position_updates"))
+    return state.tick_liquidity(ExportStore(spark, root).cols("position_updates", *PU_COLS))
 
 
 def twamm_pool_states(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    ps = state.pool_states(s.pool_keys(), s.events("pool_initializations"), s.events("swaps"),
-                           s.events("position_updates"))
-    return state.twamm_pool_states(s.pool_keys(), s.events("twamm_virtual_order_executions"),
-                                   s.events("twamm_order_updates"), ps)
+    ps = state.pool_states(s.pool_keys(), s.cols("pool_initializations", *INIT_COLS), s.cols("swaps", *SWAP_STATE),
+                           s.cols("position_updates", *PU_COLS))
+    return state.twamm_pool_states(s.pool_keys(), s.cols("twamm_virtual_order_executions", *EXEC_COLS),
+                                   s.cols("twamm_order_updates", *ORDER_COLS), ps)
 
 
 def twamm_sale_rate_deltas(spark: SparkSession, root: str) -> DataFrame:
-    return state.twamm_sale_rate_deltas(ExportStore(spark, root).events("twamm_order_updates"))
+    return state.twamm_sale_rate_deltas(ExportStore(spark, root).cols("twamm_order_updates", *ORDER_COLS))
 
 
 def twamm_sale_rate_deltas_ahead(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return state.twamm_sale_rate_deltas_ahead(state.twamm_sale_rate_deltas(s.events("twamm_order_updates")),
+    return state.twamm_sale_rate_deltas_ahead(state.twamm_sale_rate_deltas(s.cols("twamm_order_updates", *ORDER_COLS)),
                                               twamm_pool_states(spark, root))
 
 
 def oracle_pool_states(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return state.oracle_pool_states(s.events("oracle_snapshots"), s.pool_keys())
+    return state.oracle_pool_states(s.cols("oracle_snapshots", "emitter", "token", "snapshot_block_timestamp"), s.pool_keys())
 
 
 def hourly_volume_by_token(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return rollups.hourly_volume_by_token(s.events("swaps"), s.events("fees_accumulated"), s.pool_keys())
+    return rollups.hourly_volume_by_token(s.cols("swaps", *SWAP_FLOW), s.cols("fees_accumulated", *FEE_COLS),
+                                          s.pool_keys())
 
 
 def hourly_revenue_by_token(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return rollups.hourly_revenue_by_token(s.events("position_updates"), s.pool_keys())
+    return rollups.hourly_revenue_by_token(s.cols("position_updates", *PU_COLS), s.pool_keys())
 
 
 def hourly_price_data(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return rollups.hourly_price_data(s.events("swaps"), s.pool_keys())
+    return rollups.hourly_price_data(s.cols("swaps", *SWAP_FLOW), s.pool_keys())
 
 
 def hourly_pair_price(spark: SparkSession, root: str) -> DataFrame:
@@ -94,8 +113,8 @@ def hourly_pair_price(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_tvl_delta_by_token(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return rollups.hourly_tvl_delta_by_token(s.events("swaps"), s.events("position_updates"),
-                                             s.events("position_fees_collected"), s.events("fees_accumulated"),
+    return rollups.hourly_tvl_delta_by_token(s.cols("swaps", *SWAP_FLOW), s.cols("position_updates", *PU_COLS),
+                                             s.cols("position_fees_collected", *COLLECT_COLS), s.cols("fees_accumulated", *FEE_COLS),
                                              s.pool_keys())
 
 
@@ -112,12 +131,12 @@ def token_pair_realized_volatility(spark: SparkSession, root: str) -> DataFrame:
 
 def pair_median_ticks(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return analytics.pair_median_ticks(s.events("swaps"), s.pool_keys())
+    return analytics.pair_median_ticks(s.cols("swaps", *SWAP_STATE), s.pool_keys())
 
 
 def export_tick_table(spark: SparkSession, root: str) -> DataFrame:
     """The incrementally maintained tick table over the export alone."""
-    return state.tick_liquidity_incremental(None, ExportStore(spark, root).events("position_updates"))
+    return state.tick_liquidity_incremental(None, ExportStore(spark, root).cols("position_updates", *PU_COLS))
 
 
 def liquidity_curve(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,7 @@ class FeedContext:
         routed = chain.route_logs(chain.read_logs(self.feed), self.routes)
         flagged = routed.join(keep, "seq", "left").withColumn(
             "canonical", F.coalesce("canonical", F.lit(False)))
-        return materialize(flagged)
+        return materialize(flagged, partition_by="kind")
 
     @cached_property
     def routed(self) -> DataFrame:

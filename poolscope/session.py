@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,12 +58,21 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def materialize(df):
-    """Cut the lineage of a shared intermediate result by checkpointing it to
-    the shared folder, so later jobs read it instead of recomputing it and a
-    lost executor does not replay the whole plan."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df, partition_by: str | None = None):
+    """Write a shared intermediate result as a Parquet table in the shared
+    folder and read it back.
+
+    Later steps then read files instead of recomputing the plan (a lost
+    executor does not replay it either), and Spark sees the table's real size:
+    a small dimension is broadcast by the planner, a large one is shuffled.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/tables/{uuid.uuid4().hex}"
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

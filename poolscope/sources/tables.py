@@ -35,11 +35,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_export_events(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """One row per event of an exported event table, with its declared columns."""
+def read_export_events(spark: SparkSession, root: str, kind: str, columns=None) -> DataFrame:
+    """One row per event of an exported event table.
+
+    Overlapping export chunks repeat events as identical rows, so a hash-based
+    ``distinct`` removes them, combining map-side before the shuffle.  Pass
+    ``columns`` (``event_id`` is always kept) to de-duplicate only what a job
+    reads: the scan then prunes every other column.
+    """
     df = read_table(spark, root, EXPORT_TABLE_OF_KIND[kind])
-    cols = schemas.EVENT_COLUMNS[kind]
-    return df.select(*cols).dropDuplicates(["event_id"])
+    cols = schemas.EVENT_COLUMNS[kind] if columns is None else \
+        ["event_id"] + [c for c in columns if c != "event_id"]
+    return df.select(*cols).distinct()
 
 
 def read_export_pool_keys(spark: SparkSession, root: str) -> DataFrame:
