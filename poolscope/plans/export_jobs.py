@@ -88,7 +88,8 @@ def twamm_sale_rate_deltas_ahead(spark: SparkSession, root: str) -> DataFrame:
 
 def oracle_pool_states(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return state.oracle_pool_states(s.cols("oracle_snapshots", "emitter", "token", "snapshot_block_timestamp"), s.pool_keys())
+    snaps = s.cols("oracle_snapshots", "emitter", "token", "snapshot_block_timestamp")
+    return state.oracle_pool_states(snaps, s.pool_keys())
 
 
 def hourly_volume_by_token(spark: SparkSession, root: str) -> DataFrame:
@@ -113,9 +114,9 @@ def hourly_pair_price(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_tvl_delta_by_token(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return rollups.hourly_tvl_delta_by_token(s.cols("swaps", *SWAP_FLOW), s.cols("position_updates", *PU_COLS),
-                                             s.cols("position_fees_collected", *COLLECT_COLS), s.cols("fees_accumulated", *FEE_COLS),
-                                             s.pool_keys())
+    return rollups.hourly_tvl_delta_by_token(
+        s.cols("swaps", *SWAP_FLOW), s.cols("position_updates", *PU_COLS),
+        s.cols("position_fees_collected", *COLLECT_COLS), s.cols("fees_accumulated", *FEE_COLS), s.pool_keys())
 
 
 def last_24h_pool_stats(spark: SparkSession, root: str) -> DataFrame:
