@@ -167,3 +167,45 @@ def pool_market_depth(pool_keys: DataFrame, median_ticks: DataFrame, curve: Data
         F.floor(F.coalesce(F.sum("a"), F.lit(0.0))).cast("double").alias("depth0"),
         F.floor(F.coalesce(F.sum("b"), F.lit(0.0))).cast("double").alias("depth1"),
     ).select("pool_key_hash", F.col("level").cast("int").alias("level"), "depth_percent", "depth0", "depth1")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# export-side analytics whose results SQL states exactly.
+LIQUIDITY_CURVE_SQL = """
+WITH pu AS (SELECT DISTINCT ON (event_id) * FROM db_position_updates),
+changes AS (
+    SELECT pool_key_hash, lower_bound AS tick, liquidity_delta AS net, liquidity_delta AS total FROM pu
+    UNION ALL
+    SELECT pool_key_hash, upper_bound AS tick, -liquidity_delta AS net, liquidity_delta AS total FROM pu
+),
+ticks AS (
+    SELECT pool_key_hash, tick, SUM(net) AS net FROM changes GROUP BY pool_key_hash, tick HAVING SUM(total) <> 0
+),
+curve AS (
+    SELECT pool_key_hash, tick AS tick_start,
+           LEAD(tick) OVER (PARTITION BY pool_key_hash ORDER BY tick) AS tick_end,
+           SUM(net) OVER (PARTITION BY pool_key_hash ORDER BY tick
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS liquidity
+    FROM ticks
+)
+SELECT pool_key_hash, tick_start, tick_end, CAST(liquidity AS DECIMAL(38,0)) AS liquidity
+FROM curve WHERE liquidity <> 0
+"""
+
+PAIR_MEDIAN_TICKS_SQL = """
+WITH sw AS (
+    SELECT DISTINCT ON (s.event_id) s.event_id, s.block_time, s.tick_after, k.token0, k.token1
+    FROM db_swaps s JOIN db_pool_keys k ON k.key_hash = s.pool_key_hash
+    WHERE s.liquidity_after <> 0
+),
+last AS (SELECT token0, token1, arg_max(block_time, event_id) AS t FROM sw GROUP BY token0, token1),
+med AS (
+    SELECT sw.token0, sw.token1, quantile_cont(sw.tick_after, 0.5) AS median_tick
+    FROM sw JOIN last ON sw.token0 = last.token0 AND sw.token1 = last.token1
+    WHERE sw.block_time >= last.t - INTERVAL 1 HOUR
+    GROUP BY sw.token0, sw.token1
+)
+SELECT token0, token1, CAST(median_tick AS DOUBLE) AS median_tick,
+       CAST(round_even(median_tick, 0) AS INTEGER) AS last_tick
+FROM med
+"""

@@ -198,3 +198,50 @@ def route_logs(logs: DataFrame, routes: DataFrame) -> DataFrame:
 def event_keys(routed: DataFrame) -> DataFrame:
     return routed.select("event_id", "block_number", "block_time", "transaction_index", "event_index",
                          "transaction_hash", "emitter")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the feed jobs return; tests compare the jobs with it.
+_CUTS_SQL = """
+m AS (
+    SELECT seq, kind, block_number, block_hash, block_time, logs,
+           CASE WHEN kind = 'data' THEN block_number
+                WHEN kind = 'invalidate' AND block_number IS NOT NULL THEN block_number + 1 END AS cut
+    FROM chain_feed
+),
+w AS (
+    SELECT *, MIN(cut) OVER (ORDER BY seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later_cut FROM m
+)"""
+
+CANONICAL_CHAIN_SQL = "WITH" + _CUTS_SQL + """
+SELECT seq, block_number, block_hash, block_time, CAST(len(logs) AS INTEGER) AS log_count
+FROM w WHERE kind = 'data' AND (later_cut IS NULL OR block_number < later_cut)
+"""
+
+CHAIN_BLOCKS_SQL = "WITH" + _CUTS_SQL + """
+SELECT block_number AS number, COALESCE(lower(block_hash), '0x' || repeat('0', 64)) AS hash, block_time AS time
+FROM w WHERE kind = 'data' AND (later_cut IS NULL OR block_number < later_cut)
+"""
+
+REORG_RETRACTIONS_SQL = "WITH" + _CUTS_SQL + """,
+gone AS (
+    SELECT seq, block_number, block_hash FROM w
+    WHERE kind = 'data' AND later_cut IS NOT NULL AND block_number >= later_cut
+),
+removed AS (
+    SELECT g.seq, g.block_number, g.block_hash,
+           (SELECT MIN(m2.seq) FROM m m2 WHERE m2.seq > g.seq AND m2.cut <= g.block_number) AS removed_by_seq
+    FROM gone g
+)
+SELECT r.seq, r.block_number, r.block_hash, r.removed_by_seq, m.kind AS removed_by_kind
+FROM removed r LEFT JOIN m ON m.seq = r.removed_by_seq
+"""
+
+READ_LOGS_SQL = """
+SELECT seq, CAST(i - 1 AS INTEGER) AS log_position, block_number, block_hash, block_time,
+       logs[i].address AS address, logs[i].topics AS topics, logs[i].data AS data,
+       logs[i].transaction_hash AS transaction_hash, logs[i].transaction_index AS transaction_index,
+       logs[i].event_index AS event_index
+FROM chain_feed, range(1, len(logs) + 1) t(i)
+WHERE kind = 'data' AND block_number >= 0
+"""

@@ -194,3 +194,45 @@ def hourly_tvl_delta_by_token(swaps: DataFrame, position_updates: DataFrame, fee
         .unionByName(sides(fa, F.col("amount0"), F.col("amount1")))
     )
     return rows.groupBy("pool_key_hash", "hour", "token").agg(F.sum("delta").cast(DEC).alias("delta"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# hourly volume.  The per-swap fee floor(v * fee / 2^64) is exact: |v| is split
+# at 2^64 and 2^32 so every partial product fits a HUGEINT.
+HOURLY_VOLUME_BY_TOKEN_SQL = """
+WITH sw AS (SELECT DISTINCT ON (event_id) * FROM db_swaps),
+fa AS (SELECT DISTINCT ON (event_id) * FROM db_fees_accumulated),
+s AS (
+    SELECT s.pool_key_hash, date_trunc('hour', s.block_time) AS hour,
+           CASE WHEN s.delta0 >= 0 THEN k.token0 ELSE k.token1 END AS token,
+           CAST(CASE WHEN s.delta0 >= 0 THEN s.delta0 ELSE s.delta1 END AS HUGEINT) AS v,
+           CAST(k.fee AS HUGEINT) AS fee
+    FROM sw s JOIN db_pool_keys k ON k.key_hash = s.pool_key_hash
+),
+parts AS (
+    SELECT *, abs(v) // CAST(18446744073709551616 AS HUGEINT) AS q,
+           (abs(v) % CAST(18446744073709551616 AS HUGEINT)) // 4294967296 AS r1,
+           (abs(v) % CAST(18446744073709551616 AS HUGEINT)) % 4294967296 AS r0
+    FROM s
+),
+fl AS (
+    SELECT *, q * fee + (r1 * fee + (r0 * fee) // 4294967296) // 4294967296 AS floor_mag,
+           ((((r1 * fee) % 4294967296) * 4294967296 + r0 * fee) % CAST(18446744073709551616 AS HUGEINT)) AS rem
+    FROM parts
+),
+rows AS (
+    SELECT pool_key_hash, hour, token, v AS volume,
+           CASE WHEN v >= 0 THEN floor_mag WHEN rem = 0 THEN -floor_mag ELSE -floor_mag - 1 END AS fees,
+           1 AS swap_count
+    FROM fl
+    UNION ALL
+    SELECT f.pool_key_hash, date_trunc('hour', f.block_time), k.token0, 0, CAST(f.amount0 AS HUGEINT), 0
+    FROM fa f JOIN db_pool_keys k ON k.key_hash = f.pool_key_hash WHERE f.amount0 > 0
+    UNION ALL
+    SELECT f.pool_key_hash, date_trunc('hour', f.block_time), k.token1, 0, CAST(f.amount1 AS HUGEINT), 0
+    FROM fa f JOIN db_pool_keys k ON k.key_hash = f.pool_key_hash WHERE f.amount1 > 0
+)
+SELECT pool_key_hash, hour, token, CAST(SUM(volume) AS DECIMAL(38,0)) AS volume,
+       CAST(SUM(fees) AS DECIMAL(38,0)) AS fees, CAST(SUM(swap_count) AS BIGINT) AS swap_count
+FROM rows GROUP BY pool_key_hash, hour, token
+"""

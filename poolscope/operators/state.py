@@ -206,3 +206,42 @@ SELECT pool_key_hash, time, CAST(SUM(d0) AS DECIMAL(38,0)) AS net_sale_rate_delt
        CAST(SUM(d1) AS DECIMAL(38,0)) AS net_sale_rate_delta1
 FROM changes GROUP BY pool_key_hash, time HAVING SUM(d0) <> 0 OR SUM(d1) <> 0
 """
+
+POOL_STATES_SQL = """
+WITH sw AS (SELECT DISTINCT ON (event_id) * FROM db_swaps),
+ini AS (SELECT DISTINCT ON (event_id) * FROM db_pool_initializations),
+pu AS (SELECT DISTINCT ON (event_id) * FROM db_position_updates),
+ls AS (
+    SELECT pool_key_hash, MAX(event_id) AS s_id, arg_max(sqrt_ratio_after, event_id) AS s_sqrt,
+           arg_max(tick_after, event_id) AS s_tick, arg_max(liquidity_after, event_id) AS s_liq
+    FROM sw GROUP BY pool_key_hash
+),
+li AS (
+    SELECT pool_key_hash, MAX(event_id) AS i_id, arg_max(sqrt_ratio, event_id) AS i_sqrt,
+           arg_max(tick, event_id) AS i_tick
+    FROM ini GROUP BY pool_key_hash
+),
+a AS (
+    SELECT k.key_hash AS pool_key_hash,
+           CASE WHEN ls.s_id IS NOT NULL THEN ls.s_id ELSE li.i_id END AS anchor_id,
+           CASE WHEN ls.s_id IS NOT NULL THEN ls.s_sqrt ELSE li.i_sqrt END AS sqrt_ratio,
+           CASE WHEN ls.s_id IS NOT NULL THEN ls.s_tick ELSE li.i_tick END AS tick,
+           CASE WHEN ls.s_id IS NOT NULL THEN ls.s_liq ELSE 0 END AS anchor_liquidity
+    FROM db_pool_keys k
+    LEFT JOIN ls ON ls.pool_key_hash = k.key_hash
+    LEFT JOIN li ON li.pool_key_hash = k.key_hash
+),
+upd AS (SELECT pool_key_hash, MAX(event_id) AS last_update FROM pu GROUP BY pool_key_hash),
+added AS (
+    SELECT a.pool_key_hash, SUM(pu.liquidity_delta) AS added
+    FROM a JOIN pu ON pu.pool_key_hash = a.pool_key_hash
+    WHERE pu.event_id > a.anchor_id AND pu.lower_bound <= a.tick AND a.tick < pu.upper_bound
+    GROUP BY a.pool_key_hash
+)
+SELECT a.pool_key_hash, a.sqrt_ratio, a.tick,
+       CAST(a.anchor_liquidity + COALESCE(added.added, 0) AS DECIMAL(38,0)) AS liquidity,
+       GREATEST(upd.last_update, a.anchor_id) AS last_event_id,
+       upd.last_update AS last_liquidity_update_event_id
+FROM a LEFT JOIN added ON added.pool_key_hash = a.pool_key_hash
+LEFT JOIN upd ON upd.pool_key_hash = a.pool_key_hash
+"""

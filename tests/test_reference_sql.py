@@ -7,14 +7,14 @@ import os
 import duckdb
 import pytest
 
-from poolscope.operators import state
-from poolscope.plans import export_jobs
+from poolscope.operators import analytics, chain, rollups, state
+from poolscope.plans import export_jobs, feed_jobs
 
 
 def _duck(root):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(root, "db_*.parquet")):
+    for path in glob.glob(os.path.join(root, "db_*.parquet")) + [os.path.join(root, "chain_feed.parquet")]:
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
@@ -22,16 +22,31 @@ def _duck(root):
 
 def _norm(v):
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return int(v) if hasattr(v, "as_integer_ratio") and not isinstance(v, float) else v
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
+    return int(v) if hasattr(v, "as_integer_ratio") else v
 
 
 @pytest.mark.parametrize("job, sql", [
     (export_jobs.tick_liquidity, state.TICK_LIQUIDITY_SQL),
     (export_jobs.oracle_pool_states, state.ORACLE_POOL_STATES_SQL),
     (export_jobs.twamm_sale_rate_deltas, state.TWAMM_SALE_RATE_DELTAS_SQL),
+    (export_jobs.pool_states, state.POOL_STATES_SQL),
+    (export_jobs.liquidity_curve, analytics.LIQUIDITY_CURVE_SQL),
+    (export_jobs.pair_median_ticks, analytics.PAIR_MEDIAN_TICKS_SQL),
+    (export_jobs.hourly_volume_by_token, rollups.HOURLY_VOLUME_BY_TOKEN_SQL),
+    (feed_jobs.canonical_chain, chain.CANONICAL_CHAIN_SQL),
+    (feed_jobs.chain_blocks, chain.CHAIN_BLOCKS_SQL),
+    (feed_jobs.reorg_retractions, chain.REORG_RETRACTIONS_SQL),
+    (feed_jobs.read_logs, chain.READ_LOGS_SQL),
 ])
 def test_job_matches_reference_sql(spark, odd_root, job, sql):
-    expected = sorted(tuple(_norm(v) for v in r) for r in _duck(odd_root).execute(sql).fetchall())
-    got = sorted(tuple(_norm(v) for v in r) for r in job(spark, odd_root).collect())
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    expected = sorted((tuple(_norm(v) for v in r) for r in _duck(odd_root).execute(sql).fetchall()), key=key)
+    got = sorted((tuple(_norm(v) for v in r) for r in job(spark, odd_root).collect()), key=key)
     assert got == expected
