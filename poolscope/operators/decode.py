@@ -116,17 +116,20 @@ def decode_abi_logs(logs: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:
 
 
 def _packed(logs: DataFrame, kind: str) -> DataFrame:
-    p = wide.right_bytes(payload_hex(F.col("data")), PACKED_BYTES[kind])
+    # Align the payload once into its own column: every field below is a
+    # cheap substring of it instead of repeating the padding expression.
+    logs = logs.withColumn("_p", wide.right_bytes(payload_hex(F.col("data")), PACKED_BYTES[kind]))
 
     def fld(start: int, length: int) -> Column:
-        return wide.hex_field(p, start, length)
+        return wide.hex_field(F.col("_p"), start, length)
 
     if kind == "swaps":
+        logs = logs.withColumn("_sqrt", fld(100, 12))
         d0, d1, liq = fld(52, 16), fld(68, 16), fld(84, 16)
         cols = [
             hex0x(fld(0, 20)).alias("locker"), hex0x(fld(20, 32)).alias("pool_id"),
             wide.i128(d0).alias("delta0"), wide.i128(d1).alias("delta1"),
-            wide.compact_sqrt_ratio(fld(100, 12)).alias("sqrt_ratio_after"),
+            wide.compact_sqrt_ratio(F.col("_sqrt")).alias("sqrt_ratio_after"),
             wide.i32(fld(112, 4)).alias("tick_after"), wide.u128(liq).alias("liquidity_after"),
         ]
         ok = wide.i128_fits(d0) & wide.i128_fits(d1) & wide.u128_fits(liq)
@@ -143,7 +146,7 @@ def _packed(logs: DataFrame, kind: str) -> DataFrame:
         cols = [hex0x(fld(0, 32)).alias("pool_id"), wide.u128(r0).alias("token0_sale_rate"),
                 wide.u128(r1).alias("token1_sale_rate")]
         ok = F.lit(True)
-    return logs.select("*", *cols, F.lit(False).alias("_short"), ok.alias("_range_ok"))
+    return logs.select("*", *cols, F.lit(False).alias("_short"), ok.alias("_range_ok")).drop("_p", "_sqrt")
 
 
 def _transfers(logs: DataFrame) -> DataFrame:
