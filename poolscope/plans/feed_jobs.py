@@ -344,3 +344,23 @@ def rollback_tick_table(spark: SparkSession, root: str, cursor: int = ROLLBACK_C
     before = state.tick_liquidity_incremental(None, pu)
     undone = pu.filter(F.col("block_number") > F.lit(cursor))
     return state.tick_liquidity_incremental(before, None, undone)
+
+
+def live_hourly_volume_by_token(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly volume and fees over the export and the canonical feed together."""
+    return CombinedStore(spark, root).hourly_volume_by_token()
+
+
+def live_hourly_pair_price(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly price of each pair over the export and the canonical feed together."""
+    return rollups.hourly_pair_price(CombinedStore(spark, root).hourly_price_data())
+
+
+def live_pair_median_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Median recent tick of each pair after the export and the whole feed."""
+    return CombinedStore(spark, root).pair_median_ticks()
+
+
+def live_liquidity_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Active liquidity segments after the export and the canonical feed."""
+    return CombinedStore(spark, root).liquidity_curve()
