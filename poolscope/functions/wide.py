@@ -172,13 +172,29 @@ def _limbs_to_digits(limbs: list[Column]) -> Column:
     return _carry_to_digits(limbs, 18)
 
 
+def _linear_carry_digits(limbs: list[Column]) -> Column:
+    """Carry base-10^18 limb sums and print the number, in generated code.
+
+    Callers keep every limb sum below 10^29, so each carry fits a ``bigint``
+    and Spark's exact integral ``div`` applies; each step references the
+    running value once, so the expression grows linearly."""
+    m = lit_dec(LIMB)
+    carry, parts = None, []
+    for limb in limbs:
+        t = limb.cast(DEC) if carry is None else (limb + carry).cast(DEC)
+        parts.append((t % m).cast(DEC))
+        carry = F.call_function("div", t, m).cast(DEC)
+    pieces = [carry.cast("string")] + [F.lpad(p.cast("string"), 18, "0") for p in reversed(parts)]
+    return F.regexp_replace(F.concat(*pieces), "^0+(?!$)", "")
+
+
 def digits_of_terms(terms: list[tuple[Column, dict | int]], nlimbs: int, selector: Column | None = None) -> Column:
     """Decimal digits of ``sum(coef * 2^k)``.
 
-    Each coefficient is a ``decimal(20,0)`` below 2^64; ``k`` is an int, or a
-    dict from values of ``selector`` to exponents when the shift differs per
-    row.  Each limb is a sum of at most a few products below 1.9e37, so it
-    stays inside ``decimal(38,0)`` before the single carry pass.
+    Each coefficient is below 2^32; ``k`` is an int, or a dict from values of
+    ``selector`` to exponents when the shift differs per row.  A limb is a sum
+    of at most eight products below 4.3e27, so it fits ``decimal(38,0)`` and
+    its carry fits a ``bigint``.
     """
     limbs = []
     for j in range(nlimbs):
@@ -194,32 +210,33 @@ def digits_of_terms(terms: list[tuple[Column, dict | int]], nlimbs: int, selecto
             term = coef.cast(DEC) * p
             acc = term if acc is None else acc + term
         limbs.append(acc.cast(DEC))
-    return _limbs_to_digits(limbs)
+    return _linear_carry_digits(limbs)
+
+
+def _u32_chunks(hexcol: Column, nbytes: int) -> list[Column]:
+    """32-bit chunks of a big-endian hex value, least significant first."""
+    n = (nbytes + 3) // 4
+    padded = F.lpad(hexcol, 8 * n, "0")
+    return [F.conv(F.substring(padded, 8 * (n - 1 - i) + 1, 8), 16, 10).cast("decimal(20,0)") for i in range(n)]
 
 
 def hex_to_digits(hexcol: Column, nbytes: int) -> Column:
     """Unsigned big-endian hex of ``nbytes`` bytes (up to 32) as decimal digits."""
-    nchunks = (nbytes + 7) // 8
-    padded = F.lpad(hexcol, 16 * nchunks, "0")
-    terms = []
-    for i in range(nchunks):
-        chunk = F.substring(padded, 16 * (nchunks - 1 - i) + 1, 16)
-        terms.append((u64(chunk), 64 * i))
+    chunks = _u32_chunks(hexcol, nbytes)
     nlimbs = (int(nbytes * 8 * 0.30103) // 18) + 2
-    return digits_of_terms(terms, nlimbs)
+    return digits_of_terms([(c, 32 * i) for i, c in enumerate(chunks)], nlimbs)
 
 
 def compact_sqrt_ratio(hex24: Column) -> Column:
     """Expand a 96-bit compact sqrt ratio: with ``e`` its top 2 bits and ``m``
     its low 94 bits, the ratio is ``m * 2^(2 + 32 e)``, as decimal digits."""
-    top = F.conv(F.substring(hex24, 1, 8), 16, 10).cast("bigint")
-    e = F.shiftright(top, 30)
-    m_hi = F.lit(Decimal(0)) + (top - F.shiftleft(e, 30)).cast("decimal(20,0)")
-    m_lo = u64(F.substring(hex24, 9, 16))
+    m0, m1, top = _u32_chunks(hex24, 12)
+    top_l = top.cast("bigint")
+    e = F.shiftright(top_l, 30)
+    m2 = (top_l - F.shiftleft(e, 30)).cast("decimal(20,0)")
     shifts = {v: 2 + 32 * v for v in range(4)}
-    return digits_of_terms(
-        [(m_lo, shifts), (m_hi, {v: 64 + s for v, s in shifts.items()})], nlimbs=5, selector=e
-    )
+    terms = [(chunk, {v: 32 * i + s for v, s in shifts.items()}) for i, chunk in enumerate((m0, m1, m2))]
+    return digits_of_terms(terms, nlimbs=5, selector=e)
 
 
 def dec_to_digits(x: Column) -> Column:
