@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from poolscope.operators import rollups
 from poolscope.plans import feed_jobs, stream_jobs
+from poolscope.streaming.feed_stream import FeedStreamProcessor, current_ticks
 
 
 def _land(table, landing, parts):
@@ -45,3 +46,28 @@ def test_canonical_and_retracted_cover_every_data_message(spark, small_root):
     assert canon.join(gone, "seq").count() == 0
     blocks = feed_jobs.canonical_chain(spark, small_root)
     assert blocks.count() == blocks.select("block_number").distinct().count()
+
+
+def test_replayed_batch_changes_nothing(spark, small_root):
+    feed = pq.read_table(f"{small_root}/chain_feed.parquet").sort_by("seq")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-")
+    _land(feed, landing, [0, 1, 2])
+    glob = f"{landing}/*.parquet"
+    before = stream_jobs.stream_tick_liquidity(spark, small_root, out=out, landing=glob, files_per_trigger=1)
+    before = sorted(map(tuple, before.collect()))
+    proc = FeedStreamProcessor(spark, small_root, out, fold_volume=False)
+    last = proc.store.last_batch()
+    proc.process(spark.read.parquet(os.path.join(landing, "part-002.parquet")), last)
+    assert sorted(map(tuple, current_ticks(proc.store).collect())) == before
+
+
+def test_forked_feed_decodes_like_its_canonical_feed(spark, small_root):
+    full = feed_jobs.FeedContext(spark, small_root)
+    canon_seqs = feed_jobs.canonical_chain(spark, small_root).select("seq")
+    only_canonical = full.feed.join(canon_seqs, "seq", "left_semi")
+    clean = feed_jobs.FeedContext(spark, small_root, feed=only_canonical)
+    for kind in ("swaps", "position_updates", "twamm_order_updates", "oracle_snapshots", "position_transfers"):
+        a = sorted(map(tuple, full.events(kind).collect()))
+        b = sorted(map(tuple, clean.events(kind).collect()))
+        assert a == b, kind
