@@ -209,3 +209,39 @@ SELECT token0, token1, CAST(median_tick AS DOUBLE) AS median_tick,
        CAST(round_even(median_tick, 0) AS INTEGER) AS last_tick
 FROM med
 """
+
+
+def last_24h_pool_stats_sql(now: str) -> str:
+    """Reference SQL for :func:`last_24h_pool_stats` with a fixed ``now``."""
+    from poolscope.operators.rollups import TVL_FLOW_CTES_SQL, HOURLY_VOLUME_BY_TOKEN_SQL
+
+    start = f"TIMESTAMPTZ '{now}+00' - INTERVAL 24 HOUR"
+    return "WITH vol AS (" + HOURLY_VOLUME_BY_TOKEN_SQL + ")," + TVL_FLOW_CTES_SQL + f""",
+v AS (
+    SELECT v.pool_key_hash,
+           SUM(CASE WHEN v.token = k.token0 THEN v.volume END) AS volume0_24h,
+           SUM(CASE WHEN v.token = k.token1 THEN v.volume END) AS volume1_24h,
+           SUM(CASE WHEN v.token = k.token0 THEN v.fees END) AS fees0_24h,
+           SUM(CASE WHEN v.token = k.token1 THEN v.fees END) AS fees1_24h
+    FROM vol v JOIN db_pool_keys k ON k.key_hash = v.pool_key_hash
+    WHERE v.hour >= {start} GROUP BY v.pool_key_hash
+),
+t AS (
+    SELECT t.pool_key_hash,
+           SUM(CASE WHEN t.token = k.token0 THEN t.delta END) AS tvl0_total,
+           SUM(CASE WHEN t.token = k.token1 THEN t.delta END) AS tvl1_total,
+           SUM(CASE WHEN t.token = k.token0 AND t.hour >= {start} THEN t.delta END) AS tvl0_delta_24h,
+           SUM(CASE WHEN t.token = k.token1 AND t.hour >= {start} THEN t.delta END) AS tvl1_delta_24h
+    FROM tvl t JOIN db_pool_keys k ON k.key_hash = t.pool_key_hash GROUP BY t.pool_key_hash
+)
+SELECT k.key_hash AS pool_key_hash,
+       CAST(COALESCE(v.volume0_24h, 0) AS DECIMAL(38,0)) AS volume0_24h,
+       CAST(COALESCE(v.volume1_24h, 0) AS DECIMAL(38,0)) AS volume1_24h,
+       CAST(COALESCE(v.fees0_24h, 0) AS DECIMAL(38,0)) AS fees0_24h,
+       CAST(COALESCE(v.fees1_24h, 0) AS DECIMAL(38,0)) AS fees1_24h,
+       CAST(COALESCE(t.tvl0_total, 0) AS DECIMAL(38,0)) AS tvl0_total,
+       CAST(COALESCE(t.tvl1_total, 0) AS DECIMAL(38,0)) AS tvl1_total,
+       CAST(COALESCE(t.tvl0_delta_24h, 0) AS DECIMAL(38,0)) AS tvl0_delta_24h,
+       CAST(COALESCE(t.tvl1_delta_24h, 0) AS DECIMAL(38,0)) AS tvl1_delta_24h
+FROM db_pool_keys k LEFT JOIN v ON v.pool_key_hash = k.key_hash LEFT JOIN t ON t.pool_key_hash = k.key_hash
+"""

@@ -236,3 +236,66 @@ SELECT pool_key_hash, hour, token, CAST(SUM(volume) AS DECIMAL(38,0)) AS volume,
        CAST(SUM(fees) AS DECIMAL(38,0)) AS fees, CAST(SUM(swap_count) AS BIGINT) AS swap_count
 FROM rows GROUP BY pool_key_hash, hour, token
 """
+
+# ceil(a * 2^64 / d) for 0 <= a and 0 < d <= 2^64, and the matching floor,
+# split so that every product fits a HUGEINT.
+_Q_HUGE = "CAST(18446744073709551616 AS HUGEINT)"
+
+
+def _ceil_q_div_sql(a: str, d: str) -> str:
+    n1 = f"(({a}) % ({d})) * 4294967296"
+    n2 = f"(({n1}) % ({d})) * 4294967296"
+    floor = f"(({a}) // ({d})) * {_Q_HUGE} + (({n1}) // ({d})) * 4294967296 + ({n2}) // ({d})"
+    return f"({floor} + CASE WHEN ({n2}) % ({d}) > 0 THEN 1 ELSE 0 END)", f"({floor})"
+
+
+_REV_CEIL, _ = _ceil_q_div_sql("-CAST(delta AS HUGEINT)", f"{_Q_HUGE} - fee")
+_TVL_POS_CEIL, _ = _ceil_q_div_sql("CAST(delta AS HUGEINT)", f"{_Q_HUGE} - fee")
+_, _TVL_NEG_FLOOR = _ceil_q_div_sql("-CAST(delta AS HUGEINT)", f"{_Q_HUGE} - fee")
+
+HOURLY_REVENUE_BY_TOKEN_SQL = f"""
+WITH pu AS (SELECT DISTINCT ON (event_id) * FROM db_position_updates),
+sides AS (
+    SELECT p.pool_key_hash, date_trunc('hour', p.block_time) AS hour, k.token0 AS token, p.delta0 AS delta,
+           CAST(k.fee AS HUGEINT) AS fee
+    FROM pu p JOIN db_pool_keys k ON k.key_hash = p.pool_key_hash
+    UNION ALL
+    SELECT p.pool_key_hash, date_trunc('hour', p.block_time), k.token1, p.delta1, CAST(k.fee AS HUGEINT)
+    FROM pu p JOIN db_pool_keys k ON k.key_hash = p.pool_key_hash
+)
+SELECT pool_key_hash, hour, token, CAST(SUM({_REV_CEIL} + CAST(delta AS HUGEINT)) AS DECIMAL(38,0)) AS revenue
+FROM sides WHERE fee <> 0 AND delta < 0
+GROUP BY pool_key_hash, hour, token
+"""
+
+TVL_FLOW_CTES_SQL = f"""
+sw AS (SELECT DISTINCT ON (event_id) * FROM db_swaps),
+pu AS (SELECT DISTINCT ON (event_id) * FROM db_position_updates),
+pc AS (SELECT DISTINCT ON (event_id) * FROM db_position_fees_collected),
+fa AS (SELECT DISTINCT ON (event_id) * FROM db_fees_accumulated),
+flows AS (
+    SELECT pool_key_hash, block_time, 0 AS src, delta0 AS a0, delta1 AS a1, 0 AS liquidity_delta FROM sw
+    UNION ALL SELECT pool_key_hash, block_time, 1, delta0, delta1, liquidity_delta FROM pu
+    UNION ALL SELECT pool_key_hash, block_time, 2, -delta0, -delta1, 0 FROM pc
+    UNION ALL SELECT pool_key_hash, block_time, 3, amount0, amount1, 0 FROM fa
+),
+sides AS (
+    SELECT f.pool_key_hash, date_trunc('hour', f.block_time) AS hour, k.token0 AS token, f.src, f.a0 AS delta,
+           f.liquidity_delta, CAST(k.fee AS HUGEINT) AS fee
+    FROM flows f JOIN db_pool_keys k ON k.key_hash = f.pool_key_hash
+    UNION ALL
+    SELECT f.pool_key_hash, date_trunc('hour', f.block_time), k.token1, f.src, f.a1, f.liquidity_delta,
+           CAST(k.fee AS HUGEINT)
+    FROM flows f JOIN db_pool_keys k ON k.key_hash = f.pool_key_hash
+),
+tvl AS (
+    SELECT pool_key_hash, hour, token, CAST(SUM(
+        CASE WHEN src = 1 AND liquidity_delta < 0 AND delta >= 0 THEN {_TVL_POS_CEIL}
+             WHEN src = 1 AND liquidity_delta < 0 THEN -{_TVL_NEG_FLOOR}
+             ELSE CAST(delta AS HUGEINT) END) AS DECIMAL(38,0)) AS delta
+    FROM sides GROUP BY pool_key_hash, hour, token
+)"""
+
+HOURLY_TVL_DELTA_BY_TOKEN_SQL = "WITH" + TVL_FLOW_CTES_SQL + """
+SELECT pool_key_hash, hour, token, delta FROM tvl
+"""

@@ -245,3 +245,47 @@ SELECT a.pool_key_hash, a.sqrt_ratio, a.tick,
 FROM a LEFT JOIN added ON added.pool_key_hash = a.pool_key_hash
 LEFT JOIN upd ON upd.pool_key_hash = a.pool_key_hash
 """
+
+_TWAMM_STATE_CTES = """
+ex AS (SELECT DISTINCT ON (event_id) * FROM db_twamm_executions),
+ou AS (SELECT DISTINCT ON (event_id) * FROM db_twamm_order_updates),
+last_ex AS (
+    SELECT e.pool_key_hash, MAX(e.event_id) AS exec_id, arg_max(e.block_time, e.event_id) AS t,
+           arg_max(e.token0_sale_rate, e.event_id) AS rate0, arg_max(e.token1_sale_rate, e.event_id) AS rate1
+    FROM ex e JOIN db_pool_keys k ON k.key_hash = e.pool_key_hash GROUP BY e.pool_key_hash
+),
+later AS (
+    SELECT l.pool_key_hash, SUM(ou.sale_rate_delta0) AS add0, SUM(ou.sale_rate_delta1) AS add1,
+           MAX(ou.event_id) AS upd_id
+    FROM last_ex l JOIN ou ON ou.pool_key_hash = l.pool_key_hash
+    WHERE ou.event_id > l.exec_id AND ou.start_time <= l.t AND l.t < ou.end_time
+    GROUP BY l.pool_key_hash
+),
+twamm AS (
+    SELECT l.pool_key_hash, CAST(l.rate0 + COALESCE(later.add0, 0) AS DECIMAL(38,0)) AS token0_sale_rate,
+           CAST(l.rate1 + COALESCE(later.add1, 0) AS DECIMAL(38,0)) AS token1_sale_rate,
+           l.t AS last_virtual_execution_time,
+           GREATEST(COALESCE(later.upd_id, l.exec_id), ps.last_event_id) AS last_event_id
+    FROM last_ex l LEFT JOIN later ON later.pool_key_hash = l.pool_key_hash
+    LEFT JOIN ps ON ps.pool_key_hash = l.pool_key_hash
+)"""
+
+TWAMM_POOL_STATES_SQL = "WITH ps AS (" + POOL_STATES_SQL + ")," + _TWAMM_STATE_CTES + """
+SELECT * FROM twamm
+"""
+
+TWAMM_SALE_RATE_DELTAS_AHEAD_SQL = "WITH ps AS (" + POOL_STATES_SQL + ")," + _TWAMM_STATE_CTES + """,
+changes AS (
+    SELECT pool_key_hash, start_time AS time, sale_rate_delta0 AS d0, sale_rate_delta1 AS d1 FROM ou
+    UNION ALL
+    SELECT pool_key_hash, end_time AS time, -sale_rate_delta0 AS d0, -sale_rate_delta1 AS d1 FROM ou
+),
+deltas AS (
+    SELECT pool_key_hash, time, CAST(SUM(d0) AS DECIMAL(38,0)) AS net_sale_rate_delta0,
+           CAST(SUM(d1) AS DECIMAL(38,0)) AS net_sale_rate_delta1
+    FROM changes GROUP BY pool_key_hash, time HAVING SUM(d0) <> 0 OR SUM(d1) <> 0
+)
+SELECT d.pool_key_hash, d.time, d.net_sale_rate_delta0, d.net_sale_rate_delta1
+FROM deltas d JOIN twamm t ON t.pool_key_hash = d.pool_key_hash
+WHERE d.time > t.last_virtual_execution_time
+"""

@@ -42,6 +42,11 @@ def _norm(v):
     (feed_jobs.chain_blocks, chain.CHAIN_BLOCKS_SQL),
     (feed_jobs.reorg_retractions, chain.REORG_RETRACTIONS_SQL),
     (feed_jobs.read_logs, chain.READ_LOGS_SQL),
+    (export_jobs.twamm_pool_states, state.TWAMM_POOL_STATES_SQL),
+    (export_jobs.twamm_sale_rate_deltas_ahead, state.TWAMM_SALE_RATE_DELTAS_AHEAD_SQL),
+    (export_jobs.hourly_revenue_by_token, rollups.HOURLY_REVENUE_BY_TOKEN_SQL),
+    (export_jobs.hourly_tvl_delta_by_token, rollups.HOURLY_TVL_DELTA_BY_TOKEN_SQL),
+    (export_jobs.last_24h_pool_stats, analytics.last_24h_pool_stats_sql(export_jobs.EXPORT_STATS_NOW)),
 ])
 def test_job_matches_reference_sql(spark, odd_root, job, sql):
     def key(r):
