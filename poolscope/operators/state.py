@@ -144,9 +144,14 @@ def twamm_pool_states(pool_keys: DataFrame, executions: DataFrame, order_updates
     )
 
 
-def twamm_sale_rate_deltas(order_updates: DataFrame) -> DataFrame:
-    """Net sale-rate change at each order start (plus) and end (minus) time."""
+def twamm_sale_rate_deltas(order_updates: DataFrame, keep_zero: bool = False, sign: int = 1) -> DataFrame:
+    """Net sale-rate change at each order start (plus) and end (minus) time.
+
+    ``sign=-1`` negates the rows (a retraction) and ``keep_zero`` keeps sums
+    of zero, for folding into a stored table."""
     d0, d1 = F.col("sale_rate_delta0").cast(DEC), F.col("sale_rate_delta1").cast(DEC)
+    if sign < 0:
+        d0, d1 = neg(d0), neg(d1)
     rows = order_updates.select(
         "pool_key_hash",
         F.inline(F.array(
@@ -154,9 +159,12 @@ def twamm_sale_rate_deltas(order_updates: DataFrame) -> DataFrame:
             F.struct(F.col("end_time").alias("time"), neg(d0).alias("d0"), neg(d1).alias("d1")),
         )),
     )
-    return rows.groupBy("pool_key_hash", "time").agg(
+    sums = rows.groupBy("pool_key_hash", "time").agg(
         F.sum("d0").cast(DEC).alias("net_sale_rate_delta0"), F.sum("d1").cast(DEC).alias("net_sale_rate_delta1"),
-    ).filter((F.col("net_sale_rate_delta0") != lit_dec(0)) | (F.col("net_sale_rate_delta1") != lit_dec(0)))
+    )
+    if keep_zero:
+        return sums
+    return sums.filter((F.col("net_sale_rate_delta0") != lit_dec(0)) | (F.col("net_sale_rate_delta1") != lit_dec(0)))
 
 
 def twamm_sale_rate_deltas_ahead(deltas: DataFrame, twamm_states: DataFrame) -> DataFrame:

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope import schemas
+from poolscope.functions.wide import DEC, lit_dec
+from poolscope.operators import state
 from poolscope.plans.feed_jobs import LIVE_STATS_NOW
 from poolscope.plans.store_jobs import default_store_dir, refresh_store
-from poolscope.session import path_exists
+from poolscope.session import materialize, path_exists
 from poolscope.sources import tables
+from poolscope.streaming import snapshots
 from poolscope.streaming.feed_stream import (
     FeedStreamProcessor,
     StreamStore,
@@ -25,6 +28,10 @@ from poolscope.streaming.feed_stream import (
 )
 
 
+DELTAS_DDL = "pool_key_hash string, time timestamp, net_sale_rate_delta0 decimal(38,0), " \
+             "net_sale_rate_delta1 decimal(38,0)"
+
+
 def landing_of(root: str) -> str:
     return f"{root.rstrip('/')}/chain_feed*.parquet"
 
@@ -86,27 +93,112 @@ class _ViewStore:
 
 
 def _refresh_state_snapshots(store: StreamStore, b: int, gone: DataFrame, msgs: DataFrame) -> None:
-    """After each batch, rewrite the state snapshots over export + current feed."""
-    view = _ViewStore(store.spark, store.root, store, b)
-    from poolscope.operators import state
-
+    """After each batch, bring the state snapshots up to date incrementally.
+
+    The batch's surviving events are folded into the previous versions; pools
+    (and oracle keys) that lost events to a reorg in this batch are recomputed
+    from the store.  The first batch builds the state from the store.
+    """
+    spark = store.spark
+    view = _ViewStore(spark, store.root, store, b)
     pk = view.pool_keys()
-    ps = state.pool_states(pk, view.events("pool_initializations"), view.events("swaps"),
-                           view.events("position_updates"))
-    twamm = state.twamm_pool_states(pk, view.events("twamm_virtual_order_executions"),
-                                    view.events("twamm_order_updates"), ps)
-    snaps = {
-        "pool_states": ps,
-        "twamm_pool_states": twamm,
+    gone_seqs = gone.select("seq")
+
+    def batch_events(kind: str) -> DataFrame:
+        ev = store.events_all(kind, b).filter(F.col("batch") == b).join(gone_seqs, "seq", "left_anti")
+        return ev.select(*schemas.EVENT_COLUMNS[kind])
+
+    def retracted_events(kind: str) -> DataFrame:
+        return store.events_all(kind, b).join(gone_seqs, "seq", "left_semi").select(*schemas.EVENT_COLUMNS[kind])
+
+    prev_ps = store.latest_version("state/pool_state", snapshots.POOL_STATE_DDL + ", v bigint", b)
+    prev_tw = store.latest_version("state/twamm_state", snapshots.TWAMM_STATE_DDL + ", v bigint", b)
+    prev_or = store.latest_version("state/oracle_state", snapshots.ORACLE_STATE_DDL + ", v bigint", b)
+    prev_dl = store.latest_version("state/sale_rate_deltas", DELTAS_DDL + ", v bigint", b)
+    if prev_ps is None:
+        ps = snapshots.pool_state_from_scratch(pk, view.events("pool_initializations"), view.events("swaps"),
+                                               view.events("position_updates"))
+        tw = snapshots.twamm_state_from_scratch(pk, view.events("twamm_virtual_order_executions"),
+                                                view.events("twamm_order_updates"))
+        orc = snapshots.oracle_maxima(view.events("oracle_snapshots"))
+        dl = state.twamm_sale_rate_deltas(view.events("twamm_order_updates"))
+    else:
+        hit = None
+        for kind in ("pool_initializations", "swaps", "position_updates"):
+            part = retracted_events(kind).select("pool_key_hash")
+            hit = part if hit is None else hit.unionByName(part)
+        hit = materialize(hit.distinct())
+        keep_pk = pk.join(hit.withColumnRenamed("pool_key_hash", "key_hash"), "key_hash", "left_anti")
+        redo_pk = pk.join(hit.withColumnRenamed("pool_key_hash", "key_hash"), "key_hash", "left_semi")
+
+        def on_hit(df: DataFrame) -> DataFrame:
+            return df.join(hit, "pool_key_hash", "left_semi")
+
+        ps = snapshots.fold_pool_state(prev_ps, keep_pk, batch_events("pool_initializations"),
+                                       batch_events("swaps"), batch_events("position_updates")).unionByName(
+            snapshots.pool_state_from_scratch(redo_pk, on_hit(view.events("pool_initializations")),
+                                              on_hit(view.events("swaps")), on_hit(view.events("position_updates"))))
+
+        tw_hit = None
+        for kind in ("twamm_virtual_order_executions", "twamm_order_updates"):
+            part = retracted_events(kind).select("pool_key_hash")
+            tw_hit = part if tw_hit is None else tw_hit.unionByName(part)
+        tw_hit = materialize(tw_hit.distinct())
+        tw_keep_pk = pk.join(tw_hit.withColumnRenamed("pool_key_hash", "key_hash"), "key_hash", "left_anti")
+        tw_redo_pk = pk.join(tw_hit.withColumnRenamed("pool_key_hash", "key_hash"), "key_hash", "left_semi")
+        tw = snapshots.fold_twamm_state(prev_tw.join(tw_hit, "pool_key_hash", "left_anti"), tw_keep_pk,
+                                        batch_events("twamm_virtual_order_executions"),
+                                        batch_events("twamm_order_updates")).unionByName(
+            snapshots.twamm_state_from_scratch(
+                tw_redo_pk, view.events("twamm_virtual_order_executions").join(tw_hit, "pool_key_hash", "left_semi"),
+                view.events("twamm_order_updates").join(tw_hit, "pool_key_hash", "left_semi")))
+
+        or_hit = materialize(snapshots.oracle_maxima(retracted_events("oracle_snapshots")).select(
+            "extension", "token1"))
+        orc = snapshots.fold_oracle_state(prev_or.join(or_hit, ["extension", "token1"], "left_anti"),
+                                          batch_events("oracle_snapshots")
+                                          .join(or_hit.withColumnRenamed("extension", "emitter")
+                                                .withColumnRenamed("token1", "token"), ["emitter", "token"],
+                                                "left_anti")).unionByName(
+            snapshots.oracle_maxima(view.events("oracle_snapshots").join(
+                or_hit.withColumnRenamed("extension", "emitter").withColumnRenamed("token1", "token"),
+                ["emitter", "token"], "left_semi")))
+
+        signed = state.twamm_sale_rate_deltas(batch_events("twamm_order_updates"), keep_zero=True).unionByName(
+            state.twamm_sale_rate_deltas(retracted_events("twamm_order_updates"), keep_zero=True, sign=-1))
+        dl = signed.unionByName(prev_dl).groupBy("pool_key_hash", "time").agg(
+            F.sum("net_sale_rate_delta0").cast(DEC).alias("net_sale_rate_delta0"),
+            F.sum("net_sale_rate_delta1").cast(DEC).alias("net_sale_rate_delta1"),
+        ).filter((F.col("net_sale_rate_delta0") != lit_dec(0)) | (F.col("net_sale_rate_delta1") != lit_dec(0)))
+
+    ps = materialize(ps)
+    tw = materialize(tw)
+    for name, df in (("pool_state", ps), ("twamm_state", tw), ("oracle_state", orc), ("sale_rate_deltas", dl)):
+        _write_version(df, f"{store.out}/state/{name}", b)
+    twamm_out = snapshots.twamm_output(tw, ps)
+    outputs = {
+        "pool_states": ps.select(*snapshots.POOL_STATE_COLUMNS),
+        "twamm_pool_states": twamm_out,
         "twamm_sale_rate_deltas": state.twamm_sale_rate_deltas_ahead(
-            state.twamm_sale_rate_deltas(view.events("twamm_order_updates")), twamm),
-        "oracle_pool_states": state.oracle_pool_states(view.events("oracle_snapshots"), pk),
+            store.read("state/sale_rate_deltas", DELTAS_DDL + ", v bigint").filter(F.col("v") == b).drop("v"),
+            twamm_out),
+        "oracle_pool_states": snapshots.oracle_output(orc, pk),
     }
-    for name, df in snaps.items():
+    for name, df in outputs.items():
         df.withColumn("batch", F.lit(b).cast("bigint")).write.mode("overwrite").parquet(
             f"{store.out}/snapshots/{name}")
 
 
+def _write_version(df: DataFrame, path: str, b: int) -> None:
+    (df.withColumn("v", F.lit(b).cast("bigint")).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(path))
+
+
+def current_snapshot(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A state snapshot written after the last processed batch."""
+    return spark.read.parquet(f"{out}/snapshots/{name}").drop("batch")
+
+
 def stream_refresh_tables(spark: SparkSession, root: str, out: str | None = None, landing: str | None = None,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Refresh rollups and snapshots after every feed batch: hours from the

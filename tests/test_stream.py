@@ -71,3 +71,48 @@ def test_forked_feed_decodes_like_its_canonical_feed(spark, small_root):
         a = sorted(map(tuple, full.events(kind).collect()))
         b = sorted(map(tuple, clean.events(kind).collect()))
         assert a == b, kind
+
+
+def test_streamed_state_snapshots_equal_combined_store(spark, small_root):
+    feed = pq.read_table(f"{small_root}/chain_feed.parquet").sort_by("seq")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-")
+    _land(feed, landing, [0, 1, 2])
+    stream_jobs.stream_ingest_feed(spark, small_root, out=out, landing=f"{landing}/*.parquet", files_per_trigger=1)
+    store = feed_jobs.CombinedStore(spark, small_root)
+    expected = {
+        "pool_states": store.pool_states(),
+        "twamm_pool_states": store.twamm_pool_states(),
+        "twamm_sale_rate_deltas": store.twamm_sale_rate_deltas_ahead(),
+        "oracle_pool_states": store.oracle_pool_states(),
+    }
+    for name, df in expected.items():
+        got = stream_jobs.current_snapshot(spark, out, name)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.collect())), name
+
+
+def test_reorg_across_batches_equals_batch(spark, small_root):
+    feed = pq.read_table(f"{small_root}/chain_feed.parquet").sort_by("seq")
+    gone = feed_jobs.reorg_retractions(spark, small_root).orderBy("seq").first()
+    seqs = feed.column("seq").to_pylist()
+    cut = seqs.index(gone.removed_by_seq)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-")
+    pq.write_table(feed.slice(0, cut), os.path.join(landing, "part-000.parquet"))
+    pq.write_table(feed.slice(cut), os.path.join(landing, "part-001.parquet"))
+    glob = f"{landing}/*.parquet"
+    counts = stream_jobs.stream_ingest_feed(spark, small_root, out=out, landing=glob, files_per_trigger=1)
+    retracted = spark.read.parquet(f"{out}/retracted").filter("batch = 1").count()
+    assert retracted >= 1
+    store = feed_jobs.CombinedStore(spark, small_root)
+    for name, df in (("pool_states", store.pool_states()), ("twamm_pool_states", store.twamm_pool_states()),
+                     ("twamm_sale_rate_deltas", store.twamm_sale_rate_deltas_ahead()),
+                     ("oracle_pool_states", store.oracle_pool_states())):
+        got = stream_jobs.current_snapshot(spark, out, name)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.collect())), name
+    ticks = stream_jobs.current_ticks(stream_jobs.StreamStore(spark, small_root, out))
+    assert sorted(map(tuple, ticks.collect())) == \
+        sorted(map(tuple, feed_jobs.tick_liquidity_incremental(spark, small_root).collect()))
+    from poolscope.plans import store_jobs
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, store_jobs.ingest_feed(
+        spark, small_root, out=tempfile.mkdtemp(prefix="ingest-")).collect()))
