@@ -184,8 +184,10 @@ def pool_initializations_from(decoded: DataFrame) -> DataFrame:
     keys = decoded.filter(~F.col("_short")).select("emitter", "pool_id").distinct()
     hashed = keys.select("emitter", "pool_id", keccak_words(word(F.col("emitter")), word(F.col("pool_id")))
                          .alias("pool_key_hash"))
+    # Expanded unconditionally: inside a conditional branch Spark would not share
+    # the expansion's repeated subexpressions.  Short payloads are quarantined.
     return decoded.join(hashed, ["emitter", "pool_id"], "left").withColumn(
-        "sqrt_ratio", F.when(~F.col("_short"), wide.compact_sqrt_ratio(F.col("sqrt_ratio"))))
+        "sqrt_ratio", wide.compact_sqrt_ratio(F.col("sqrt_ratio")))
 
 
 def pool_keys_from_inits(decoded_inits: DataFrame) -> DataFrame:
