@@ -14,6 +14,7 @@ leaves the same tables.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,12 @@ ROLLUPS = ("hourly_volume_by_token", "hourly_revenue_by_token", "hourly_price_da
 
 
 def default_store_dir(spark: SparkSession, root: str, name: str) -> str:
-    """A stable folder in the shared working folder for one input and job."""
+    """A new folder in the shared working folder for one run of a job.
+
+    Pass an explicit ``out`` to keep working in one folder across runs (a
+    stream then resumes from its checkpoint there)."""
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/{name}-{tag}"
+    return f"{work_dir(spark)}/{name}-{tag}-{uuid.uuid4().hex[:12]}"
 
 
 def write_partitioned(df: DataFrame, path: str, by_date_of: str = "block_time",
