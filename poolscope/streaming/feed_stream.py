@@ -6,9 +6,10 @@ micro-batch is applied in ``foreachBatch`` to an append-only store:
 * ``messages/batch=N``   the batch's raw messages (the bronze copy);
 * ``retracted/batch=N``  data messages cut away by this batch, earlier or in it;
 * ``events/<kind>/batch=N`` and ``rejects/batch=N``  typed rows of the batch;
-* ``ticks/v=N``          the tick table after batch N (signed fold);
-* ``volume/v=N``         hourly volume state after batch N (signed fold, with
-  a contribution count so that fully retracted cells disappear).
+* ``ticks/part=K/v=N``   the tick table, split into hash parts by pool; a
+  batch writes a new version only of the parts it changes (signed fold);
+* ``volume/part=K/v=N``  hourly volume state, likewise (with a contribution
+  count so that fully retracted cells disappear).
 
 Every write replaces exactly the partitions of its batch id, so a batch that
 is replayed after a restart rewrites the same rows, and each batch reads only
@@ -32,9 +33,9 @@ from poolscope.session import apply_required_conf, materialize, path_exists, wor
 from poolscope.sources import tables
 
 TICK_DDL = ("pool_key_hash string, tick int, net_liquidity_delta_diff decimal(38,0), "
-            "total_liquidity_on_tick decimal(38,0), v bigint")
+            "total_liquidity_on_tick decimal(38,0)")
 VOLUME_DDL = ("pool_key_hash string, hour timestamp, token string, volume decimal(38,0), fees decimal(38,0), "
-              "swap_count bigint, n bigint, v bigint")
+              "swap_count bigint, n bigint")
 HEADER_DDL = "seq bigint, kind string, block_number bigint, block_hash string, block_time timestamp, batch bigint"
 RETRACT_DDL = "seq bigint, block_number bigint, batch bigint"
 REJECT_DDL = "seq bigint, log_position int, event_id bigint, kind string, reason string, data string, batch bigint"
@@ -99,6 +100,61 @@ class StreamStore:
         return -1 if v is None else int(v)
 
 
+STATE_PARTS = 64
+
+
+class PartedState:
+    """An aggregated state table split into hash parts by pool, each part
+    versioned by the batch that last changed it.
+
+    A batch rewrites only the parts its changes touch (``part=k/v=batch``);
+    the current table is the latest version of every part.  Each written part
+    carries a marker row (null pool), so a part that folds down to nothing
+    still supersedes its older versions.
+    """
+
+    def __init__(self, store: StreamStore, name: str, ddl: str):
+        self.store, self.name, self.ddl = store, name, ddl
+
+    @staticmethod
+    def part_of(pool: str = "pool_key_hash"):
+        return F.pmod(F.xxhash64(F.col(pool)), F.lit(STATE_PARTS)).cast("int")
+
+    def _all(self) -> DataFrame:
+        return self.store.read(self.name, self.ddl + ", part int, v bigint")
+
+    def current(self, upto: int, parts: DataFrame | None = None, keep_part: bool = False) -> DataFrame:
+        df = self._all().filter(F.col("v") <= upto)
+        if parts is not None:
+            df = df.join(parts, "part", "left_semi")
+        latest = df.groupBy(F.col("part").alias("lp")).agg(F.max("v").alias("lv"))
+        cur = df.join(latest, (F.col("part") == F.col("lp")) & (F.col("v") == F.col("lv")), "left_semi")
+        cur = cur.filter(F.col("pool_key_hash").isNotNull()).drop("v")
+        return cur if keep_part else cur.drop("part")
+
+    def has_versions(self, before: int) -> bool:
+        return self._all().filter(F.col("v") < before).limit(1).count() > 0
+
+    def update(self, changes: DataFrame, fold, b: int, initial: DataFrame | None = None) -> None:
+        """Fold ``changes`` (rows of the state's shape) into the parts they touch.
+
+        ``fold`` maps the union of old and new rows to the new state rows.
+        ``initial`` seeds every part when no earlier version exists."""
+        changes = changes.withColumn("part", self.part_of())
+        if initial is not None and not self.has_versions(b):
+            changes = changes.unionByName(initial.withColumn("part", self.part_of()))
+        touched = materialize(changes.select("part").distinct())
+        prev = self.current(b - 1, touched, keep_part=True)
+        new = fold(prev.unionByName(changes)).withColumn("part", self.part_of())
+        cols = [c.split()[0] for c in self.ddl.split(", ")]
+        markers = touched.select(*[F.lit(None).cast(t).alias(c) for c, t in
+                                   (x.split(" ", 1) for x in self.ddl.split(", "))], "part")
+        out = new.select(*cols, "part").unionByName(markers)
+        (out.withColumn("v", F.lit(b).cast("bigint")).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("part", "v")
+            .parquet(f"{self.store.out}/{self.name}"))
+
+
 class FeedStreamProcessor:
     """Applies feed micro-batches to a :class:`StreamStore`.
 
@@ -158,12 +214,21 @@ class FeedStreamProcessor:
         if self.fold_ticks:
             inserted = st.events_all("position_updates", b).filter(F.col("batch") == b)
             deleted = st.events_all("position_updates", b).join(gone_seqs, "seq", "left_semi")
-            base = st.latest_version("ticks", TICK_DDL, b)
-            if base is None:
-                base = state.tick_liquidity_incremental(
-                    None, tables.read_export_events(spark, self.root, "position_updates"))
-            ticks = state.tick_liquidity_incremental(base, inserted, deleted)
-            _write_batch(ticks, f"{self.out}/ticks", "v", b)
+            changes = state.tick_changes(inserted).unionByName(
+                state.tick_changes(deleted.withColumn("_sign", lit_dec(-1)), "_sign")).select(
+                "pool_key_hash", "tick", F.col("net").alias("net_liquidity_delta_diff"),
+                F.col("total").alias("total_liquidity_on_tick"))
+            export_ticks = state.tick_liquidity_incremental(
+                None, tables.read_export_events(spark, self.root, "position_updates",
+                                                ["pool_key_hash", "lower_bound", "upper_bound", "liquidity_delta"]))
+
+            def fold_ticks(rows: DataFrame) -> DataFrame:
+                return rows.groupBy("pool_key_hash", "tick").agg(
+                    F.sum("net_liquidity_delta_diff").cast(DEC).alias("net_liquidity_delta_diff"),
+                    F.sum("total_liquidity_on_tick").cast(DEC).alias("total_liquidity_on_tick"),
+                ).filter(F.col("total_liquidity_on_tick") != lit_dec(0))
+
+            PartedState(st, "ticks", TICK_DDL).update(changes, fold_ticks, b, initial=export_ticks)
         if self.fold_volume:
             self._fold_volume(b, gone_seqs, pools)
         if self.on_batch is not None:
@@ -205,13 +270,13 @@ class FeedStreamProcessor:
         ins = signed(sw_all.filter(F.col("batch") == b), fa_all.filter(F.col("batch") == b), 1)
         dele = signed(sw_all.join(gone_seqs, "seq", "left_semi"), fa_all.join(gone_seqs, "seq", "left_semi"), -1)
         changes = ins.unionByName(dele)
-        base = st.latest_version("volume", VOLUME_DDL, b)
-        if base is not None:
-            changes = changes.unionByName(base)
-        folded = changes.groupBy("pool_key_hash", "hour", "token").agg(
-            F.sum("volume").cast(DEC).alias("volume"), F.sum("fees").cast(DEC).alias("fees"),
-            F.sum("swap_count").alias("swap_count"), F.sum("n").alias("n")).filter(F.col("n") != 0)
-        _write_batch(folded, f"{self.out}/volume", "v", b)
+
+        def fold_volume(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("pool_key_hash", "hour", "token").agg(
+                F.sum("volume").cast(DEC).alias("volume"), F.sum("fees").cast(DEC).alias("fees"),
+                F.sum("swap_count").alias("swap_count"), F.sum("n").alias("n")).filter(F.col("n") != 0)
+
+        PartedState(st, "volume", VOLUME_DDL).update(changes, fold_volume, b)
 
 
 def run_stream(spark: SparkSession, landing: str, processor: FeedStreamProcessor, checkpoint: str,
@@ -228,13 +293,11 @@ def run_stream(spark: SparkSession, landing: str, processor: FeedStreamProcessor
 
 
 def current_ticks(store: StreamStore) -> DataFrame:
-    last = store.last_batch()
-    return store.read("ticks", TICK_DDL).filter(F.col("v") == last).drop("v")
+    return PartedState(store, "ticks", TICK_DDL).current(store.last_batch())
 
 
 def current_volume(store: StreamStore) -> DataFrame:
-    last = store.last_batch()
-    return store.read("volume", VOLUME_DDL).filter(F.col("v") == last).drop("v", "n")
+    return PartedState(store, "volume", VOLUME_DDL).current(store.last_batch()).drop("n")
 
 
 def kind_counts(store: StreamStore) -> DataFrame:
