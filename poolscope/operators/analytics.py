@@ -144,11 +144,18 @@ def pool_market_depth(pool_keys: DataFrame, median_ticks: DataFrame, curve: Data
         F.floor(F.log1p("depth_percent") / F.lit(LN_TICK)).cast("bigint").alias("d"),
         F.ceil(F.log1p(F.col("fee") / F.lit(2.0**64)) / F.lit(LN_TICK)).cast("bigint").alias("f"),
     ).filter(F.col("f") < F.col("d"))
-    levels = levels.join(median_ticks.select("token0", "token1", F.col("last_tick").cast("bigint").alias("t")),
-                         ["token0", "token1"], "left")
+    pool_t = pool_keys.select(F.col("key_hash").alias("pool_key_hash"), "token0", "token1").join(
+        median_ticks.select("token0", "token1", F.col("last_tick").cast("bigint").alias("t")),
+        ["token0", "token1"], "left").select("pool_key_hash", "t")
+    # Segments beyond the widest level can never overlap a range; drop them
+    # before multiplying each segment by the 41 levels.
+    reach = math.floor(math.log1p(DEPTH_START * DEPTH_STEP ** (DEPTH_LEVELS - 1)) / LN_TICK) + 1
     seg = curve.select("pool_key_hash", F.col("tick_start").cast("bigint").alias("ts"),
-                       F.col("tick_end").cast("bigint").alias("te"), F.col("liquidity").cast("double").alias("L"))
-    j = levels.join(seg, "pool_key_hash")
+                       F.col("tick_end").cast("bigint").alias("te"), F.col("liquidity").cast("double").alias("L")
+                       ).join(pool_t, "pool_key_hash", "left")
+    seg = seg.filter(F.col("t").isNull() | ((F.col("te").isNull() | (F.col("te") > F.col("t") - F.lit(reach)))
+                                            & (F.col("ts") < F.col("t") + F.lit(reach))))
+    j = levels.drop("token0", "token1").join(seg, "pool_key_hash")
     t, d, f = F.col("t"), F.col("d"), F.col("f")
     b_lo, b_hi = F.greatest(F.col("ts"), t - d), F.least(F.col("te"), t - f)
     a_lo, a_hi = F.greatest(F.col("ts"), t + f), F.least(F.col("te"), t + d)
