@@ -76,7 +76,7 @@ def _permute(a: np.ndarray) -> np.ndarray:
 
 def keccak256_bytes(messages: list[bytes]) -> list[bytes]:
     """Keccak-256 digests of equal- or mixed-length messages."""
-    out: list[bytes | None] = [None] * len(messages)
+    out: list[bytes] = [b""] * len(messages)
     by_len: dict[int, list[int]] = {}
     for i, m in enumerate(messages):
         by_len.setdefault(len(m), []).append(i)
@@ -96,7 +96,7 @@ def keccak256_bytes(messages: list[bytes]) -> list[bytes]:
         digest = state[:, :4].astype("<u8").tobytes()
         for k, i in enumerate(idx):
             out[i] = digest[32 * k: 32 * (k + 1)]
-    return out  # type: ignore[return-value]
+    return out
 
 
 def keccak256_hex(hex_messages: list[str]) -> list[str]:
