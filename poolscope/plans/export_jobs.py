@@ -14,7 +14,7 @@ from poolscope.sources import tables
 # Columns the state, rollup and analytics operators read from each fact table.
 SWAP_FLOW = ("pool_key_hash", "block_number", "block_time", "delta0", "delta1")
 SWAP_STATE = ("pool_key_hash", "block_time", "sqrt_ratio_after", "tick_after", "liquidity_after")
-PU_COLS = ("block_time", "pool_key_hash", "lower_bound", "upper_bound", "liquidity_delta", "delta0", "delta1")
+PU_COLS = ("block_number", "block_time", "pool_key_hash", "lower_bound", "upper_bound", "liquidity_delta", "delta0", "delta1")
 INIT_COLS = ("pool_key_hash", "sqrt_ratio", "tick")
 FEE_COLS = ("pool_key_hash", "block_time", "amount0", "amount1")
 COLLECT_COLS = ("pool_key_hash", "block_time", "delta0", "delta1")

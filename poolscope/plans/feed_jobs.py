@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 
 from poolscope import schemas
 from poolscope.operators import analytics, chain, decode, rollups, state
+from poolscope.plans.export_jobs import (
+    COLLECT_COLS,
+    EXEC_COLS,
+    FEE_COLS,
+    INIT_COLS,
+    ORDER_COLS,
+    PU_COLS,
+    SWAP_FLOW,
+    SWAP_STATE,
+)
 from poolscope.session import apply_required_conf, materialize
 from poolscope.sources import tables
 
@@ -111,14 +121,18 @@ class CombinedStore:
         self.spark, self.root = spark, root
         self.ctx = ctx or FeedContext(spark, root)
 
-    def export_events(self, kind: str) -> DataFrame | None:
+    def export_events(self, kind: str, columns=None) -> DataFrame | None:
         if kind not in tables.EXPORT_TABLE_OF_KIND:
             return None
-        return tables.read_export_events(self.spark, self.root, kind)
+        return tables.read_export_events(self.spark, self.root, kind, columns)
 
-    def events(self, kind: str) -> DataFrame:
+    def events(self, kind: str, *columns: str) -> DataFrame:
+        """A kind's events from both sources; with ``columns``, only those (and
+        ``event_id``), so the export scan is pruned before de-duplication."""
         feed = self.ctx.events(kind)
-        export = self.export_events(kind)
+        if columns:
+            feed = feed.select("event_id", *[c for c in columns if c != "event_id"])
+        export = self.export_events(kind, list(columns) if columns else None)
         return feed if export is None else export.unionByName(feed)
 
     def pool_keys(self) -> DataFrame:
@@ -132,37 +146,39 @@ class CombinedStore:
 
     # state, rollups and analytics over the store
     def pool_states(self) -> DataFrame:
-        return state.pool_states(self.pool_keys(), self.events("pool_initializations"), self.events("swaps"),
-                                 self.events("position_updates"))
+        return state.pool_states(self.pool_keys(), self.events("pool_initializations", *INIT_COLS),
+                                 self.events("swaps", *SWAP_STATE), self.events("position_updates", *PU_COLS))
 
     def twamm_pool_states(self) -> DataFrame:
-        return state.twamm_pool_states(self.pool_keys(), self.events("twamm_virtual_order_executions"),
-                                       self.events("twamm_order_updates"), self.pool_states())
+        return state.twamm_pool_states(self.pool_keys(), self.events("twamm_virtual_order_executions", *EXEC_COLS),
+                                       self.events("twamm_order_updates", *ORDER_COLS), self.pool_states())
 
     def twamm_sale_rate_deltas_ahead(self) -> DataFrame:
-        return state.twamm_sale_rate_deltas_ahead(state.twamm_sale_rate_deltas(self.events("twamm_order_updates")),
-                                                  self.twamm_pool_states())
+        deltas = state.twamm_sale_rate_deltas(self.events("twamm_order_updates", *ORDER_COLS))
+        return state.twamm_sale_rate_deltas_ahead(deltas, self.twamm_pool_states())
 
     def oracle_pool_states(self) -> DataFrame:
-        return state.oracle_pool_states(self.events("oracle_snapshots"), self.pool_keys())
+        snaps = self.events("oracle_snapshots", "emitter", "token", "snapshot_block_timestamp")
+        return state.oracle_pool_states(snaps, self.pool_keys())
 
     def tick_table(self) -> DataFrame:
-        return state.tick_liquidity_incremental(None, self.events("position_updates"))
+        return state.tick_liquidity_incremental(None, self.events("position_updates", *PU_COLS))
 
     def hourly_volume_by_token(self, since=None) -> DataFrame:
-        return rollups.hourly_volume_by_token(self.events("swaps"), self.events("fees_accumulated"),
-                                              self.pool_keys(), since)
+        return rollups.hourly_volume_by_token(self.events("swaps", *SWAP_FLOW),
+                                              self.events("fees_accumulated", *FEE_COLS), self.pool_keys(), since)
 
     def hourly_revenue_by_token(self, since=None) -> DataFrame:
-        return rollups.hourly_revenue_by_token(self.events("position_updates"), self.pool_keys(), since)
+        return rollups.hourly_revenue_by_token(self.events("position_updates", *PU_COLS), self.pool_keys(), since)
 
     def hourly_price_data(self, since=None) -> DataFrame:
-        return rollups.hourly_price_data(self.events("swaps"), self.pool_keys(), since)
+        return rollups.hourly_price_data(self.events("swaps", *SWAP_FLOW), self.pool_keys(), since)
 
     def hourly_tvl_delta_by_token(self, since=None) -> DataFrame:
-        return rollups.hourly_tvl_delta_by_token(self.events("swaps"), self.events("position_updates"),
-                                                 self.events("position_fees_collected"),
-                                                 self.events("fees_accumulated"), self.pool_keys(), since)
+        return rollups.hourly_tvl_delta_by_token(
+            self.events("swaps", *SWAP_FLOW), self.events("position_updates", *PU_COLS),
+            self.events("position_fees_collected", *COLLECT_COLS), self.events("fees_accumulated", *FEE_COLS),
+            self.pool_keys(), since)
 
     def last_24h_pool_stats(self, now=LIVE_STATS_NOW) -> DataFrame:
         return analytics.last_24h_pool_stats(self.pool_keys(), self.hourly_volume_by_token(),
@@ -173,7 +189,7 @@ class CombinedStore:
                                                         self.tip_time())
 
     def pair_median_ticks(self) -> DataFrame:
-        return analytics.pair_median_ticks(self.events("swaps"), self.pool_keys())
+        return analytics.pair_median_ticks(self.events("swaps", *SWAP_STATE), self.pool_keys())
 
     def liquidity_curve(self) -> DataFrame:
         return analytics.liquidity_curve(self.tick_table())
@@ -328,7 +344,7 @@ def live_hourly_tvl_delta_by_token(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_tick_liquidity(spark: SparkSession, root: str) -> DataFrame:
-    return state.tick_liquidity(CombinedStore(spark, root).events("position_updates"))
+    return state.tick_liquidity(CombinedStore(spark, root).events("position_updates", *PU_COLS))
 
 
 def live_twamm_sale_rate_deltas_ahead(spark: SparkSession, root: str) -> DataFrame:
@@ -340,7 +356,7 @@ def rollback_tick_table(spark: SparkSession, root: str, cursor: int = ROLLBACK_C
     store's tick state with the position updates of those blocks folded back
     out (computed without writing; the writing job is in ``store_jobs``)."""
     store = CombinedStore(spark, root)
-    pu = store.events("position_updates")
+    pu = store.events("position_updates", *PU_COLS)
     before = state.tick_liquidity_incremental(None, pu)
     undone = pu.filter(F.col("block_number") > F.lit(cursor))
     return state.tick_liquidity_incremental(before, None, undone)
