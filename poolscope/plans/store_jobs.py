@@ -187,10 +187,9 @@ def _replace_hours(spark: SparkSession, path: str, fresh: DataFrame, since, hour
         .write.mode("overwrite").partitionBy("date").parquet(path))
 
 
-def refresh_store(spark: SparkSession, store: StoredStore, out: str, since, now=LIVE_STATS_NOW,
-                  tip=None) -> None:
-    """Recompute rollup hours from ``since``, then rewrite the state and
-    analytics snapshots, in dependency order, stamped with the tip block."""
+def refresh_rollups(spark: SparkSession, store, out: str, since) -> None:
+    """Recompute rollup hours from ``since`` (all hours when ``None``) and
+    replace them in the stored rollups, keeping earlier hours."""
     work_dir(spark)
     pk = store.pool_keys()
     ev = store.events
@@ -203,23 +202,37 @@ def refresh_store(spark: SparkSession, store: StoredStore, out: str, since, now=
     }
     for name, df in fresh.items():
         _replace_hours(spark, f"{out}/rollups/{name}", df, since)
+
+
+def refresh_snapshots(spark: SparkSession, store, out: str, now=LIVE_STATS_NOW, tip=None,
+                      ticks: DataFrame | None = None, with_state: bool = True) -> None:
+    """Rewrite the snapshots in dependency order, stamped with the tip block.
+
+    ``ticks`` may pass an already maintained tick table; ``with_state=False``
+    skips the pool, TWAMM and oracle states when they are kept elsewhere."""
+    pk = store.pool_keys()
+    ev = store.events
     stored = {n: spark.read.parquet(f"{out}/rollups/{n}").drop("date") for n in ROLLUPS}
-    blocks = store.blocks()
-    tip_row = blocks.agg(F.max(F.struct("number", "time")).alias("m"))
+    tip_row = store.blocks().agg(F.max(F.struct("number", "time")).alias("m"))
     tip_block = tip_row.select("m.number").scalar() if tip is None else F.lit(tip)
     tip_time = tip_row.select("m.time").scalar()
-    ps = state.pool_states(pk, ev("pool_initializations"), ev("swaps"), ev("position_updates"))
-    ticks = state.tick_liquidity_incremental(None, ev("position_updates"))
+    if ticks is None:
+        ticks = state.tick_liquidity_incremental(None, ev("position_updates"))
     medians = analytics.pair_median_ticks(ev("swaps"), pk)
     curve = analytics.liquidity_curve(ticks)
-    twamm = state.twamm_pool_states(pk, ev("twamm_virtual_order_executions"), ev("twamm_order_updates"), ps)
-    snaps = {
-        "pool_states": ps,
+    snaps = {}
+    if with_state:
+        ps = state.pool_states(pk, ev("pool_initializations"), ev("swaps"), ev("position_updates"))
+        twamm = state.twamm_pool_states(pk, ev("twamm_virtual_order_executions"), ev("twamm_order_updates"), ps)
+        snaps.update({
+            "pool_states": ps,
+            "twamm_pool_states": twamm,
+            "twamm_sale_rate_deltas": state.twamm_sale_rate_deltas_ahead(
+                state.twamm_sale_rate_deltas(ev("twamm_order_updates")), twamm),
+            "oracle_pool_states": state.oracle_pool_states(ev("oracle_snapshots"), pk),
+        })
+    snaps.update({
         "tick_liquidity": ticks,
-        "twamm_pool_states": twamm,
-        "twamm_sale_rate_deltas": state.twamm_sale_rate_deltas_ahead(
-            state.twamm_sale_rate_deltas(ev("twamm_order_updates")), twamm),
-        "oracle_pool_states": state.oracle_pool_states(ev("oracle_snapshots"), pk),
         "last_24h_pool_stats": analytics.last_24h_pool_stats(
             pk, stored["hourly_volume_by_token"], stored["hourly_tvl_delta_by_token"], now),
         "token_pair_realized_volatility": analytics.token_pair_realized_volatility(
@@ -227,11 +240,18 @@ def refresh_store(spark: SparkSession, store: StoredStore, out: str, since, now=
         "pair_median_ticks": medians,
         "liquidity_curve": curve,
         "pool_market_depth": analytics.pool_market_depth(pk, medians, curve),
-    }
+    })
     for name, df in snaps.items():
         write_table(df.withColumn("tip_block", tip_block), f"{out}/snapshots/{name}")
 
 
+def refresh_store(spark: SparkSession, store, out: str, since, now=LIVE_STATS_NOW, tip=None) -> None:
+    """Recompute rollup hours from ``since``, then rewrite the state and
+    analytics snapshots, in dependency order, stamped with the tip block."""
+    refresh_rollups(spark, store, out, since)
+    refresh_snapshots(spark, store, out, now, tip)
+
+
 def refresh_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sync the store, refresh rollups from its earliest hour and rewrite the
     snapshots; returns the stored hourly volume rows."""

@@ -14,7 +14,7 @@ from poolscope import schemas
 from poolscope.functions.wide import DEC, lit_dec
 from poolscope.operators import state
 from poolscope.plans.feed_jobs import LIVE_STATS_NOW
-from poolscope.plans.store_jobs import default_store_dir, refresh_store
+from poolscope.plans.store_jobs import default_store_dir, refresh_rollups, refresh_snapshots
 from poolscope.session import materialize, path_exists
 from poolscope.sources import tables
 from poolscope.streaming import snapshots
@@ -202,10 +202,13 @@ def current_snapshot(spark: SparkSession, out: str, name: str) -> DataFrame:
 def stream_refresh_tables(spark: SparkSession, root: str, out: str | None = None, landing: str | None = None,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Refresh rollups and snapshots after every feed batch: hours from the
-    earliest new or retracted block on are replaced, older hours kept."""
+    earliest new or retracted block on are replaced, older hours kept.  The
+    pool, TWAMM and oracle states and the tick table are maintained
+    incrementally by the stream; the analytics are rewritten from them."""
     out = out or default_store_dir(spark, root, "stream-refresh")
 
     def refresh(store: StreamStore, b: int, gone: DataFrame, msgs: DataFrame) -> None:
+        _refresh_state_snapshots(store, b, gone, msgs)
         touched = msgs.filter(F.col("kind") == "data").select("block_time").unionByName(
             store.headers(b).join(gone.select("seq"), "seq", "left_semi").select("block_time"))
         first = touched.agg(F.min("block_time")).first()[0]
@@ -214,8 +217,10 @@ def stream_refresh_tables(spark: SparkSession, root: str, out: str | None = None
         since = F.date_trunc("hour", F.lit(first))
         if not path_exists(spark, f"{out}/refresh/rollups/hourly_volume_by_token"):
             since = None  # first refresh: nothing stored yet, compute every hour of the store
-        refresh_store(spark, _ViewStore(spark, root, store, b), f"{out}/refresh", since, LIVE_STATS_NOW)
+        view = _ViewStore(spark, root, store, b)
+        refresh_rollups(spark, view, f"{out}/refresh", since)
+        refresh_snapshots(spark, view, f"{out}/refresh", LIVE_STATS_NOW, ticks=current_ticks(store),
+                          with_state=False)
 
-    _run(spark, root, "stream-refresh", out, landing, files_per_trigger, fold_ticks=False, fold_volume=False,
-         on_batch=refresh)
+    _run(spark, root, "stream-refresh", out, landing, files_per_trigger, fold_volume=False, on_batch=refresh)
     return spark.read.parquet(f"{out}/refresh/rollups/hourly_volume_by_token").drop("date")

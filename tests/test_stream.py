@@ -116,3 +116,7 @@ def test_reorg_across_batches_equals_batch(spark, small_root):
     from poolscope.plans import store_jobs
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, store_jobs.ingest_feed(
         spark, small_root, out=tempfile.mkdtemp(prefix="ingest-")).collect()))
+    volume = stream_jobs.current_volume(stream_jobs.StreamStore(spark, small_root, out))
+    ctx = feed_jobs.FeedContext(spark, small_root)
+    batch = rollups.hourly_volume_by_token(ctx.events("swaps"), ctx.events("fees_accumulated"), ctx.pool_keys)
+    assert sorted(map(tuple, volume.collect())) == sorted(map(tuple, batch.collect()))
