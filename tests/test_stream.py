@@ -120,3 +120,23 @@ def test_reorg_across_batches_equals_batch(spark, small_root):
     ctx = feed_jobs.FeedContext(spark, small_root)
     batch = rollups.hourly_volume_by_token(ctx.events("swaps"), ctx.events("fees_accumulated"), ctx.pool_keys)
     assert sorted(map(tuple, volume.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_stream_refresh_across_batches_equals_batch_refresh(spark, small_root):
+    from poolscope.plans import store_jobs
+
+    feed = pq.read_table(f"{small_root}/chain_feed.parquet").sort_by("seq")
+    gone = feed_jobs.reorg_retractions(spark, small_root).orderBy("seq").first()
+    cut = feed.column("seq").to_pylist().index(gone.removed_by_seq)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    pq.write_table(feed.slice(0, cut), os.path.join(landing, "part-000.parquet"))
+    pq.write_table(feed.slice(cut), os.path.join(landing, "part-001.parquet"))
+    streamed, batch = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="store-")
+    got = stream_jobs.stream_refresh_tables(spark, small_root, out=streamed, landing=f"{landing}/*.parquet",
+                                            files_per_trigger=1)
+    expected = store_jobs.refresh_tables(spark, small_root, out=batch)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    for name in ("tick_liquidity", "last_24h_pool_stats", "pool_market_depth", "liquidity_curve"):
+        a = spark.read.parquet(f"{streamed}/refresh/snapshots/{name}").drop("tip_block")
+        b = spark.read.parquet(f"{batch}/snapshots/{name}").drop("tip_block")
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())), name
