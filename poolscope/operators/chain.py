@@ -245,3 +245,44 @@ SELECT seq, CAST(i - 1 AS INTEGER) AS log_position, block_number, block_hash, bl
 FROM chain_feed, range(1, len(logs) + 1) t(i)
 WHERE kind = 'data' AND block_number >= 0
 """
+
+
+def _route_values_sql() -> str:
+    rows = []
+    for role, sig, kind in ROUTES:
+        topic = f"'{topic_of(sig)}'" if sig else "NULL"
+        rows.append(f"('{role}', {topic}, '{kind}')")
+    return ",\n        ".join(rows)
+
+
+_ROUTED_SQL = "WITH" + _CUTS_SQL + f""",
+canon AS (
+    SELECT seq, block_number, block_time, logs FROM w
+    WHERE kind = 'data' AND (later_cut IS NULL OR block_number < later_cut)
+),
+flat AS (
+    SELECT seq, CAST(i - 1 AS INTEGER) AS log_position, block_number, block_time,
+           lower(logs[i].address) AS emitter, logs[i].topics AS topics, lower(logs[i].transaction_hash) AS tx_hash,
+           logs[i].transaction_index AS transaction_index, logs[i].event_index AS event_index
+    FROM canon, range(1, len(logs) + 1) t(i)
+),
+routes(role, topic0, kind) AS (
+    VALUES
+        {_route_values_sql()}
+),
+rules AS (SELECT lower(d.address) AS address, r.topic0, r.kind FROM routes r JOIN deployments d ON d.role = r.role),
+routed AS (
+    SELECT f.*, rules.kind,
+           f.block_number * 4294967296 + CAST(f.transaction_index AS BIGINT) * 65536 + f.event_index AS event_id
+    FROM flat f JOIN rules ON f.emitter = rules.address
+     AND ((rules.topic0 IS NULL AND len(f.topics) = 0) OR lower(f.topics[1]) = rules.topic0)
+)"""
+
+ROUTE_LOGS_SQL = _ROUTED_SQL + """
+SELECT seq, log_position, event_id, kind, emitter FROM routed
+"""
+
+EVENT_KEYS_SQL = _ROUTED_SQL + """
+SELECT event_id, block_number, block_time, transaction_index, event_index, tx_hash AS transaction_hash, emitter
+FROM routed
+"""

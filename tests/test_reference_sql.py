@@ -14,7 +14,8 @@ from poolscope.plans import export_jobs, feed_jobs
 def _duck(root):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(root, "db_*.parquet")) + [os.path.join(root, "chain_feed.parquet")]:
+    for path in glob.glob(os.path.join(root, "db_*.parquet")) + [os.path.join(root, "chain_feed.parquet"),
+                                                                  os.path.join(root, "deployments.parquet")]:
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
@@ -42,6 +43,8 @@ def _norm(v):
     (feed_jobs.chain_blocks, chain.CHAIN_BLOCKS_SQL),
     (feed_jobs.reorg_retractions, chain.REORG_RETRACTIONS_SQL),
     (feed_jobs.read_logs, chain.READ_LOGS_SQL),
+    (feed_jobs.route_logs, chain.ROUTE_LOGS_SQL),
+    (feed_jobs.event_keys, chain.EVENT_KEYS_SQL),
     (export_jobs.twamm_pool_states, state.TWAMM_POOL_STATES_SQL),
     (export_jobs.twamm_sale_rate_deltas_ahead, state.TWAMM_SALE_RATE_DELTAS_AHEAD_SQL),
     (export_jobs.hourly_revenue_by_token, rollups.HOURLY_REVENUE_BY_TOKEN_SQL),
