@@ -59,8 +59,8 @@ def _headers(feed: DataFrame) -> DataFrame:
 
 
 def _with_buckets(headers: DataFrame, buckets: int) -> DataFrame:
-    lo = headers.agg(F.min("seq")).scalar()
-    hi = headers.agg(F.max("seq")).scalar()
+    span = headers.agg(F.struct(F.min("seq").alias("lo"), F.max("seq").alias("hi"))).scalar()
+    lo, hi = span.getField("lo"), span.getField("hi")
     width = (hi - lo + F.lit(1)).cast("double")
     bucket = F.floor((F.col("seq") - lo).cast("double") * F.lit(buckets) / width).cast("int")
     return headers.withColumn("bucket", bucket)
