@@ -1,6 +1,7 @@
 """Rollups over the export tables against Python integer arithmetic."""
 
 import collections
+import datetime as dt
 
 import pyarrow.parquet as pq
 
@@ -126,3 +127,33 @@ def test_tick_liquidity_nets_sum_to_zero(spark, odd_root):
     for r in ticks:
         per_pool[r.pool_key_hash] += int(r.net_liquidity_delta_diff)
     assert all(v == 0 for v in per_pool.values())
+
+
+def test_pair_price_and_volatility(spark, odd_root):
+    import math
+
+    sums = export_jobs.hourly_price_data(spark, odd_root).collect()
+    end = export_jobs.export_tip_time(export_jobs.ExportStore(spark, odd_root))
+    end_value = spark.range(1).select(end.alias("e")).first().e
+    prices = collections.defaultdict(list)
+    for r in sums:
+        if int(r.k_volume) != 0:
+            prices[(r.token0, r.token1)].append((r.hour, int(r.total) / int(r.k_volume)))
+    got_prices = {(r.token0, r.token1, r.hour): r.price for r in export_jobs.hourly_pair_price(spark, odd_root).collect()}
+    for (t0, t1), rows in prices.items():
+        for h, p in rows:
+            assert abs(got_prices[(t0, t1, h)] - p) <= 1e-12 * abs(p)
+    expected = {}
+    for pair, rows in prices.items():
+        window = sorted((h, p) for h, p in rows if end_value - dt.timedelta(days=7) <= h <= end_value)[1:]
+        changes = [math.log(b[1]) - math.log(a[1]) for a, b in zip(window, window[1:])]
+        if changes:
+            vol = math.sqrt(sum(c * c for c in changes))
+            expected[pair] = (vol, len(window))
+    got = {(r.token0, r.token1): r for r in export_jobs.token_pair_realized_volatility(spark, odd_root).collect()}
+    assert set(got) == set(expected)
+    for pair, (vol, count) in expected.items():
+        r = got[pair]
+        assert abs(r.realized_volatility - vol) <= 1e-9 * max(vol, 1e-300)
+        assert r.observation_count == count
+        assert abs(r.volatility_in_ticks - math.floor(vol / math.log(1.000001))) <= 1
