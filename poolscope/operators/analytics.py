@@ -124,6 +124,13 @@ def liquidity_curve(ticks: DataFrame) -> DataFrame:
     ).filter(F.col("liquidity") != lit_dec(0))
 
 
+def _floor_double(x: Column) -> Column:
+    """Floor that stays a double: ``floor`` on a double returns a bigint and
+    saturates above 2^63, while depth amounts in raw token units exceed it."""
+    frac = x % F.lit(1.0)
+    return F.when(frac < 0, x - frac - F.lit(1.0)).otherwise(x - frac)
+
+
 def pool_market_depth(pool_keys: DataFrame, median_ticks: DataFrame, curve: DataFrame) -> DataFrame:
     """Token amounts available within 41 price distances of the pair's median tick.
 
@@ -171,8 +178,8 @@ def pool_market_depth(pool_keys: DataFrame, median_ticks: DataFrame, curve: Data
         (F.coalesce(below_ok, F.lit(False)) | F.coalesce(above_ok, F.lit(False))).alias("any_overlap"),
     ).filter(F.col("any_overlap"))
     return contrib.groupBy("pool_key_hash", "level", "depth_percent").agg(
-        F.floor(F.coalesce(F.sum("a"), F.lit(0.0))).cast("double").alias("depth0"),
-        F.floor(F.coalesce(F.sum("b"), F.lit(0.0))).cast("double").alias("depth1"),
+        _floor_double(F.coalesce(F.sum("a"), F.lit(0.0))).alias("depth0"),
+        _floor_double(F.coalesce(F.sum("b"), F.lit(0.0))).alias("depth1"),
     ).select("pool_key_hash", F.col("level").cast("int").alias("level"), "depth_percent", "depth0", "depth1")
 
 

@@ -157,3 +157,43 @@ def test_pair_price_and_volatility(spark, odd_root):
         assert abs(r.realized_volatility - vol) <= 1e-9 * max(vol, 1e-300)
         assert r.observation_count == count
         assert abs(r.volatility_in_ticks - math.floor(vol / math.log(1.000001))) <= 1
+
+
+def test_market_depth(spark, odd_root):
+    import math
+
+    pools = {r["key_hash"]: r for r in _rows(odd_root, "db_pool_keys", ["key_hash", "token0", "token1", "fee"])}
+    medians = {(r.token0, r.token1): r.last_tick for r in export_jobs.pair_median_ticks(spark, odd_root).collect()}
+    curve = collections.defaultdict(list)
+    for r in export_jobs.liquidity_curve(spark, odd_root).collect():
+        curve[r.pool_key_hash].append((r.tick_start, r.tick_end, float(r.liquidity)))
+    b = 1.0000005
+    expected = {}
+    for key, p in pools.items():
+        t = medians.get((p["token0"], p["token1"]))
+        f = math.ceil(math.log(1 + int(p["fee"]) / 2**64) / math.log(1.000001))
+        for level in range(41):
+            d = math.floor(math.log(1 + 0.00005 * 1.21**level) / math.log(1.000001))
+            if f >= d:
+                continue
+            below = above = 0.0
+            hit = False
+            for ts, te, liq in curve.get(key, []):
+                lo = ts if t is None else max(ts, t - d)
+                hi = te if t is None else (t - f if te is None else min(te, t - f))
+                if hi is not None and lo < hi:
+                    below += liq * (b**hi - b**lo)
+                    hit = True
+                lo = ts if t is None else max(ts, t + f)
+                hi = te if t is None else (t + d if te is None else min(te, t + d))
+                if hi is not None and lo < hi:
+                    above += liq * (b**-lo - b**-hi)
+                    hit = True
+            if hit:
+                expected[(key, level)] = (math.floor(above), math.floor(below))
+    got = {(r.pool_key_hash, r.level): (r.depth0, r.depth1)
+           for r in export_jobs.pool_market_depth(spark, odd_root).collect()}
+    assert set(got) == set(expected)
+    for k, (a, bl) in expected.items():
+        ga, gb = got[k]
+        assert abs(ga - a) <= 1e-9 * max(abs(a), 1) + 1 and abs(gb - bl) <= 1e-9 * max(abs(bl), 1) + 1
