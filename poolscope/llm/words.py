@@ -61,8 +61,9 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """A 64-bit hash of every run of ``n`` words; empty if there are fewer."""
     if len(words) < n:
         return np.empty(0, np.uint64)
-    count, result = len(words) - n + 1, np.zeros(len(words) - n + 1, np.uint64)
+    count = len(words) - n + 1
+    result = np.zeros(count, np.uint64)
     with np.errstate(over="ignore"):
         for i in range(n):
-            result = mixed(result * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count])
-    return result
+            result += words[i:i + count] * np.uint64((0x9E3779B97F4A7C15 * (2 * i + 1) | 1) & 0xFFFFFFFFFFFFFFFF)
+    return mixed(result)
