@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poolscope.llm.connected import components
@@ -183,6 +183,18 @@ def similar_texts(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARIT
     return signed.where("bands is not null").join(known, "key").select("doc_id", "class_id", "n_links").union(alone)
 
 
+def one_of_each(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
+    """The documents with the least doc_id of their class, unchanged.
+
+    A repeated row stays once.  Documents without an id all stay.
+    """
+    kept = similar_texts(docs, n, similarity).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"))
+    numbered = rows.where("doc.doc_id is not null").join(kept, F.col("doc.doc_id") == F.col("kept_id"), "left_semi").select(
+        "doc", F.row_number().over(Window.partitionBy("doc.doc_id", F.xxhash64("doc.text")).orderBy(F.lit(0))).alias("copy"))
+    return numbered.where("copy = 1").select("doc.*").union(docs.where("doc_id is null"))
+
+
 def find_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents that share 80% of their five-word runs."""
     return similar_texts(read_table(spark, root, "documents"))

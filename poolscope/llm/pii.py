@@ -130,6 +130,13 @@ def mask(text: Column, found: Column) -> Column:
     return F.when(F.size(found) > 0, masked).otherwise(text)
 
 
+def masked(docs: DataFrame) -> DataFrame:
+    """The documents with personal data masked, and ``n_chars`` to match if there is one."""
+    found = find_personal_data(docs).select("doc", mask(F.col("doc.text"), F.col("found")).alias("masked"))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
+    return found.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 

@@ -183,6 +183,21 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def accepted(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents with a score of ``least`` or more, unchanged.
+
+    The model learns from all labelled documents.  Texts are measured once for
+    training and again to be judged, which costs less than moving them.
+    """
+    model = fit_quality(document_statistics(docs), labels, F.lit(True))
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.scores(np.array([text_statistics(t) for t in texts], float).reshape(-1, len(FEATURES))))
+
+    return docs.where(score(F.col("text").cast("string")) >= least)
+
+
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Score every document's quality."""
     return score_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
