@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.llm.ranks import running_total
-from poolscope.llm.words import chunks, split_words
+from poolscope.llm.words import chunks, ids_and_texts, split_words
 from poolscope.session import materialize
 from poolscope.sources.tables import read_table
 
@@ -29,31 +30,71 @@ LENGTH = 2048
 END_ID = 0
 # Pattern parts are multiples of this share of a sequence, and a pattern has at most so many parts.
 STEPS, MOST_PARTS = 64, 4
-# Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+# Pieces of words whose ids a worker remembers.
+REMEMBERED = 200_000
+
+
+# How the tokenizer splits text, and the characters for which that and lower case are settled here.
+PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PLAIN = r"[\n!-~\u00A1-\u024F]*"
+WORD_END = "</w>"
+# Stands between words; no token has this id.
+BREAK = b"\xff" * 4
+
+
+def _byte_characters() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, the rest from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 class WordTokenizer:
-    """Token ids of texts, looked up word by word.
+    """Token ids of texts, for a lower-casing BPE vocabulary with word ends; each distinct word is looked up once.
 
-    Valid for tokenizers that never join characters across white space.
+    Pieces of plain words are merged by tiktoken, with the byte 255, which no
+    text contains, for the word end.  Any other word goes to the tokenizer
+    itself.
     """
 
     def __init__(self, path: str):
+        import regex
+        import tiktoken
         from tokenizers import Tokenizer
         self._tokenizer, self._known = Tokenizer.from_file(path), {}
+        code, ranks = _byte_characters(), {}
+        for token, number in self._tokenizer.get_vocab(with_added_tokens=False).items():
+            stem = token.removesuffix(WORD_END)
+            if all(c in code for c in stem):
+                ranks[bytes(code[c] for c in stem) + b"\xff" * (stem != token)] = number
+        self._merge = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+        self._pieces, self._plain = regex.compile(PIECE + r"|\n").findall, regex.compile(PLAIN).fullmatch
+
+    def _word_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in one array, where each word's begin, and how many it has."""
+        joined, own = b"\n".join(words).decode(), {"\n": BREAK}
+        if "<|" in joined or not self._plain(joined):
+            texts = joined.split("\n")
+            for i, text in enumerate(texts):
+                if "<|" in text or not self._plain(text):
+                    # A private character stands for the word and its ids.
+                    texts[i] = chr(0xF0000 + len(own))
+                    own[texts[i]] = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            joined = "\n".join(texts)
+        pieces = self._pieces(joined.lower())
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        self._known.update(own)
+        for piece in set(pieces).difference(self._known):
+            self._known[piece] = array("I", self._merge(piece.encode() + b"\xff")).tobytes()
+        ids = np.frombuffer(b"".join(map(self._known.__getitem__, pieces)) + BREAK, np.uint32)
+        ends = np.flatnonzero(ids == ids[-1])
+        begins = np.concatenate([[0], ends[:-1] + 1])
+        return ids, begins, ends - begins
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         starts, index, distinct = split_words(texts)
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = [w for w in distinct if w not in self._known]
-        for word, found in zip(new, self._tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, np.uint32)
-        ids = [self._known[w] for w in distinct]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate(ids) if ids else np.empty(0, np.uint32)
-        begins = np.cumsum(sizes) - sizes
+        flat, begins, sizes = self._word_ids(distinct)
         counts = sizes[index]
         ends = np.concatenate([[0], np.cumsum(counts)])
         tokens = flat[np.repeat(begins[index] - ends[:-1], counts) + np.arange(ends[-1])]
@@ -83,7 +124,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: in
                     rows.append((doc_id, number, start, len(raw) // 4, zlib.crc32(raw), raw if with_ids else None))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], schema=schema)
 
-    pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+    pieces = ids_and_texts(docs).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
     return pieces if with_ids else pieces.drop("ids")
 

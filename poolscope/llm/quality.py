@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.llm.words import chunks
+from poolscope.llm.words import chunks, ids_and_texts
 from poolscope.session import materialize
 from poolscope.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
             stats = pa.array([[float(v) for v in text_statistics(t)] for t in batch["text"].to_pylist()], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], stats], ["doc_id", "stats"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+    return ids_and_texts(docs).mapInArrow(
         measure, "doc_id long, stats array<double>")
 
 

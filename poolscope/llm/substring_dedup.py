@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.llm.words import chunks, mixed, ngram_hashes, word_hashes
+from poolscope.llm.words import chunks, ids_and_texts, mixed, ngram_hashes, word_hashes
 from poolscope.session import materialize
 from poolscope.sources.tables import read_table
 
@@ -243,11 +243,12 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     nor takes them from others.  Rows that repeat an id leave each other alone.
     An empty table gives no rows; other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = ids_and_texts(docs)
     stretches = materialize(_find_stretches(texts, window))
     anchors = (stretches.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("stretch") != F.max("stretch")).alias("varied"))
                .where("first < last").select("anchor", "varied"))
-    repeated = materialize(stretches.join(anchors, "anchor"))
+    # Written out first, the join can split anchors that very many stretches share.
+    repeated = materialize(stretches.join(materialize(anchors), "anchor"))
     firsts = materialize(repeated.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first_id")))
     crowded = firsts.groupBy("anchor").count().where(F.col("count") > SHARD_STRETCHES).select("anchor", F.lit(True).alias("crowded"))
     kind = (F.when(F.col("doc_id") > F.col("first_id"), WHOLE).when(~F.col("varied"), None)
