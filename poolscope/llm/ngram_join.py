@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poolscope.llm.connected import components
-from poolscope.llm.words import chunks, mixed, ngram_hashes, word_hashes
+from poolscope.llm.words import chunks, ids_and_texts, mixed, ngram_hashes, word_hashes
 from poolscope.session import materialize
 from poolscope.sources.tables import read_table
 
@@ -26,6 +26,8 @@ MOST_BANDS = 20
 SMALL_BUCKET, HUBS = 32, 6
 # Texts compared with one text in one go.
 HEAD_ROWS = 1000
+# Texts that a task holds to compare a large bucket with.
+BLOCK_ROWS = 512
 
 
 def choose_bands(similarity: float, recall: float, most_bands: int = MOST_BANDS) -> tuple[int, int]:
@@ -77,44 +79,38 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([k for k, _ in found], pa.int64()), pa.array(hashes, pa.list_(pa.int64()))], ["doc_id", "key", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+    return ids_and_texts(docs).mapInArrow(
         sign, "doc_id long, key long, bands array<long>")
 
 
-def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Keys that share a bucket, smaller key first."""
-    other = right.select("bucket", F.col("key").alias("other"), *(F.col(c).alias("other_" + c) for c in right.columns if c == "group"))
-    met = left.join(other, "bucket")
-    if "group" in left.columns:
-        met = met.where("group != other_group")
-    return met.where("key != other").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+def _gram_sets(docs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
+    """key and ``grams`` of the given texts: their sets of n-grams as sorted 32-bit codes.
 
-
-def _verify(pairs: DataFrame, texts: DataFrame, docs: DataFrame, n: int, similarity: float) -> DataFrame:
-    """Links (a, b) among the pairs whose n-gram sets are alike.
-
-    A text's grams travel once for each pair in which it is the second, and
-    once for each ``HEAD_ROWS`` pairs in which it is the first; a task holds
-    two texts at a time.  Grams are compared by 32-bit codes: a share of
-    2 ** -32 of a text's length may agree by chance.
+    Two different grams share a code with a chance of 2 ** -32.
     """
-    counted = pairs.join(pairs.groupBy("a").agg(F.ceil(F.count("*") / HEAD_ROWS).alias("parts")), "a")
-    split = materialize(counted.select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part")))
-    needed = split.select(F.col("a").alias("key")).union(split.select(F.col("b").alias("key"))).distinct()
-    wanted = texts.join(needed, "key").select("key", "first_id")
-
     def grams(batches):
         for batch in chunks(batches):
             keys, codes = [], []
             for key, (found, all_grams) in zip(batch["key"].to_pylist(), _text_grams(batch["text"], n)):
-                if key == found:  # else another row with the same id
+                if key == found:  # else another text with the same id
                     keys.append(key)
                     codes.append(np.unique((all_grams >> np.uint64(32)).astype("<u4")).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(codes, pa.binary())], ["key", "grams"])
 
-    sets = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                       .join(wanted, F.col("text").isNotNull() & F.col("doc_id").eqNullSafe(F.col("first_id"))).select("key", "text")
-                       .mapInArrow(grams, "key long, grams binary"))
+    named = ids_and_texts(docs).where("text is not null")
+    return (named.join(texts.select("key", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id"))).select("key", "text")
+            .mapInArrow(grams, "key long, grams binary"))
+
+
+def _compare_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose n-gram sets are alike.
+
+    A text's grams travel once for each pair in which it is the second, and
+    once for each ``HEAD_ROWS`` pairs in which it is the first; a task holds
+    two texts at a time.
+    """
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / HEAD_ROWS).alias("parts"))
+    split = materialize(pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part")))
     heads = split.select("a", "part").distinct().join(sets, F.col("a") == F.col("key")).select("a", "part", F.lit(None).cast("long").alias("b"), "grams")
     others = split.join(sets, F.col("b") == F.col("key")).select("a", "part", "b", "grams")
 
@@ -133,9 +129,55 @@ def _verify(pairs: DataFrame, texts: DataFrame, docs: DataFrame, n: int, similar
                     kept.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    # A repeated id can repeat a text's grams; links are made distinct by the caller.
     return (heads.union(others).repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
-            .mapInArrow(compare, "a long, b long"))
+            .mapInArrow(compare, "a long, b long").distinct())
+
+
+def _compare_blocks(outside: DataFrame, grouped: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) from texts ``outside`` their bucket's largest class to the bucket's other classes.
+
+    A task holds up to about ``BLOCK_ROWS`` outside texts of one bucket and
+    streams the bucket past them.  One link for each text and class is enough
+    to join them, so no list of pairs arises, however large the bucket.
+    """
+    parts = outside.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
+    held = outside.join(parts, "bucket").select("bucket", F.pmod(F.xxhash64("key"), F.col("parts")).alias("part"), F.lit(0).alias("role"), "key", "group")
+    passing = grouped.join(parts, "bucket").select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(1).alias("role"), "key", "group")
+
+    def compare(batches):
+        block, keys, groups, arrays, joined, index = None, [], [], [], set(), None
+        for batch in batches:
+            kept = []
+            columns = (batch[c].to_pylist() for c in ("bucket", "part", "role", "key", "group"))
+            for bucket, part, role, key, group, raw in zip(*columns, batch["grams"]):
+                if (bucket, part) != block:
+                    block, keys, groups, arrays, joined, index = (bucket, part), [], [], [], set(), None
+                mine = np.frombuffer(raw.as_buffer(), "<u4")
+                if role == 0:
+                    keys.append(key)
+                    groups.append(group)
+                    arrays.append(mine.copy())
+                    continue
+                if not keys:
+                    continue
+                if index is None:  # every gram of the held texts, sorted, with its owner
+                    codes, owners = np.concatenate(arrays), np.repeat(np.arange(len(keys)), [len(x) for x in arrays])
+                    order, sizes = np.argsort(codes, kind="stable"), np.array([len(x) for x in arrays])
+                    index = codes[order], owners[order]
+                low, high = (np.searchsorted(index[0], mine, side) for side in ("left", "right"))
+                counts = high - low
+                hits = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                common = np.bincount(index[1][hits], minlength=len(keys))
+                for i in np.flatnonzero(common >= similarity * (sizes + len(mine) - common) - 1e-9):
+                    if groups[i] != group and (i, group) not in joined:
+                        joined.add((i, group))
+                        kept.append((keys[i], key))
+            yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return (held.union(passing).join(sets, "key").select("bucket", "part", "role", "key", "group", "grams")
+            .repartition("bucket", "part").sortWithinPartitions("bucket", "part", "role").mapInArrow(compare, "a long, b long")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def similar_texts(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -146,9 +188,9 @@ def similar_texts(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARIT
     named by its least doc_id.  ``n_links`` counts the different texts found
     linked to this one.  Equal texts are one text, so a thousand copies cost as
     much as one.  In a bucket of more than ``SMALL_BUCKET`` texts, each is
-    compared with a few hubs; every text that this leaves apart from the
-    bucket's largest class is then compared with all the others, so no two
-    linked texts of a bucket end up in different classes.
+    compared with a few hubs.  Every text that this leaves outside the bucket's
+    largest class is then compared with all others there, so no two linked
+    texts of a bucket end up in different classes.
 
     Texts shorter than ``n`` words are alike only if equal.  Null texts and
     texts without words are like no other: their class is their own id, with 0
@@ -163,16 +205,19 @@ def similar_texts(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARIT
     shared = hashed.groupBy("bucket").agg(F.count("*").alias("size"), F.array(*hubs).alias("hubs")).where("size > 1")
     members = materialize(hashed.join(shared, "bucket").select("key", "bucket", "size", F.when(F.col("size") > SMALL_BUCKET, F.col("hubs")).alias("hubs")))
     small, large = members.where(F.col("size") <= SMALL_BUCKET).select("key", "bucket"), members.where(F.col("size") > SMALL_BUCKET)
-    starred = large.select("key", F.explode(F.array_distinct("hubs")).alias("hub")).where("key != hub").select(
+    sets = materialize(_gram_sets(docs, texts.join(members.select("key").distinct(), "key"), n))
+    other = small.select("bucket", F.col("key").alias("other"))
+    pairs = small.join(other, "bucket").where("key < other").select(F.col("key").alias("a"), F.col("other").alias("b"))
+    starred = large.select("key", F.explode("hubs").alias("hub")).where("key != hub").select(
         F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b"))
-    links = materialize(_verify(_pairs(small, small).union(starred).distinct(), texts, docs, n, similarity).distinct())
+    links = materialize(_compare_pairs(pairs.union(starred).distinct(), sets, similarity))
 
-    grouped = large.join(components(links), F.col("key") == F.col("node"), "left").select("key", "bucket", F.coalesce("component", "key").alias("group"))
+    grouped = materialize(large.join(components(links), F.col("key") == F.col("node"), "left")
+                          .select("key", "bucket", F.coalesce("component", "key").alias("group")))
     largest = grouped.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max_by("group", "count").alias("main"))
-    apart = grouped.join(largest, "bucket").where("group != main").select("key", "bucket", "group")
-    late = materialize(_pairs(apart, grouped))
-    if not late.isEmpty():
-        links = materialize(links.union(_verify(late, texts, docs, n, similarity)).distinct())
+    outside = materialize(grouped.join(largest, "bucket").where("group != main").drop("main"))
+    if not outside.isEmpty():
+        links = materialize(links.union(_compare_blocks(outside, grouped, sets, similarity)).distinct())
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     classed = (texts.select("key", "first_id").join(components(links).join(degrees, "node"), F.col("key") == F.col("node"), "left")
