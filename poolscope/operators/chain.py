@@ -108,10 +108,13 @@ def reorg_retractions(feed: DataFrame, buckets: int = SEQ_BUCKETS) -> DataFrame:
 
     The remover is searched in the message's own bucket first, then in the
     first later bucket whose minimum cut reaches the block; both are
-    equi-joins on the bucket.
+    equi-joins on the bucket.  With ``canonical_chain`` this covers every data
+    message exactly once.
     """
     h = later_min_cut(feed, buckets)
-    gone = h.filter((F.col("kind") == "data") & ~_survives()).select(
+    # A data message without a block number has no place in the chain: it is
+    # listed here, unless nothing later cuts anything, with no remover.
+    gone = h.filter((F.col("kind") == "data") & ~F.coalesce(_survives(), F.lit(False))).select(
         "seq", "block_number", "bucket")
     cands = h.filter(F.col("cut").isNotNull()).select(
         F.col("seq").alias("r_seq"), F.col("cut").alias("r_cut"), F.col("bucket"))

@@ -91,7 +91,20 @@ def _abi_value(w: Column, typ: str) -> tuple[Column, Column | None]:
 
 
 def decode_abi_logs(logs: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:
-    """Typed columns for one ABI event specification.
+    """Typed columns for one ABI event specification; a malformed payload raises an error.
+
+    See ``flag_abi_logs`` for the columns, and to keep malformed rows.
+    """
+    flagged = flag_abi_logs(logs, spec)
+    fault = F.when(F.col("_short"), "payload is too short").when(~F.col("_range_ok"), "value has over 38 digits")
+    names = [name for name, _ in spec]
+    # The check is part of the first field, so no plan can leave it out with the row.
+    first = F.when(fault.isNull(), F.col(names[0])).otherwise(F.raise_error(fault))
+    return flagged.withColumn(names[0], first).drop("_short", "_range_ok")
+
+
+def flag_abi_logs(logs: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:
+    """Typed columns for one ABI event specification, with malformed rows flagged.
 
     Adds one column per field, ``_short`` (payload has fewer bytes than its
     words need) and ``_range_ok`` (every decimal-bound value has at most 38
@@ -172,7 +185,7 @@ def decode_kind(routed: DataFrame, kind: str) -> DataFrame:
         return _packed(logs, kind)
     if kind in TRANSFER_KINDS:
         return _transfers(logs)
-    return decode_abi_logs(logs, ABI_SPECS[kind])
+    return flag_abi_logs(logs, ABI_SPECS[kind])
 
 
 # ------------------------------------------------------------------ pools
@@ -237,15 +250,19 @@ def orient_orders(decoded: DataFrame) -> DataFrame:
     sell0 = F.col("sell_token") == F.col("token0")
     zero = wide.lit_dec(0).cast(wide.DEC)
 
+    def is_time(c: str) -> Column:
+        """Whether a 32-byte word is a number of seconds that a timestamp can hold (below 2^43)."""
+        return F.col(c).rlike("^0{53}[0-7]")
+
     def secs(c: str) -> Column:
-        return F.timestamp_seconds(F.conv(F.substring(F.col(c), 49, 16), 16, 10).try_cast("bigint"))
+        return F.when(is_time(c), F.timestamp_seconds(F.conv(F.substring(F.col(c), 54, 11), 16, 10).cast("bigint")))
 
     return d.join(hashed, ["token0", "token1", "emitter", "fee"], "left").select(
         "*",
         F.when(sell0, F.col("quantity")).otherwise(zero).alias("quantity0"),
         F.when(sell0, zero).otherwise(F.col("quantity")).alias("quantity1"),
         secs("start").alias("start_time"), secs("end").alias("end_time"),
-    )
+    ).withColumn("_range_ok", F.col("_range_ok") & is_time("start") & is_time("end"))
 
 
 # ------------------------------------------------------------ full decoding

@@ -111,10 +111,9 @@ def block_pair_flows(swaps: DataFrame, pool_keys: DataFrame, since=None) -> Data
     pools = _pools(pool_keys).select("pool_key_hash", "token0", "token1")
     s = _since_filter(swaps, since).select("pool_key_hash", "block_number", "block_time", "delta0", "delta1").join(
         pools, "pool_key_hash")
-    # Partition once by (pair, hour): both the per-block and the per-hour
-    # aggregation are then satisfied without a second exchange.
-    s = s.withColumn("hour", _hour()).repartition("token0", "token1", "hour")
-    return s.groupBy("token0", "token1", "hour", "block_number").agg(
+    # Sums per block are taken on each task before the shuffle, so a busy pair
+    # sends one row per task and block rather than all its swaps.
+    return s.withColumn("hour", _hour()).groupBy("token0", "token1", "hour", "block_number").agg(
         F.sum("delta0").cast(DEC).alias("d0"), F.sum("delta1").cast(DEC).alias("d1"),
         F.count(F.lit(1)).alias("n"),
     )

@@ -1,9 +1,8 @@
 """Current pool state: price and active liquidity, tick liquidity, TWAMM sale
 rates and oracle snapshot times.
 
-"Latest row per pool" is a ``max`` over a struct led by ``event_id`` (the
-chain order), which Spark aggregates partially on each task instead of sorting
-a pool's whole history.  Range conditions (``lower <= tick < upper``,
+"Latest row per pool" is a ``max`` of ``event_id`` (the chain order), which
+Spark aggregates partially on each task, joined back to the facts.  Range conditions (``lower <= tick < upper``,
 ``start <= T < end``) are residuals on an equi-join on the pool, joining facts
 against one anchor row per pool.
 """
@@ -17,9 +16,13 @@ from poolscope.functions.wide import DEC, lit_dec, neg
 
 
 def _latest(df: DataFrame, key: str, *cols: str) -> DataFrame:
-    """The row with the greatest ``event_id`` per ``key``, as flat columns."""
-    latest = df.groupBy(key).agg(F.max(F.struct("event_id", *cols)).alias("_l"))
-    return latest.select(key, *[F.col(f"_l.{c}").alias(c) for c in ("event_id", *cols)])
+    """The row with the greatest ``event_id`` per ``key``.
+
+    Only the id is aggregated (by hash, combining on each task first); the
+    other columns are read for those ids alone.  ``df`` may hold copies of a row.
+    """
+    last = df.groupBy(key).agg(F.max("event_id").alias("event_id"))
+    return df.select(key, "event_id", *cols).join(last, [key, "event_id"]).distinct()
 
 
 def pool_states(pool_keys: DataFrame, initializations: DataFrame, swaps: DataFrame,

@@ -44,6 +44,11 @@ class ExportStore:
             self._cache[key] = tables.read_export_events(self.spark, self.root, kind, list(columns))
         return self._cache[key]
 
+    def raw(self, kind: str, *columns: str) -> DataFrame:
+        """Only ``columns`` (plus ``event_id``), copies included, for uses that ignore copies."""
+        return tables.read_table(self.spark, self.root, tables.EXPORT_TABLE_OF_KIND[kind]).select(
+            "event_id", *[c for c in columns if c != "event_id"])
+
     def pool_keys(self) -> DataFrame:
         return tables.read_export_pool_keys(self.spark, self.root)
 
@@ -60,7 +65,7 @@ def export_tip_time(store: ExportStore) -> F.Column:
 
 def pool_states(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return state.pool_states(s.pool_keys(), s.cols("pool_initializations", *INIT_COLS), s.cols("swaps", *SWAP_STATE),
+    return state.pool_states(s.pool_keys(), s.raw("pool_initializations", *INIT_COLS), s.raw("swaps", *SWAP_STATE),
                              s.cols("position_updates", *PU_COLS))
 
 
@@ -70,9 +75,9 @@ def tick_liquidity(spark: SparkSession, root: str) -> DataFrame:
 
 def twamm_pool_states(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    ps = state.pool_states(s.pool_keys(), s.cols("pool_initializations", *INIT_COLS), s.cols("swaps", *SWAP_STATE),
+    ps = state.pool_states(s.pool_keys(), s.raw("pool_initializations", *INIT_COLS), s.raw("swaps", *SWAP_STATE),
                            s.cols("position_updates", *PU_COLS))
-    return state.twamm_pool_states(s.pool_keys(), s.cols("twamm_virtual_order_executions", *EXEC_COLS),
+    return state.twamm_pool_states(s.pool_keys(), s.raw("twamm_virtual_order_executions", *EXEC_COLS),
                                    s.cols("twamm_order_updates", *ORDER_COLS), ps)
 
 
@@ -127,7 +132,9 @@ def last_24h_pool_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def token_pair_realized_volatility(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
-    return analytics.token_pair_realized_volatility(hourly_pair_price(spark, root), export_tip_time(s))
+    end = export_tip_time(s)
+    recent = rollups.hourly_price_data(s.cols("swaps", *SWAP_FLOW), s.pool_keys(), end - F.expr("INTERVAL 7 DAYS"))
+    return analytics.token_pair_realized_volatility(rollups.hourly_pair_price(recent), end)
 
 
 def pair_median_ticks(spark: SparkSession, root: str) -> DataFrame:

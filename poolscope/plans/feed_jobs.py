@@ -36,8 +36,16 @@ ROLLBACK_CURSOR = 24856000
 
 
 class FeedContext:
-    def __init__(self, spark: SparkSession, root: str, feed: DataFrame | None = None):
+    """The shared pieces of a feed job.
+
+    Jobs that read many kinds write all routed logs once, by kind.  With
+    ``shared=False``, for jobs that need one or two kinds, each kind's logs are
+    routed straight from the feed and no others are kept.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, feed: DataFrame | None = None, shared: bool = True):
         apply_required_conf(spark)
+        self.shared = shared
         self.spark, self.root = spark, root
         self.feed = feed if feed is not None else tables.read_feed(spark, root)
         self._decoded: dict[str, DataFrame] = {}
@@ -57,11 +65,26 @@ class FeedContext:
     def routed_all(self) -> DataFrame:
         """Routed logs of every data message, canonical or not, flagged with
         ``canonical``; materialized once, as every event kind reads it."""
+        return materialize(self._flagged(self.routes), partition_by="kind")
+
+    def _flagged(self, routes: DataFrame) -> DataFrame:
         keep = chain.canonical_seqs(self.feed).select("seq", F.lit(True).alias("canonical"))
-        routed = chain.route_logs(chain.read_logs(self.feed), self.routes)
-        flagged = routed.join(keep, "seq", "left").withColumn(
+        return chain.route_logs(chain.read_logs(self.feed), routes).join(keep, "seq", "left").withColumn(
             "canonical", F.coalesce("canonical", F.lit(False)))
-        return materialize(flagged, partition_by="kind")
+
+    def canonical_logs(self) -> DataFrame:
+        """Routed logs of the canonical chain for a single reader: not written out."""
+        return self._flagged(self.routes).filter(F.col("canonical")).drop("canonical")
+
+    def logs_of(self, kind: str, canonical: bool = True) -> DataFrame:
+        """Routed logs of one kind, on the canonical chain or in every message."""
+        if self.shared:
+            logs = self.routed_all
+        elif canonical:
+            logs = self._flagged(self.routes.filter(F.col("kind") == kind))
+        else:
+            return chain.route_logs(chain.read_logs(self.feed), self.routes.filter(F.col("kind") == kind))
+        return (logs.filter(F.col("canonical")) if canonical else logs).drop("canonical")
 
     @cached_property
     def routed(self) -> DataFrame:
@@ -70,7 +93,7 @@ class FeedContext:
 
     @cached_property
     def feed_pool_keys(self) -> DataFrame:
-        inits = decode.decode_kind(self.routed_all, "pool_initializations")
+        inits = decode.decode_kind(self.logs_of("pool_initializations", canonical=False), "pool_initializations")
         return materialize(decode.pool_keys_from_inits(inits))
 
     @cached_property
@@ -82,7 +105,7 @@ class FeedContext:
 
     @cached_property
     def feed_registrations(self) -> DataFrame:
-        d = decode.decode_with_reasons(self.routed, "extension_registrations")
+        d = decode.decode_with_reasons(self.logs_of("extension_registrations"), "extension_registrations")
         return decode.events_of(d, "extension_registrations")
 
     @cached_property
@@ -93,10 +116,14 @@ class FeedContext:
     def decoded(self, kind: str, routed: DataFrame | None = None) -> DataFrame:
         if routed is None:
             if kind not in self._decoded:
-                self._decoded[kind] = decode.decode_with_reasons(self.routed, kind, self.pool_keys,
-                                                                 self.registrations)
+                self._decoded[kind] = self._decode(self.logs_of(kind), kind)
             return self._decoded[kind]
-        return decode.decode_with_reasons(routed, kind, self.pool_keys, self.registrations)
+        return self._decode(routed, kind)
+
+    def _decode(self, routed: DataFrame, kind: str) -> DataFrame:
+        """Decode one kind; pools and registrations are only read where the kind refers to them."""
+        pools = self.pool_keys if kind in decode.CORE_POOL_KINDS or kind in decode.TWAMM_KINDS else None
+        return decode.decode_with_reasons(routed, kind, pools, self.registrations if kind in decode.TWAMM_KINDS else None)
 
     def events(self, kind: str, routed: DataFrame | None = None) -> DataFrame:
         return decode.events_of(self.decoded(kind, routed), kind)
@@ -110,8 +137,7 @@ class FeedContext:
 
     def retracted_routed(self) -> DataFrame:
         """Routed logs of the data messages that later messages cut away."""
-        gone = chain.reorg_retractions(self.feed).select("seq")
-        return self.routed_all.join(gone, "seq", "left_semi").drop("canonical")
+        return self.routed_all.filter(~F.col("canonical")).drop("canonical")
 
 
 class CombinedStore:
@@ -185,8 +211,9 @@ class CombinedStore:
                                              self.hourly_tvl_delta_by_token(), now)
 
     def realized_volatility(self) -> DataFrame:
-        return analytics.token_pair_realized_volatility(rollups.hourly_pair_price(self.hourly_price_data()),
-                                                        self.tip_time())
+        end = self.tip_time()
+        recent = self.hourly_price_data(end - F.expr("INTERVAL 7 DAYS"))
+        return analytics.token_pair_realized_volatility(rollups.hourly_pair_price(recent), end)
 
     def pair_median_ticks(self) -> DataFrame:
         return analytics.pair_median_ticks(self.events("swaps", *SWAP_STATE), self.pool_keys())
@@ -218,19 +245,20 @@ def chain_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_logs(spark: SparkSession, root: str) -> DataFrame:
-    return FeedContext(spark, root).routed.select("seq", "log_position", "event_id", "kind", "emitter")
+    ctx = FeedContext(spark, root)
+    return ctx.canonical_logs().select("seq", "log_position", "event_id", "kind", "emitter")
 
 
 def event_keys(spark: SparkSession, root: str) -> DataFrame:
-    return chain.event_keys(FeedContext(spark, root).routed)
+    return chain.event_keys(FeedContext(spark, root).canonical_logs())
 
 
 def pool_keys_from_feed(spark: SparkSession, root: str) -> DataFrame:
-    return FeedContext(spark, root).feed_pool_keys
+    return FeedContext(spark, root, shared=False).feed_pool_keys
 
 
 def mev_resist_pool_keys(spark: SparkSession, root: str) -> DataFrame:
-    ctx = FeedContext(spark, root)
+    ctx = FeedContext(spark, root, shared=False)
     target = ctx.address_of("mev_resist")
     return ctx.pool_keys.filter(F.lower("extension") == target).select(
         F.lower("key_hash").alias("pool_key_hash")).distinct()
@@ -247,20 +275,21 @@ def resolve_extension_pools(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orient_orders(spark: SparkSession, root: str) -> DataFrame:
-    ctx = FeedContext(spark, root)
+    ctx = FeedContext(spark, root, shared=False)
     parts = []
     for kind in ("twamm_order_updates", "twamm_proceeds_withdrawals"):
-        d = decode.orient_orders(decode.decode_kind(ctx.routed, kind).filter(~F.col("_short")))
+        d = decode.orient_orders(decode.decode_kind(ctx.logs_of(kind), kind).filter(~F.col("_short")))
         parts.append(d.select("event_id", "kind", "token0", "token1", "pool_id", "quantity0", "quantity1",
                               "start_time", "end_time"))
     return parts[0].unionByName(parts[1])
 
 
 def decode_abi_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Generic ABI decoding of the canonical position-update logs."""
-    ctx = FeedContext(spark, root)
-    logs = ctx.routed.filter(F.col("kind") == "position_updates")
-    return decode.decode_abi_logs(logs, decode.ABI_SPECS["position_updates"]).drop("topics")
+    """Generic ABI decoding of the canonical position-update logs that are not quarantined."""
+    logs = FeedContext(spark, root, shared=False).logs_of("position_updates")
+    spec = decode.ABI_SPECS["position_updates"]
+    sound = decode.flag_abi_logs(logs, spec).filter(~F.col("_short") & F.col("_range_ok")).select(*logs.columns)
+    return decode.decode_abi_logs(sound, spec).drop("topics")
 
 
 def decode_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +298,7 @@ def decode_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_events(kind: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return FeedContext(spark, root).events(kind)
+        return FeedContext(spark, root, shared=False).events(kind)
     job.__name__ = kind
     job.__doc__ = f"Typed {kind.replace('_', ' ')} of the canonical feed."
     return job

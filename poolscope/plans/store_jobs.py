@@ -227,7 +227,7 @@ def refresh_snapshots(spark: SparkSession, store, out: str, now=LIVE_STATS_NOW,
         snaps.update({
             "pool_states": ps,
             "twamm_pool_states": twamm,
-            "twamm_sale_rate_deltas": state.twamm_sale_rate_deltas_ahead(
+            "twamm_sale_rate_deltas_ahead": state.twamm_sale_rate_deltas_ahead(
                 state.twamm_sale_rate_deltas(ev("twamm_order_updates")), twamm),
             "oracle_pool_states": state.oracle_pool_states(ev("oracle_snapshots"), pk),
         })
@@ -270,53 +270,50 @@ def refresh_tables(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def _truncate_after(spark: SparkSession, path: str, ddl: str, cursor: int) -> None:
-    """Drop rows of blocks above ``cursor`` from a table partitioned by block date.
+    """Drop rows of blocks above ``cursor``, and only those, from a table partitioned by block date.
 
-    Only dates from the first affected one on can hold such rows.  When every
-    affected date keeps some rows, just those partitions are rewritten;
-    otherwise (dates that would become empty) the table is rewritten whole.
+    The partitions that hold such rows (rows without a time have one of their
+    own) are rewritten; if one would become empty, the whole table is.
     """
     df = spark.read.schema(ddl + ", block_date date").parquet(path)
-    above = F.col("block_number") > F.lit(cursor)
-    first = df.filter(above).agg(F.min("block_date")).first()[0]
-    if first is None:
+    above = F.coalesce(F.col("block_number") > F.lit(cursor), F.lit(False))
+    dates = materialize(df.filter(above).select(F.col("block_date").alias("hit")).distinct())
+    if dates.isEmpty():
         return
-    affected = df.filter(F.col("block_date") >= F.lit(first))
-    kept = materialize(affected.filter(~above))
-    dates_after = affected.select("block_date").distinct().count()
-    dates_kept = kept.select("block_date").distinct().count()
-    if dates_after == dates_kept:
+    hit = F.col("block_date").eqNullSafe(F.col("hit"))
+    kept = materialize(df.join(dates, hit, "left_semi").filter(~above))
+    if dates.count() == kept.select("block_date").distinct().count():
         (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("block_date").parquet(path))
     else:
-        whole = materialize(df.filter(F.col("block_date") < F.lit(first)).unionByName(kept))
+        whole = materialize(df.filter(~above))
         whole.write.mode("overwrite").partitionBy("block_date").parquet(path)
 
 
 def rollback_store(spark: SparkSession, path: str, cursor: int) -> None:
-    """Undo every block above ``cursor`` in a written store: reverse their
-    position updates in the tick table, delete their events, envelopes and
-    headers, refresh the state snapshots and record the resume cursor.  Pool
-    keys stay.  Rolling back twice to the same cursor changes nothing."""
+    """Undo every block above ``cursor`` in a written store: delete their
+    events, envelopes, headers and registrations, rebuild the tick table and the
+    state snapshots from what is kept, and record the resume cursor.  Pool keys
+    stay.  Every table follows from the kept events, so a rollback that stopped
+    halfway can be run again, and a second one changes nothing."""
     work_dir(spark)
     store = StoredStore(spark, path)
-    undone = store.events("position_updates").filter(F.col("block_number") > F.lit(cursor))
-    ticks = spark.read.parquet(f"{path}/ticks")
-    new_ticks = materialize(state.tick_liquidity_incremental(ticks, None, undone))
-    write_table(new_ticks, f"{path}/ticks")
     for kind in schemas.EVENT_KINDS:
         _truncate_after(spark, f"{path}/{kind}", schemas.event_ddl(kind), cursor)
     _truncate_after(spark, f"{path}/event_keys",
                     ", ".join(f"{c} {schemas.column_type(c)}" for c in schemas.ENVELOPE), cursor)
     blocks = materialize(store.blocks().filter(F.col("number") <= F.lit(cursor)))
     write_table(blocks, f"{path}/blocks")
+    registrations = materialize(spark.read.parquet(f"{path}/registrations").filter(F.col("block_number") <= F.lit(cursor)))
+    write_table(registrations, f"{path}/registrations")
     pk, ev = store.pool_keys(), store.events
+    write_table(state.tick_liquidity_incremental(None, ev("position_updates")), f"{path}/ticks")
     ps = state.pool_states(pk, ev("pool_initializations"), ev("swaps"), ev("position_updates"))
     twamm = state.twamm_pool_states(pk, ev("twamm_virtual_order_executions"), ev("twamm_order_updates"), ps)
     snaps = {
         "pool_states": ps,
         "twamm_pool_states": twamm,
-        "twamm_sale_rate_deltas": state.twamm_sale_rate_deltas_ahead(
+        "twamm_sale_rate_deltas_ahead": state.twamm_sale_rate_deltas_ahead(
             state.twamm_sale_rate_deltas(ev("twamm_order_updates")), twamm),
         "oracle_pool_states": state.oracle_pool_states(ev("oracle_snapshots"), pk),
     }

@@ -15,7 +15,7 @@ from poolscope.functions.wide import DEC, lit_dec
 from poolscope.operators import state
 from poolscope.plans.feed_jobs import LIVE_STATS_NOW
 from poolscope.plans.store_jobs import default_store_dir, refresh_rollups, refresh_snapshots
-from poolscope.session import materialize, path_exists
+from poolscope.session import materialize
 from poolscope.sources import tables
 from poolscope.streaming import snapshots
 from poolscope.streaming.feed_stream import (
@@ -111,11 +111,12 @@ def _refresh_state_snapshots(store: StreamStore, b: int, gone: DataFrame, msgs:
     def retracted_events(kind: str) -> DataFrame:
         return store.events_all(kind, b).join(gone_seqs, "seq", "left_semi").select(*schemas.EVENT_COLUMNS[kind])
 
-    prev_ps = store.latest_version("state/pool_state", snapshots.POOL_STATE_DDL + ", v bigint", b)
-    prev_tw = store.latest_version("state/twamm_state", snapshots.TWAMM_STATE_DDL + ", v bigint", b)
-    prev_or = store.latest_version("state/oracle_state", snapshots.ORACLE_STATE_DDL + ", v bigint", b)
-    prev_dl = store.latest_version("state/sale_rate_deltas", DELTAS_DDL + ", v bigint", b)
-    if prev_ps is None:
+    done = store.last_done("state/done", b)
+    prev_ps = store.version("state/pool_state", snapshots.POOL_STATE_DDL, done)
+    prev_tw = store.version("state/twamm_state", snapshots.TWAMM_STATE_DDL, done)
+    prev_or = store.version("state/oracle_state", snapshots.ORACLE_STATE_DDL, done)
+    prev_dl = store.version("state/sale_rate_deltas", DELTAS_DDL, done)
+    if done is None:
         ps = snapshots.pool_state_from_scratch(pk, view.events("pool_initializations"), view.events("swaps"),
                                                view.events("position_updates"))
         tw = snapshots.twamm_state_from_scratch(pk, view.events("twamm_virtual_order_executions"),
@@ -175,6 +176,7 @@ def _refresh_state_snapshots(store: StreamStore, b: int, gone: DataFrame, msgs:
     tw = materialize(tw)
     for name, df in (("pool_state", ps), ("twamm_state", tw), ("oracle_state", orc), ("sale_rate_deltas", dl)):
         _write_version(df, f"{store.out}/state/{name}", b)
+    store.mark("state/done", b)
     twamm_out = snapshots.twamm_output(tw, ps)
     outputs = {
         "pool_states": ps.select(*snapshots.POOL_STATE_COLUMNS),
@@ -215,12 +217,17 @@ def stream_refresh_tables(spark: SparkSession, root: str, out: str | None = None
         if first is None:
             return
         since = F.date_trunc("hour", F.lit(first))
-        if not path_exists(spark, f"{out}/refresh/rollups/hourly_volume_by_token"):
-            since = None  # first refresh: nothing stored yet, compute every hour of the store
+        # Stored hours are only kept if the last refresh that began also ended; else
+        # every hour is computed again, as in the first refresh.
+        begun, ended = (store.last_done(f"refresh/{n}", b + 1) for n in ("begun", "ended"))
+        if ended is None or begun != ended:
+            since = None
+        store.mark("refresh/begun", b)
         view = _ViewStore(spark, root, store, b)
         refresh_rollups(spark, view, f"{out}/refresh", since)
         refresh_snapshots(spark, view, f"{out}/refresh", LIVE_STATS_NOW, ticks=current_ticks(store),
                           with_state=False)
+        store.mark("refresh/ended", b)
 
     _run(spark, root, "stream-refresh", out, landing, files_per_trigger, fold_volume=False, on_batch=refresh)
     return spark.read.parquet(f"{out}/refresh/rollups/hourly_volume_by_token").drop("date")

@@ -90,10 +90,17 @@ class StreamStore:
         gone = self.retracted(upto).select("seq")
         return self.read("rejects", REJECT_DDL).filter(F.col("batch") <= upto).join(gone, "seq", "left_anti")
 
-    def latest_version(self, name: str, ddl: str, before: int) -> DataFrame | None:
-        df = self.read(name, ddl).filter(F.col("v") < before)
-        v = df.agg(F.max("v")).first()[0]
-        return None if v is None else df.filter(F.col("v") == v).drop("v")
+    def mark(self, name: str, batch: int) -> None:
+        """Record that a step of a batch is complete, after its last write."""
+        _write_batch(self.spark.range(1), f"{self.out}/{name}", "v", batch)
+
+    def last_done(self, name: str, before: int) -> int | None:
+        """The last batch below ``before`` that ``mark`` recorded."""
+        return self.read(name, "id bigint, v bigint").filter(F.col("v") < before).agg(F.max("v")).first()[0]
+
+    def version(self, name: str, ddl: str, batch: int | None) -> DataFrame:
+        """A state table as the given batch left it, which may be without rows."""
+        return self.read(name, ddl + ", v bigint").filter(F.col("v") == F.lit(batch)).drop("v")
 
     def last_batch(self) -> int:
         v = self.read("messages", HEADER_DDL).agg(F.max("batch")).first()[0]
