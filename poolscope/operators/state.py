@@ -15,28 +15,34 @@ from pyspark.sql import functions as F
 from poolscope.functions.wide import DEC, lit_dec, neg
 
 
-def _latest(df: DataFrame, key: str, *cols: str) -> DataFrame:
-    """The row with the greatest ``event_id`` per ``key``.
+def _latest(df: DataFrame, key: str, *cols: str, stored: bool = False) -> DataFrame:
+    """The row with the greatest ``event_id`` per ``key``; ``df`` may hold copies of a row.
 
-    Only the id is aggregated (by hash, combining on each task first); the
-    other columns are read for those ids alone.  ``df`` may hold copies of a row.
+    For a ``stored`` table only the id is aggregated (by hash, combining on
+    each task first), and the table is read again for those ids.  Rows that
+    would have to be computed twice are aggregated whole.
     """
+    if not stored:
+        latest = df.groupBy(key).agg(F.max(F.struct("event_id", *cols)).alias("_l"))
+        return latest.select(key, *[F.col(f"_l.{c}").alias(c) for c in ("event_id", *cols)])
     last = df.groupBy(key).agg(F.max("event_id").alias("event_id"))
     return df.select(key, "event_id", *cols).join(last, [key, "event_id"]).distinct()
 
 
 def pool_states(pool_keys: DataFrame, initializations: DataFrame, swaps: DataFrame,
-                position_updates: DataFrame) -> DataFrame:
+                position_updates: DataFrame, stored: bool = False) -> DataFrame:
     """Sqrt ratio, tick and active liquidity of every pool.
 
+    ``stored`` says that swaps and initializations are plain tables, cheap to read twice.
+
     The anchor is the pool's last swap, or else its last initialization (with
     liquidity 0).  Liquidity adds the ``liquidity_delta`` of later position
     updates whose range ``[lower_bound, upper_bound)`` holds the anchor tick.
     """
-    last_swap = _latest(swaps, "pool_key_hash", "sqrt_ratio_after", "tick_after", "liquidity_after").select(
+    last_swap = _latest(swaps, "pool_key_hash", "sqrt_ratio_after", "tick_after", "liquidity_after", stored=stored).select(
         "pool_key_hash", F.col("event_id").alias("s_id"), F.col("sqrt_ratio_after").alias("s_sqrt"),
         F.col("tick_after").alias("s_tick"), F.col("liquidity_after").alias("s_liq"))
-    last_init = _latest(initializations, "pool_key_hash", "sqrt_ratio", "tick").select(
+    last_init = _latest(initializations, "pool_key_hash", "sqrt_ratio", "tick", stored=stored).select(
         "pool_key_hash", F.col("event_id").alias("i_id"), F.col("sqrt_ratio").alias("i_sqrt"),
         F.col("tick").alias("i_tick"))
     pools = pool_keys.select(F.col("key_hash").alias("pool_key_hash"))

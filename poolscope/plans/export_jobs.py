@@ -66,7 +66,7 @@ def export_tip_time(store: ExportStore) -> F.Column:
 def pool_states(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
     return state.pool_states(s.pool_keys(), s.raw("pool_initializations", *INIT_COLS), s.raw("swaps", *SWAP_STATE),
-                             s.cols("position_updates", *PU_COLS))
+                             s.cols("position_updates", *PU_COLS), stored=True)
 
 
 def tick_liquidity(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +76,7 @@ def tick_liquidity(spark: SparkSession, root: str) -> DataFrame:
 def twamm_pool_states(spark: SparkSession, root: str) -> DataFrame:
     s = ExportStore(spark, root)
     ps = state.pool_states(s.pool_keys(), s.raw("pool_initializations", *INIT_COLS), s.raw("swaps", *SWAP_STATE),
-                           s.cols("position_updates", *PU_COLS))
+                           s.cols("position_updates", *PU_COLS), stored=True)
     return state.twamm_pool_states(s.pool_keys(), s.raw("twamm_virtual_order_executions", *EXEC_COLS),
                                    s.cols("twamm_order_updates", *ORDER_COLS), ps)
 
