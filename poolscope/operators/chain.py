@@ -8,19 +8,23 @@ nothing).  A data message survives exactly when its block number is below the
 cut of every later message.
 
 The "minimum cut of all later messages" is a suffix minimum in ``seq`` order.
-Instead of one window over the whole feed, messages are split into ``seq``
-range buckets: the suffix minimum is taken inside each bucket and combined
-with the minimum of all later buckets, whose table has one row per bucket.
+Instead of one window over the whole feed, messages are grouped by ``seq``
+ranges of fixed width, groups by groups of the next level, and so on.  Each
+window or search looks at one group's members only, so the work per message
+does not grow with the feed.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolscope.functions.keccak import topic_of
 
-SEQ_BUCKETS = 64
+# A group covers 2 ** GROUP_BITS members of the level below.
+GROUP_BITS = 8
 ZERO_HASH = "0x" + "0" * 64
 
 # The emitting contract role and event signature of each routed event kind.
@@ -53,37 +57,40 @@ def message_cut(kind: Column, block_number: Column) -> Column:
             .when((kind == "invalidate") & block_number.isNotNull(), block_number + 1))
 
 
-def _headers(feed: DataFrame) -> DataFrame:
-    return feed.select("seq", "kind", "block_number",
-                       message_cut(F.col("kind"), F.col("block_number")).alias("cut"))
+def _placed_headers(feed: DataFrame) -> tuple[DataFrame, int, int]:
+    """Message headers with their cut and ``place`` (distance from the first
+    ``seq``), that first ``seq``, and how many levels it takes until one group
+    holds every message."""
+    low, high = feed.agg(F.min("seq"), F.max("seq")).first()
+    low, high = low or 0, high or 0
+    headers = feed.select("seq", "kind", "block_number", message_cut(F.col("kind"), F.col("block_number")).alias("cut"),
+                          (F.col("seq") - F.lit(low)).alias("place"))
+    return headers, low, max(1, math.ceil((high - low).bit_length() / GROUP_BITS))
 
 
-def _with_buckets(headers: DataFrame, buckets: int) -> DataFrame:
-    span = headers.agg(F.struct(F.min("seq").alias("lo"), F.max("seq").alias("hi"))).scalar()
-    lo, hi = span.getField("lo"), span.getField("hi")
-    width = (hi - lo + F.lit(1)).cast("double")
-    bucket = F.floor((F.col("seq") - lo).cast("double") * F.lit(buckets) / width).cast("int")
-    return headers.withColumn("bucket", bucket)
+def _group(level: int) -> Column:
+    """A message's group at a level; at level 0, its own place."""
+    return F.shiftright("place", min(63, GROUP_BITS * level))
 
 
-def _bucket_minima(h: DataFrame) -> DataFrame:
-    """Per bucket: its minimum cut and the minimum cut of all later buckets.
-    One row per bucket, so the table is bounded by the bucket count."""
-    mins = h.groupBy("bucket").agg(F.min("cut").alias("bucket_min"))
-    later = Window.orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)
-    return mins.withColumn("later_buckets_min", F.min("bucket_min").over(later))
+def _group_cuts(headers: DataFrame, level: int) -> DataFrame:
+    """The minimum cut of each group of a level, with the group's own group (``parent``)."""
+    cuts = headers.groupBy(_group(level).alias("group")).agg(F.min("cut").alias("cut"))
+    return cuts.withColumn("parent", F.shiftright("group", GROUP_BITS))
 
 
-def later_min_cut(feed: DataFrame, buckets: int = SEQ_BUCKETS) -> DataFrame:
+def later_min_cut(feed: DataFrame) -> DataFrame:
     """Each message with ``later_cut``: the minimum cut over all later messages."""
-    h = _with_buckets(_headers(feed), buckets)
-    bm = _bucket_minima(h)
-    in_bucket = Window.partitionBy("bucket").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
-    h = h.withColumn("in_bucket_later", F.min("cut").over(in_bucket))
-    return h.join(F.broadcast(bm.select("bucket", "later_buckets_min")), "bucket").select(
-        "seq", "kind", "block_number", "cut", "bucket",
-        F.least("in_bucket_later", "later_buckets_min").alias("later_cut"),
-    )
+    headers, _, levels = _placed_headers(feed)
+    after = Window.partitionBy("parent").orderBy(F.col("group").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = None
+    for level in reversed(range(levels)):
+        members = _group_cuts(headers, level) if level else headers.withColumns({"group": _group(0), "parent": _group(1)})
+        members = members.withColumn("later_cut", F.min("cut").over(after))
+        if above is not None:
+            members = members.join(above, "parent").withColumn("later_cut", F.least("later_cut", "later_groups_cut"))
+        above = members.select(F.col("group").alias("parent"), F.col("later_cut").alias("later_groups_cut")) if level else None
+    return members.select("seq", "kind", "block_number", "cut", "place", "later_cut")
 
 
 def _survives() -> Column:
@@ -102,34 +109,27 @@ def canonical_chain(feed: DataFrame) -> DataFrame:
         "seq", "block_number", "block_hash", "block_time", F.size("logs").cast("int").alias("log_count"))
 
 
-def reorg_retractions(feed: DataFrame, buckets: int = SEQ_BUCKETS) -> DataFrame:
+def reorg_retractions(feed: DataFrame) -> DataFrame:
     """Every data message that a later message cuts away, with the first such
     later message (the smallest later ``seq`` whose cut is at most its block).
 
-    The remover is searched in the message's own bucket first, then in the
-    first later bucket whose minimum cut reaches the block; both are
-    equi-joins on the bucket.  With ``canonical_chain`` this covers every data
-    message exactly once.
+    The remover is searched from the widest groups down: at each level it lies
+    in the message's own group or in the one found at the level above.  With
+    ``canonical_chain`` this covers every data message exactly once.
     """
-    h = later_min_cut(feed, buckets)
+    headers, low, levels = _placed_headers(feed)
     # A data message without a block number has no place in the chain: it is
     # listed here, unless nothing later cuts anything, with no remover.
-    gone = h.filter((F.col("kind") == "data") & ~F.coalesce(_survives(), F.lit(False))).select(
-        "seq", "block_number", "bucket")
-    cands = h.filter(F.col("cut").isNotNull()).select(
-        F.col("seq").alias("r_seq"), F.col("cut").alias("r_cut"), F.col("bucket"))
-    same = gone.join(cands, "bucket").filter(
-        (F.col("r_seq") > F.col("seq")) & (F.col("r_cut") <= F.col("block_number"))
-    ).groupBy("seq").agg(F.min("r_seq").alias("same_bucket"))
-    bm = _bucket_minima(h).select(F.col("bucket").alias("later_bucket"), "bucket_min")
-    first_later = gone.join(F.broadcast(bm), F.col("later_bucket") > F.col("bucket")).filter(
-        F.col("bucket_min") <= F.col("block_number")
-    ).groupBy("seq", "block_number").agg(F.min("later_bucket").alias("bucket"))
-    later = first_later.join(cands, "bucket").filter(
-        (F.col("r_seq") > F.col("seq")) & (F.col("r_cut") <= F.col("block_number"))
-    ).groupBy("seq").agg(F.min("r_seq").alias("later_bucket_seq"))
-    removed = gone.join(same, "seq", "left").join(later, "seq", "left").select(
-        "seq", F.coalesce("same_bucket", "later_bucket_seq").alias("removed_by_seq"))
+    found = later_min_cut(feed).filter((F.col("kind") == "data") & ~F.coalesce(_survives(), F.lit(False))).select(
+        "seq", "block_number", "place", F.lit(None).cast("bigint").alias("remover"))
+    for level in reversed(range(levels)):
+        looked = found.select("seq", "block_number", "place", _group(level).alias("own"),
+                              F.explode(F.array(_group(level + 1), "remover")).alias("in_group"))
+        cuts = _group_cuts(headers, level)
+        reaches = ((F.col("in_group") == F.col("parent")) & (F.col("group") > F.col("own"))
+                   & (F.col("cut") <= F.col("block_number")))
+        found = looked.join(cuts, reaches, "left").groupBy("seq", "block_number", "place").agg(F.min("group").alias("remover"))
+    removed = found.select("seq", (F.col("remover") + F.lit(low)).alias("removed_by_seq"))
     kinds = feed.select(F.col("seq").alias("removed_by_seq"), F.col("kind").alias("removed_by_kind"))
     info = feed.select("seq", "block_number", "block_hash")
     return info.join(removed, "seq").join(kinds, "removed_by_seq", "left").select(

@@ -26,6 +26,9 @@ from poolscope.session import materialize, path_exists, work_dir
 from poolscope.sources import tables
 
 _ROW_DDL = {"decode_rejects": "seq bigint", "blocks": "number bigint", "pool_keys": "key_hash string"}
+SNAPSHOTS = ("pool_states", "twamm_pool_states", "twamm_sale_rate_deltas_ahead", "oracle_pool_states", "tick_liquidity",
+             "last_24h_pool_stats", "token_pair_realized_volatility", "pair_median_ticks", "liquidity_curve",
+             "pool_market_depth")
 ROLLUPS = ("hourly_volume_by_token", "hourly_revenue_by_token", "hourly_price_data", "hourly_tvl_delta_by_token")
 
 
@@ -266,6 +269,28 @@ def refresh_tables(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(f"{out}/rollups/hourly_volume_by_token").drop("date")
 
 
+def refresh_since(spark: SparkSession, path: str, since: str | None = None) -> None:
+    """Refresh a written store as it stands: rollup hours from ``since`` (a UTC
+    time; all hours without it) and the snapshots.  Earlier hours stay."""
+    hour = None if since is None else F.date_trunc("hour", F.lit(since).cast("timestamp"))
+    refresh_store(spark, StoredStore(spark, path), path, hour)
+
+
+def register_views(spark: SparkSession, path: str) -> list[str]:
+    """Make a written store's tables, rollups and snapshots known to SQL under
+    their names; returns the names.  What no job has written yet is left out."""
+    envelope = ", ".join(f"{c} {schemas.column_type(c)}" for c in schemas.ENVELOPE)
+    # Date-partitioned tables can be without files, so their columns are stated.
+    columns = {kind: schemas.event_ddl(kind) for kind in schemas.EVENT_KINDS} | {"event_keys": envelope}
+    folders = {name: name for name in (*columns, "decode_rejects", "blocks", "pool_keys")}
+    folders |= {name: f"rollups/{name}" for name in ROLLUPS} | {name: f"snapshots/{name}" for name in SNAPSHOTS}
+    found = [name for name, folder in folders.items() if path_exists(spark, f"{path}/{folder}")]
+    for name in found:
+        reader = spark.read.schema(columns[name]) if name in columns else spark.read
+        reader.parquet(f"{path}/{folders[name]}").createOrReplaceTempView(name)
+    return found
+
+
 # ------------------------------------------------------------------ rollback
 
 

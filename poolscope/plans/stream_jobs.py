@@ -19,6 +19,7 @@ from poolscope.session import materialize
 from poolscope.sources import tables
 from poolscope.streaming import snapshots
 from poolscope.streaming.feed_stream import (
+    POOL_KEY_DDL,
     FeedStreamProcessor,
     StreamStore,
     current_ticks,
@@ -56,14 +57,15 @@ def stream_ingest_feed(spark: SparkSession, root: str, out: str | None = None, l
 def stream_tick_liquidity(spark: SparkSession, root: str, out: str | None = None, landing: str | None = None,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Tick table folded batch by batch from the exported state."""
-    store = _run(spark, root, "stream-ticks", out, landing, files_per_trigger, fold_volume=False)
+    store = _run(spark, root, "stream-ticks", out, landing, files_per_trigger, fold_volume=False, kinds=("position_updates",))
     return current_ticks(store)
 
 
 def stream_hourly_volume(spark: SparkSession, root: str, out: str | None = None, landing: str | None = None,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Hourly volume of the feed's swaps with reorg retractions folded in."""
-    store = _run(spark, root, "stream-volume", out, landing, files_per_trigger, fold_ticks=False)
+    store = _run(spark, root, "stream-volume", out, landing, files_per_trigger, fold_ticks=False,
+                 kinds=("swaps", "fees_accumulated"))
     return current_volume(store)
 
 
@@ -80,16 +82,12 @@ class _ViewStore:
         return feed
 
     def pool_keys(self) -> DataFrame:
-        feed = self.stream.read("pool_keys", "key_hash string, core_address string, pool_id string, "
-                                "token0 string, token1 string, fee decimal(20,0), tick_spacing int, "
-                                "extension string, batch bigint").filter(F.col("batch") <= self.upto)
+        feed = self.stream.read("pool_keys", POOL_KEY_DDL).filter(F.col("batch") <= self.upto)
         return tables.read_export_pool_keys(self.spark, self.root).unionByName(
             feed.select(*schemas.POOL_KEY_COLUMNS)).dropDuplicates(["key_hash"])
 
     def blocks(self) -> DataFrame:
-        heads = self.stream.headers(self.upto).filter(F.col("kind") == "data").join(
-            self.stream.retracted(self.upto).select("seq"), "seq", "left_anti")
-        return heads.select(F.col("block_number").alias("number"), F.col("block_time").alias("time"))
+        return self.stream.blocks(self.upto)
 
 
 def _refresh_state_snapshots(store: StreamStore, b: int, gone: DataFrame, msgs: DataFrame) -> None:

@@ -5,7 +5,8 @@ micro-batch is applied in ``foreachBatch`` to an append-only store:
 
 * ``messages/batch=N``   the batch's raw messages (the bronze copy);
 * ``retracted/batch=N``  data messages cut away by this batch, earlier or in it;
-* ``events/<kind>/batch=N`` and ``rejects/batch=N``  typed rows of the batch;
+* ``events/<kind>/batch=N``, ``rejects/batch=N`` and ``event_keys/batch=N``  typed
+  rows, quarantined logs and envelopes of the batch;
 * ``ticks/part=K/v=N``   the tick table, split into hash parts by pool; a
   batch writes a new version only of the parts it changes (signed fold);
 * ``volume/part=K/v=N``  hourly volume state, likewise (with a contribution
@@ -37,6 +38,8 @@ TICK_DDL = ("pool_key_hash string, tick int, net_liquidity_delta_diff decimal(38
 VOLUME_DDL = ("pool_key_hash string, hour timestamp, token string, volume decimal(38,0), fees decimal(38,0), "
               "swap_count bigint, n bigint")
 HEADER_DDL = "seq bigint, kind string, block_number bigint, block_hash string, block_time timestamp, batch bigint"
+POOL_KEY_DDL = ("key_hash string, core_address string, pool_id string, token0 string, token1 string, fee decimal(20,0), "
+                "tick_spacing int, extension string, batch bigint")
 RETRACT_DDL = "seq bigint, block_number bigint, batch bigint"
 REJECT_DDL = "seq bigint, log_position int, event_id bigint, kind string, reason string, data string, batch bigint"
 
@@ -90,6 +93,25 @@ class StreamStore:
         gone = self.retracted(upto).select("seq")
         return self.read("rejects", REJECT_DDL).filter(F.col("batch") <= upto).join(gone, "seq", "left_anti")
 
+    def blocks(self, upto: int | None = None) -> DataFrame:
+        """Headers of the blocks that were not cut away."""
+        upto = self.last_batch() if upto is None else upto
+        heads = self.headers(upto).filter(F.col("kind") == "data").join(self.retracted(upto).select("seq"), "seq", "left_anti")
+        return heads.select(F.col("block_number").alias("number"), F.coalesce(F.lower("block_hash"), F.lit(chain.ZERO_HASH)).alias("hash"),
+                            F.col("block_time").alias("time"))
+
+    def current_tables(self) -> dict[str, DataFrame]:
+        """The tables that ingesting the same feed at once would write, by name."""
+        upto = self.last_batch()
+        envelope = ", ".join(f"{c} {schemas.column_type(c)}" for c in schemas.ENVELOPE)
+        keys = self.read("event_keys", envelope + ", seq bigint, batch bigint").filter(F.col("batch") <= upto)
+        return {kind: self.events(kind, upto) for kind in schemas.EVENT_KINDS} | {
+            "decode_rejects": self.rejects(upto).drop("batch"),
+            "blocks": self.blocks(upto),
+            "event_keys": keys.join(self.retracted(upto).select("seq"), "seq", "left_anti").select(*schemas.ENVELOPE),
+            "pool_keys": self.read("pool_keys", POOL_KEY_DDL).filter(F.col("batch") <= upto).drop("batch").dropDuplicates(["key_hash"]),
+        }
+
     def mark(self, name: str, batch: int) -> None:
         """Record that a step of a batch is complete, after its last write."""
         _write_batch(self.spark.range(1), f"{self.out}/{name}", "v", batch)
@@ -165,20 +187,23 @@ class PartedState:
 class FeedStreamProcessor:
     """Applies feed micro-batches to a :class:`StreamStore`.
 
-    ``fold_ticks`` and ``fold_volume`` keep the signed aggregates current;
+    Only the event ``kinds`` asked for are routed, decoded and stored (pools
+    are always followed).  ``fold_ticks`` and ``fold_volume`` keep the signed
+    aggregates current;
     ``on_batch`` runs after each batch with the store and batch id (used to
     refresh rollups and snapshots).
     """
 
     def __init__(self, spark: SparkSession, root: str, out: str, fold_ticks: bool = True,
-                 fold_volume: bool = True, on_batch=None):
+                 fold_volume: bool = True, on_batch=None, kinds=tuple(schemas.EVENT_KINDS)):
         apply_required_conf(spark)
         work_dir(spark)
         self.store = StreamStore(spark, root, out)
         self.spark, self.root, self.out = spark, root, out
         self.fold_ticks, self.fold_volume, self.on_batch = fold_ticks, fold_volume, on_batch
         self.deployments = tables.read_deployments(spark, root)
-        self.routes = chain.route_table(spark, self.deployments)
+        self.kinds = kinds
+        self.routes = chain.route_table(spark, self.deployments).filter(F.col("kind").isin("pool_initializations", *kinds))
         self.export_pools = tables.read_export_pool_keys(spark, root)
         self.export_regs = tables.read_export_events(spark, root, "extension_registrations")
 
@@ -205,17 +230,17 @@ class FeedStreamProcessor:
         _write_batch(gone, f"{self.out}/retracted", "batch", b)
 
         # decode every data message of the batch
-        routed = materialize(chain.route_logs(chain.read_logs(msgs), self.routes))
-        pools, regs = self._pools_and_registrations(routed, b)
-        for kind in schemas.EVENT_KINDS:
-            d = decode.decode_with_reasons(routed, kind, pools, regs)
-            ev = decode.events_of(d, kind, extra=("seq",))
-            _write_batch(ev, f"{self.out}/events/{kind}", "batch", b)
+        routed = materialize(chain.route_logs(chain.read_logs(msgs), self.routes), partition_by="kind")
+        pools = self._pools(routed, b)
+        regs = self._registrations(routed, b) if set(self.kinds) & set(decode.TWAMM_KINDS) else None
         rejects = None
-        for kind in schemas.EVENT_KINDS:
-            r = decode.rejects_of(decode.decode_with_reasons(routed, kind, pools, regs))
+        for kind in self.kinds:
+            decoded = decode.decode_with_reasons(routed, kind, pools, regs)
+            _write_batch(decode.events_of(decoded, kind, extra=("seq",)), f"{self.out}/events/{kind}", "batch", b)
+            r = decode.rejects_of(decoded)
             rejects = r if rejects is None else rejects.unionByName(r)
         _write_batch(rejects, f"{self.out}/rejects", "batch", b)
+        _write_batch(routed.filter(F.col("kind").isin(*self.kinds)).select(*schemas.ENVELOPE, "seq"), f"{self.out}/event_keys", "batch", b)
 
         gone_seqs = gone.select("seq")
         if self.fold_ticks:
@@ -241,26 +266,21 @@ class FeedStreamProcessor:
         if self.on_batch is not None:
             self.on_batch(st, b, gone, msgs)
 
-    def _pools_and_registrations(self, routed: DataFrame, b: int) -> tuple[DataFrame, DataFrame]:
-        """Pools: export pools plus every initialization received so far.
-        Registrations: export ones plus the feed's current ones."""
+    def _pools(self, routed: DataFrame, b: int) -> DataFrame:
+        """Export pools plus every initialization received so far."""
         inits = decode.decode_kind(routed, "pool_initializations")
         new_keys = decode.pool_keys_from_inits(inits).select(*schemas.POOL_KEY_COLUMNS)
-        pools_path = f"{self.out}/pool_keys"
-        earlier = self.store.read(
-            "pool_keys", "key_hash string, core_address string, pool_id string, token0 string, token1 string, "
-            "fee decimal(20,0), tick_spacing int, extension string, batch bigint"
-        ).filter(F.col("batch") < b).drop("batch")
-        _write_batch(new_keys, pools_path, "batch", b)
-        pools = materialize(self.export_pools.unionByName(earlier).unionByName(new_keys)
-                            .dropDuplicates(["key_hash"]))
-        feed_regs = decode.events_of(decode.decode_with_reasons(routed, "extension_registrations"),
-                                     "extension_registrations")
-        earlier_regs = self.store.events("extension_registrations", b - 1) if b > 0 else None
-        regs = self.export_regs.unionByName(feed_regs)
-        if earlier_regs is not None:
-            regs = regs.unionByName(earlier_regs)
-        return pools, materialize(regs.dropDuplicates(["event_id"]))
+        earlier = self.store.read("pool_keys", POOL_KEY_DDL).filter(F.col("batch") < b).drop("batch")
+        _write_batch(new_keys, f"{self.out}/pool_keys", "batch", b)
+        return materialize(self.export_pools.unionByName(earlier).unionByName(new_keys).dropDuplicates(["key_hash"]))
+
+    def _registrations(self, routed: DataFrame, b: int) -> DataFrame:
+        """Export registrations plus those of feed messages that nothing up to this batch cuts away."""
+        kind = "extension_registrations"
+        new = decode.events_of(decode.decode_with_reasons(routed, kind), kind, extra=("seq",))
+        earlier = self.store.events_all(kind, b - 1).drop("batch")
+        current = new.unionByName(earlier).join(self.store.retracted(b).select("seq"), "seq", "left_anti").drop("seq")
+        return materialize(self.export_regs.unionByName(current).dropDuplicates(["event_id"]))
 
     def _fold_volume(self, b: int, gone_seqs: DataFrame, pools: DataFrame) -> None:
         st = self.store

@@ -114,8 +114,14 @@ def test_reorg_across_batches_equals_batch(spark, small_root):
     assert sorted(map(tuple, ticks.collect())) == \
         sorted(map(tuple, feed_jobs.tick_liquidity_incremental(spark, small_root).collect()))
     from poolscope.plans import store_jobs
-    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, store_jobs.ingest_feed(
-        spark, small_root, out=tempfile.mkdtemp(prefix="ingest-")).collect()))
+    ingested = tempfile.mkdtemp(prefix="ingest-")
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, store_jobs.ingest_feed(spark, small_root, out=ingested).collect()))
+    names = store_jobs.register_views(spark, ingested)
+    tables = stream_jobs.StreamStore(spark, small_root, out).current_tables()
+    assert set(tables) == set(names)
+    for name, table in tables.items():
+        expected = spark.table(name).select(*table.columns)
+        assert sorted(map(repr, table.collect())) == sorted(map(repr, expected.collect())), name
     volume = stream_jobs.current_volume(stream_jobs.StreamStore(spark, small_root, out))
     ctx = feed_jobs.FeedContext(spark, small_root)
     batch = rollups.hourly_volume_by_token(ctx.events("swaps"), ctx.events("fees_accumulated"), ctx.pool_keys)
