@@ -250,7 +250,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # Written out first, the join can split anchors that very many stretches share.
     repeated = materialize(stretches.join(materialize(anchors), "anchor"))
     firsts = materialize(repeated.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first_id")))
-    crowded = firsts.groupBy("anchor").count().where(F.col("count") > SHARD_STRETCHES).select("anchor", F.lit(True).alias("crowded"))
+    crowded = materialize(firsts.groupBy("anchor").count().where(F.col("count") > SHARD_STRETCHES).select("anchor", F.lit(True).alias("crowded")))
     kind = (F.when(F.col("doc_id") > F.col("first_id"), WHOLE).when(~F.col("varied"), None)
             .when(F.col("crowded"), CROWDED).otherwise(SHARED))
     marks = (repeated.join(firsts.join(crowded, "anchor", "left"), ["anchor", "stretch"]).withColumn("kind", kind).where("kind is not null")
