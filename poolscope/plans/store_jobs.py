@@ -173,21 +173,26 @@ def sync_from_export(spark: SparkSession, root: str, out: str | None = None) ->
                          "total").filter(F.col("total") > 0)
 
 
-def _replace_hours(spark: SparkSession, path: str, fresh: DataFrame, since, hour_col: str = "hour") -> None:
-    """Replace stored rollup hours from ``since`` on with ``fresh``; keep older
-    ones.  Without ``since`` (first refresh) the whole rollup is written.
+def _replace_hours(spark: SparkSession, path: str, fresh: DataFrame, since) -> None:
+    """Replace stored rollup hours from ``since`` on with ``fresh``; earlier
+    dates are neither read nor written.  Without ``since`` (first refresh) the
+    whole rollup is written.
 
-    The kept rows are checkpointed before the overwrite, so the write never
-    reads the folder it replaces.
+    Overwriting partitions cannot empty one, so if a date loses all its rows
+    the whole rollup is written too.
     """
+    fresh = fresh.withColumn("date", F.to_date("hour"))
+    merged, mode = fresh, "static"
     if since is not None and path_exists(spark, path):
-        old = spark.read.parquet(path)
-        keep = old.filter(F.col(hour_col) < since).drop("date")
-        merged = keep.unionByName(fresh.filter(F.col(hour_col) >= since)).checkpoint(eager=True)
-    else:
-        merged = fresh
-    (merged.withColumn("date", F.to_date(hour_col)).repartition("date")
-        .write.mode("overwrite").partitionBy("date").parquet(path))
+        old = spark.read.schema(fresh.schema).parquet(path)
+        late = F.coalesce(F.col("date") >= F.to_date(since), F.lit(False))
+        merged = materialize(old.filter(late & (F.col("hour") < since)).unionByName(fresh.filter(F.col("hour") >= since)))
+        if old.filter(late).select("date").distinct().join(merged, "date", "left_anti").isEmpty():
+            mode = "dynamic"
+        else:
+            merged = materialize(old.filter(~late).unionByName(merged))
+    (merged.repartitionByRange("hour").write.mode("overwrite").option("partitionOverwriteMode", mode)
+        .partitionBy("date").parquet(path))
 
 
 def refresh_rollups(spark: SparkSession, store, out: str, since) -> None:
@@ -271,7 +276,8 @@ def refresh_tables(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def refresh_since(spark: SparkSession, path: str, since: str | None = None) -> None:
     """Refresh a written store as it stands: rollup hours from ``since`` (a UTC
-    time; all hours without it) and the snapshots.  Earlier hours stay."""
+    time; all hours without it) and the snapshots.  Earlier hours stay.  After a
+    refresh that was stopped halfway, run it without ``since``."""
     hour = None if since is None else F.date_trunc("hour", F.lit(since).cast("timestamp"))
     refresh_store(spark, StoredStore(spark, path), path, hour)
 

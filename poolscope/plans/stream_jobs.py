@@ -100,14 +100,14 @@ def _refresh_state_snapshots(store: StreamStore, b: int, gone: DataFrame, msgs:
     spark = store.spark
     view = _ViewStore(spark, store.root, store, b)
     pk = view.pool_keys()
-    gone_seqs = gone.select("seq")
+    gone_seqs, first = gone.select("seq"), store.first_retracted(gone, b)
 
     def batch_events(kind: str) -> DataFrame:
         ev = store.events_all(kind, b).filter(F.col("batch") == b).join(gone_seqs, "seq", "left_anti")
         return ev.select(*schemas.EVENT_COLUMNS[kind])
 
     def retracted_events(kind: str) -> DataFrame:
-        return store.events_all(kind, b).join(gone_seqs, "seq", "left_semi").select(*schemas.EVENT_COLUMNS[kind])
+        return store.retracted_events(kind, b, gone, first).select(*schemas.EVENT_COLUMNS[kind])
 
     done = store.last_done("state/done", b)
     prev_ps = store.version("state/pool_state", snapshots.POOL_STATE_DDL, done)
@@ -212,14 +212,13 @@ def stream_refresh_tables(spark: SparkSession, root: str, out: str | None = None
         touched = msgs.filter(F.col("kind") == "data").select("block_time").unionByName(
             store.headers(b).join(gone.select("seq"), "seq", "left_semi").select("block_time"))
         first = touched.agg(F.min("block_time")).first()[0]
-        if first is None:
-            return
-        since = F.date_trunc("hour", F.lit(first))
         # Stored hours are only kept if the last refresh that began also ended; else
         # every hour is computed again, as in the first refresh.
         begun, ended = (store.last_done(f"refresh/{n}", b + 1) for n in ("begun", "ended"))
-        if ended is None or begun != ended:
-            since = None
+        whole = ended is None or begun != ended
+        if first is None and not whole:
+            return
+        since = None if whole else F.date_trunc("hour", F.lit(first))
         store.mark("refresh/begun", b)
         view = _ViewStore(spark, root, store, b)
         refresh_rollups(spark, view, f"{out}/refresh", since)

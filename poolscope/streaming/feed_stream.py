@@ -4,7 +4,7 @@ Feed files land in ``seq`` order and are read with ``readStream``; each
 micro-batch is applied in ``foreachBatch`` to an append-only store:
 
 * ``messages/batch=N``   the batch's raw messages (the bronze copy);
-* ``retracted/batch=N``  data messages cut away by this batch, earlier or in it;
+* ``retracted/batch=N``  data messages cut away by this batch, with the batch they came in;
 * ``events/<kind>/batch=N``, ``rejects/batch=N`` and ``event_keys/batch=N``  typed
   rows, quarantined logs and envelopes of the batch;
 * ``ticks/part=K/v=N``   the tick table, split into hash parts by pool; a
@@ -40,7 +40,7 @@ VOLUME_DDL = ("pool_key_hash string, hour timestamp, token string, volume decima
 HEADER_DDL = "seq bigint, kind string, block_number bigint, block_hash string, block_time timestamp, batch bigint"
 POOL_KEY_DDL = ("key_hash string, core_address string, pool_id string, token0 string, token1 string, fee decimal(20,0), "
                 "tick_spacing int, extension string, batch bigint")
-RETRACT_DDL = "seq bigint, block_number bigint, batch bigint"
+RETRACT_DDL = "seq bigint, block_number bigint, in_batch bigint, batch bigint"
 REJECT_DDL = "seq bigint, log_position int, event_id bigint, kind string, reason string, data string, batch bigint"
 
 
@@ -81,6 +81,16 @@ class StreamStore:
         return self.read(f"events/{kind}", schemas.event_ddl(kind) + ", seq bigint, batch bigint").filter(
             F.col("batch") <= upto)
 
+    def first_retracted(self, gone: DataFrame, batch: int) -> int:
+        """The first batch that any message in ``gone`` came in; the one after ``batch`` if there is none."""
+        first = gone.agg(F.min("in_batch")).first()[0]
+        return batch + 1 if first is None else first
+
+    def retracted_events(self, kind: str, batch: int, gone: DataFrame, first: int) -> DataFrame:
+        """Events of the messages that ``batch`` cut away.  Batches before ``first`` are not
+        read, so without a reorg this costs nothing."""
+        return self.events_all(kind, batch).filter(F.col("batch") >= first).join(gone.select("seq"), "seq", "left_semi")
+
     def events(self, kind: str, upto: int | None = None) -> DataFrame:
         """Current events of the streamed feed: written rows of messages that
         were not cut away."""
@@ -223,9 +233,10 @@ class FeedStreamProcessor:
         min_cut = later.agg(F.min("cut")).scalar()
         prev = st.headers(b - 1).filter(F.col("kind") == "data").join(
             st.retracted(b - 1).select("seq"), "seq", "left_anti")
-        gone_prev = prev.filter(F.col("block_number") >= min_cut).select("seq", "block_number")
+        gone_prev = prev.filter(F.col("block_number") >= min_cut).select("seq", "block_number", F.col("batch").alias("in_batch"))
         gone_now = later.filter((F.col("kind") == "data") & F.col("later_cut").isNotNull()
-                                & (F.col("block_number") >= F.col("later_cut"))).select("seq", "block_number")
+                                & (F.col("block_number") >= F.col("later_cut"))).select(
+            "seq", "block_number", F.lit(b).cast("bigint").alias("in_batch"))
         gone = materialize(gone_prev.unionByName(gone_now))
         _write_batch(gone, f"{self.out}/retracted", "batch", b)
 
@@ -242,10 +253,10 @@ class FeedStreamProcessor:
         _write_batch(rejects, f"{self.out}/rejects", "batch", b)
         _write_batch(routed.filter(F.col("kind").isin(*self.kinds)).select(*schemas.ENVELOPE, "seq"), f"{self.out}/event_keys", "batch", b)
 
-        gone_seqs = gone.select("seq")
+        first = st.first_retracted(gone, b)
         if self.fold_ticks:
             inserted = st.events_all("position_updates", b).filter(F.col("batch") == b)
-            deleted = st.events_all("position_updates", b).join(gone_seqs, "seq", "left_semi")
+            deleted = st.retracted_events("position_updates", b, gone, first)
             changes = state.tick_changes(inserted).unionByName(
                 state.tick_changes(deleted.withColumn("_sign", lit_dec(-1)), "_sign")).select(
                 "pool_key_hash", "tick", F.col("net").alias("net_liquidity_delta_diff"),
@@ -262,7 +273,7 @@ class FeedStreamProcessor:
 
             PartedState(st, "ticks", TICK_DDL).update(changes, fold_ticks, b, initial=export_ticks)
         if self.fold_volume:
-            self._fold_volume(b, gone_seqs, pools)
+            self._fold_volume(b, gone, first, pools)
         if self.on_batch is not None:
             self.on_batch(st, b, gone, msgs)
 
@@ -282,7 +293,7 @@ class FeedStreamProcessor:
         current = new.unionByName(earlier).join(self.store.retracted(b).select("seq"), "seq", "left_anti").drop("seq")
         return materialize(self.export_regs.unionByName(current).dropDuplicates(["event_id"]))
 
-    def _fold_volume(self, b: int, gone_seqs: DataFrame, pools: DataFrame) -> None:
+    def _fold_volume(self, b: int, gone: DataFrame, first: int, pools: DataFrame) -> None:
         st = self.store
 
         def signed(sw: DataFrame, fa: DataFrame, sign: int) -> DataFrame:
@@ -295,7 +306,7 @@ class FeedStreamProcessor:
 
         sw_all, fa_all = st.events_all("swaps", b), st.events_all("fees_accumulated", b)
         ins = signed(sw_all.filter(F.col("batch") == b), fa_all.filter(F.col("batch") == b), 1)
-        dele = signed(sw_all.join(gone_seqs, "seq", "left_semi"), fa_all.join(gone_seqs, "seq", "left_semi"), -1)
+        dele = signed(st.retracted_events("swaps", b, gone, first), st.retracted_events("fees_accumulated", b, gone, first), -1)
         changes = ins.unionByName(dele)
 
         def fold_volume(rows: DataFrame) -> DataFrame:

@@ -59,3 +59,22 @@ def test_rows_without_block_date_follow_the_cursor(spark, tmp_path):
     for _ in range(2):
         store_jobs._truncate_after(spark, path, "event_id long, block_number long", 15)
         assert sorted(r["event_id"] for r in spark.read.parquet(path).collect()) == [1, 3]
+
+
+def test_replaced_hours_leave_earlier_ones(spark, tmp_path):
+    path = str(tmp_path / "rollup")
+
+    def hours(*rows):
+        return spark.createDataFrame(rows, "at string, volume long").select(F.col("at").cast("timestamp").alias("hour"), "volume")
+
+    def stored():
+        return sorted((str(r["hour"])[5:13], r["volume"]) for r in spark.read.parquet(path).collect())
+
+    store_jobs._replace_hours(spark, path, hours(("2026-06-01 05:00:00", 1), ("2026-06-02 05:00:00", 2), ("2026-06-02 09:00:00", 3), ("2026-06-03 01:00:00", 4)), None)
+    first_day = sorted((tmp_path / "rollup" / "date=2026-06-01").glob("*.parquet"))
+    since = F.lit("2026-06-02 09:00:00").cast("timestamp")
+    store_jobs._replace_hours(spark, path, hours(("2026-06-02 09:00:00", 30), ("2026-06-03 02:00:00", 40)), since)
+    assert stored() == [("06-01 05", 1), ("06-02 05", 2), ("06-02 09", 30), ("06-03 02", 40)]
+    assert sorted((tmp_path / "rollup" / "date=2026-06-01").glob("*.parquet")) == first_day
+    store_jobs._replace_hours(spark, path, hours(("2026-06-02 10:00:00", 50)), since)
+    assert stored() == [("06-01 05", 1), ("06-02 05", 2), ("06-02 10", 50)]
