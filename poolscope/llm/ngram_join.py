@@ -21,13 +21,13 @@ from poolscope.sources.tables import read_table
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.999
 MOST_BANDS = 20
-# Texts in a bucket up to which all of them are compared with each other; in
-# larger ones, each is first compared with so many hubs.
-SMALL_BUCKET, HUBS = 32, 6
+# Texts in a bucket up to which its pairs are listed; texts of larger ones are
+# compared block by block.
+SMALL_BUCKET = 32
 # Texts compared with one text in one go.
 HEAD_ROWS = 1000
-# Texts that a task holds to compare a large bucket with.
-BLOCK_ROWS = 512
+# Texts, and bytes of their n-grams, that a block holds at most on average.
+BLOCK_ROWS, BLOCK_BYTES = 512, 8 << 20
 
 
 def choose_bands(similarity: float, recall: float, most_bands: int = MOST_BANDS) -> tuple[int, int]:
@@ -133,51 +133,76 @@ def _compare_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> Data
             .mapInArrow(compare, "a long, b long").distinct())
 
 
-def _compare_blocks(outside: DataFrame, grouped: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) from texts ``outside`` their bucket's largest class to the bucket's other classes.
+def _blocks(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """(key, block) for the texts of large buckets: each text goes to one block, with others of its largest bucket."""
+    home = large.groupBy("key").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("home"))
+    parts = home.join(sets, "key").groupBy("home").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("grams")) / BLOCK_BYTES)).alias("parts"))
+    return home.join(parts, "home").select("key", F.xxhash64("home", F.pmod(F.xxhash64("key"), F.col("parts"))).alias("block"))
 
-    A task holds up to about ``BLOCK_ROWS`` outside texts of one bucket and
-    streams the bucket past them.  One link for each text and class is enough
-    to join them, so no list of pairs arises, however large the bucket.
+
+def _compare_blocks(members: DataFrame, blocks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare all texts of any two blocks that meet in a bucket.
+
+    Returns rows (a, null, n): text a is alike to n texts of a block; and rows
+    (a, b, 0): links that are enough to join all alike texts.  A task holds one
+    block and streams the other past it, so each pair is compared once, however
+    many buckets it shares, and no list of pairs arises.
     """
-    parts = outside.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
-    held = outside.join(parts, "bucket").select("bucket", F.pmod(F.xxhash64("key"), F.col("parts")).alias("part"), F.lit(0).alias("role"), "key", "group")
-    passing = grouped.join(parts, "bucket").select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(1).alias("role"), "key", "group")
+    met = materialize(members.join(blocks, "key").select("bucket", "block").distinct())
+    tiles = materialize(met.join(met.select("bucket", F.col("block").alias("other")), "bucket").where("block <= other").select("block", "other").distinct())
+    held = tiles.join(blocks, "block").select("block", "other", F.lit(0).alias("role"), "key")
+    passing = tiles.join(blocks.select("key", F.col("block").alias("other")), "other").select("block", "other", F.lit(1).alias("role"), "key")
 
     def compare(batches):
-        block, keys, groups, arrays, joined, index = None, [], [], [], set(), None
+        tile, keys, arrays, index = None, [], [], None
+        counts = np.zeros(0, np.int64)
+
+        def totals():
+            return [(key, None, n) for key, n in zip(keys, counts.tolist()) if n]
+
+        def table(rows):
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], ["a", "b", "n"])
+
         for batch in batches:
             kept = []
-            columns = (batch[c].to_pylist() for c in ("bucket", "part", "role", "key", "group"))
-            for bucket, part, role, key, group, raw in zip(*columns, batch["grams"]):
-                if (bucket, part) != block:
-                    block, keys, groups, arrays, joined, index = (bucket, part), [], [], [], set(), None
+            columns = (batch[c].to_pylist() for c in ("block", "other", "role", "key"))
+            for block, other, role, key, raw in zip(*columns, batch["grams"]):
+                if (block, other) != tile:
+                    kept += totals()
+                    tile, keys, arrays, index = (block, other), [], [], None
+                    counts = np.zeros(0, np.int64)
                 mine = np.frombuffer(raw.as_buffer(), "<u4")
                 if role == 0:
                     keys.append(key)
-                    groups.append(group)
                     arrays.append(mine.copy())
                     continue
-                if not keys:
-                    continue
                 if index is None:  # every gram of the held texts, sorted, with its owner
-                    codes, owners = np.concatenate(arrays), np.repeat(np.arange(len(keys)), [len(x) for x in arrays])
-                    order, sizes = np.argsort(codes, kind="stable"), np.array([len(x) for x in arrays])
-                    index = codes[order], owners[order]
+                    sizes = np.array([len(x) for x in arrays])
+                    codes, owners = np.concatenate(arrays), np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
+                    order = np.argsort(codes, kind="stable")
+                    index, arrays = (codes[order], owners[order]), []
+                    counts, joined, numbers = np.zeros(len(keys), np.int64), np.arange(len(keys)), np.array(keys)
                 low, high = (np.searchsorted(index[0], mine, side) for side in ("left", "right"))
-                counts = high - low
-                hits = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                hit = high - low
+                hits = np.repeat(low - np.cumsum(hit) + hit, hit) + np.arange(hit.sum())
                 common = np.bincount(index[1][hits], minlength=len(keys))
-                for i in np.flatnonzero(common >= similarity * (sizes + len(mine) - common) - 1e-9):
-                    if groups[i] != group and (i, group) not in joined:
-                        joined.add((i, group))
-                        kept.append((keys[i], key))
-            yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    return (held.union(passing).join(sets, "key").select("bucket", "part", "role", "key", "group", "grams")
-            .repartition("bucket", "part").sortWithinPartitions("bucket", "part", "role").mapInArrow(compare, "a long, b long")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+                alike = common >= similarity * (sizes + len(mine) - common) - 1e-9
+                if block == other:  # both texts pass; the greater one counts the pair
+                    alike &= numbers < key
+                alike = np.flatnonzero(alike)
+                if len(alike):
+                    counts[alike] += 1
+                    kept.append((key, None, len(alike)))
+                    groups, firsts = np.unique(joined[alike], return_index=True)
+                    kept += [(keys[i], key, 0) for i in alike[firsts]]
+                    if len(groups) > 1:
+                        joined[np.isin(joined, groups)] = groups[0]
+            yield table(kept)
+        yield table(totals())
+
+    return (held.union(passing).join(sets, "key").select("block", "other", "role", "key", "grams")
+            .repartition("block", "other").sortWithinPartitions("block", "other", "role").mapInArrow(compare, "a long, b long, n long"))
 
 
 def similar_texts(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -185,12 +210,11 @@ def similar_texts(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARIT
 
     Documents are linked if their sets of ``n``-word runs have a Jaccard
     similarity of ``similarity`` or more; those joined by links share a class,
-    named by its least doc_id.  ``n_links`` counts the different texts found
-    linked to this one.  Equal texts are one text, so a thousand copies cost as
-    much as one.  In a bucket of more than ``SMALL_BUCKET`` texts, each is
-    compared with a few hubs.  Every text that this leaves outside the bucket's
-    largest class is then compared with all others there, so no two linked
-    texts of a bucket end up in different classes.
+    named by its least doc_id.  ``n_links`` counts the different texts linked
+    to this one.  Equal texts are one text, so a thousand copies cost as much
+    as one.  All texts that share a bucket are compared, whatever its size: in
+    buckets of up to ``SMALL_BUCKET`` texts as listed pairs, in larger ones
+    block by block.
 
     Texts shorter than ``n`` words are alike only if equal.  Null texts and
     texts without words are like no other: their class is their own id, with 0
@@ -201,25 +225,20 @@ def similar_texts(docs: DataFrame, n: int = WORDS, similarity: float = SIMILARIT
     signed = materialize(signatures(docs, n, bands, rows))
     texts = materialize(signed.where("bands is not null").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
     hashed = texts.select("key", F.posexplode("bands").alias("band", "value")).select("key", F.xxhash64("band", "value").alias("bucket"))
-    hubs = [F.min(F.struct(F.xxhash64("key", F.lit(i)), "key"))["key"] for i in range(HUBS)]
-    shared = hashed.groupBy("bucket").agg(F.count("*").alias("size"), F.array(*hubs).alias("hubs")).where("size > 1")
-    members = materialize(hashed.join(shared, "bucket").select("key", "bucket", "size", F.when(F.col("size") > SMALL_BUCKET, F.col("hubs")).alias("hubs")))
-    small, large = members.where(F.col("size") <= SMALL_BUCKET).select("key", "bucket"), members.where(F.col("size") > SMALL_BUCKET)
+    shared = hashed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(hashed.join(shared, "bucket").select("key", "bucket", "size"))
     sets = materialize(_gram_sets(docs, texts.join(members.select("key").distinct(), "key"), n))
-    other = small.select("bucket", F.col("key").alias("other"))
-    pairs = small.join(other, "bucket").where("key < other").select(F.col("key").alias("a"), F.col("other").alias("b"))
-    starred = large.select("key", F.explode("hubs").alias("hub")).where("key != hub").select(
-        F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b"))
-    links = materialize(_compare_pairs(pairs.union(starred).distinct(), sets, similarity))
-
-    grouped = materialize(large.join(components(links), F.col("key") == F.col("node"), "left")
-                          .select("key", "bucket", F.coalesce("component", "key").alias("group")))
-    largest = grouped.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max_by("group", "count").alias("main"))
-    outside = materialize(grouped.join(largest, "bucket").where("group != main").drop("main"))
-    if not outside.isEmpty():
-        links = materialize(links.union(_compare_blocks(outside, grouped, sets, similarity)).distinct())
-
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    blocks = materialize(_blocks(members.where(F.col("size") > SMALL_BUCKET), sets))
+    # Two texts that both have a block are compared there, also if they only meet in a small bucket.
+    small = members.where(F.col("size") <= SMALL_BUCKET).join(blocks, "key", "left").select("key", "bucket", F.col("block").isNotNull().alias("placed"))
+    other = small.select("bucket", F.col("key").alias("other"), F.col("placed").alias("other_placed"))
+    pairs = small.join(other, "bucket").where("key < other and not (placed and other_placed)").select(F.col("key").alias("a"), F.col("other").alias("b"))
+    listed = materialize(_compare_pairs(pairs.distinct(), sets, similarity))
+    tiled = materialize(_compare_blocks(members, blocks, sets, similarity))
+    links = listed.union(tiled.where("b is not null").select("a", "b"))
+
+    degrees = (listed.select(F.explode(F.array("a", "b")).alias("node"), F.lit(1).cast("long").alias("n"))
+               .union(tiled.where("b is null").select("a", "n")).groupBy("node").agg(F.sum("n").alias("n_links")))
     classed = (texts.select("key", "first_id").join(components(links).join(degrees, "node"), F.col("key") == F.col("node"), "left")
                .select("key", "first_id", F.coalesce("component", "key").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
     names = classed.groupBy("component").agg(F.min("first_id").alias("class_id"))

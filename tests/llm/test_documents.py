@@ -94,7 +94,7 @@ def test_suffix_automaton_matches():
 @pytest.mark.parametrize("small", [32, 1])
 def test_similar_texts(spark, monkeypatch, small):
     monkeypatch.setattr(ngram_join, "SMALL_BUCKET", small)
-    monkeypatch.setattr(ngram_join, "HUBS", 1 if small == 1 else ngram_join.HUBS)
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 5 if small == 1 else ngram_join.BLOCK_ROWS)
     draw, texts = random.Random(5), [None, "", "a b", "a b", "b a"]
     for group in range(6):
         base = _prose(group + 20, 150)
@@ -104,15 +104,18 @@ def test_similar_texts(spark, monkeypatch, small):
                 words[draw.randrange(150)] = f"e{draw.randrange(99)}"
             texts.append(" ".join(words))
     grams = [set(zip(*(w[i:] for i in range(5)))) or ({tuple(w)} if w else set()) for w in ((t or "").split() for t in texts)]
-    group = list(range(len(texts)))
+    group, linked = list(range(len(texts))), defaultdict(set)
     for i in range(len(texts)):
         for j in range(i):
             if grams[i] and len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j]):
+                if texts[i] != texts[j]:
+                    linked[i].add(texts[j])
+                    linked[j].add(texts[i])
                 a, b = group[i], group[j]
                 group = [min(a, b) if g in (a, b) else g for g in group]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r["doc_id"]: r["class_id"] for r in ngram_join.similar_texts(table).collect()}
-    assert found == dict(enumerate(group))
+    found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in ngram_join.similar_texts(table).collect()}
+    assert found == {i: (g, len(linked[i])) for i, g in enumerate(group)}
 
 
 def test_personal_data(docs, rows):
