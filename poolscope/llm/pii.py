@@ -71,21 +71,23 @@ BASE_KINDS = 4
 
 
 def _find(text: Column, pattern: str) -> Column:
-    """All matches with their places in code points and the characters before them.
+    """All matches with their places in code points and the ``CONTEXT_CHARS`` characters before them.
 
     The pieces between matches come from a split, so places are running sums
-    of lengths.
+    of lengths.  The characters before a match may include earlier matches, so
+    one context word serves a whole list.
     """
     pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                         lambda gap, hit: F.struct(F.length(gap).cast("long").alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("near"), hit.alias("hit")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("last"), F.array().cast(SPANS).alias("spans"))
 
     def add(done: Column, piece: Column) -> Column:
         begin = done["at"] + piece["gap"]
         end = begin + F.length(piece["hit"])
-        span = F.struct(begin.alias("start"), end.alias("end"), piece["hit"].alias("text"), piece["near"].alias("near"))
+        near = F.right(F.concat(done["last"], piece["near"]), F.lit(CONTEXT_CHARS))
+        span = F.struct(begin.alias("start"), end.alias("end"), piece["hit"].alias("text"), near.alias("near"))
         return F.when(piece["hit"].isNull(), done).otherwise(
-            F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")))
+            F.struct(end.alias("at"), F.right(F.concat(near, piece["hit"]), F.lit(CONTEXT_CHARS)).alias("last"), F.concat(done["spans"], F.array(span)).alias("spans")))
 
     return F.aggregate(pieces, start, add, lambda done: done["spans"])
 

@@ -136,6 +136,13 @@ def test_account_number_and_context(spark):
         1: ["iban"], 2: [], 3: ["ssn"], 4: []}
 
 
+def test_one_context_word_serves_a_list(spark):
+    # Made-up numbers; the last one stands over 40 characters after the word.
+    text = "ssn 078-05-1120, 219-09-9999, 219-09-9998, 219-09-9997"
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert pii.masked(table).first()["text"] == "ssn [SSN], [SSN], [SSN], 219-09-9997"
+
+
 def test_mix_meets_targets(docs, rows):
     mix = mixing.schedule(docs).collect()
     assert len(mix) == len(rows)
