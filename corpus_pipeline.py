@@ -31,13 +31,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's weight asks, in training order."""
-    return mixing.training_order(mixing.schedule(docs))
+    """Take each document as often as its source's weight asks, with its ``training_position``."""
+    return mixing.training_order(mixing.schedule(docs), "training_position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a sequence of 2048."""
-    return packing.pack(docs, packing.default_tokenizer())
+    """Place every token of every document in a sequence of 2048, along the training run."""
+    return packing.pack(docs, packing.default_tokenizer(), position="training_position")
 
 
 STAGES = [

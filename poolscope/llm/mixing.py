@@ -87,12 +87,14 @@ def schedule(docs: DataFrame, weights=WEIGHTS, slopes=SLOPES, share=SHARE, repea
                          F.transform(taken, lambda at: demand_position(at / wanted, slope)).alias("positions"))
 
 
-def training_order(mix: DataFrame) -> DataFrame:
+def training_order(mix: DataFrame, position: str | None = None) -> DataFrame:
     """The documents of a mix, each as often as it is taken, sorted by training position.
 
     The sort is by ranges: each output partition holds one stretch of the run.
+    ``position`` names a column to add with the place in the run, from 0 to 1.
     """
-    return mix.select("doc", F.explode("positions").alias("position")).orderBy("position", F.col("doc.doc_id")).select("doc.*")
+    ordered = mix.select("doc", F.explode("positions").alias("position")).orderBy("position", F.col("doc.doc_id"))
+    return ordered.select("doc.*", *([F.col("position").alias(position)] if position else []))
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,8 @@ one entry per length however large the corpus is.  Patterns of a few lengths
 that fill a sequence are fitted to the histogram by non-negative least squares,
 their rounded counts are packed, and the rest goes where it fits best.  The
 plan then gives each piece its sequence by its rank among pieces of its length.
+Documents with a place in the training run are packed stretch by stretch, so
+that sequences follow the run.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ LENGTH = 2048
 END_ID = 0
 # Pattern parts are multiples of this share of a sequence, and a pattern has at most so many parts.
 STEPS, MOST_PARTS = 64, 4
+# A training run is packed in at most so many stretches, of about so many sequences at least.
+MOST_STRETCHES, STRETCH_SEQUENCES = 16, 50
 # Pieces of words whose ids a worker remembers.
 REMEMBERED = 200_000
 
@@ -102,31 +106,34 @@ class WordTokenizer:
             yield tokens[a:b]
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = END_ID, with_ids: bool = False,
+               position: str | None = None) -> DataFrame:
     """Tokenize documents, end each with ``end_id`` and cut those longer than a sequence.
 
     Returns doc_id, piece, start, length, ids_crc32 and, ``with_ids``, the ids
-    as little-endian 32-bit words.  A null or empty text is one piece with
+    as little-endian 32-bit words.  ``position`` names a column with a
+    document's place in the run, which its pieces then keep as ``position``.  A null or empty text is one piece with
     just the end id.  Repeated rows give pieces each; no rows give none.
     """
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "position"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.float64()]
     schema = pa.schema(list(zip(names, types)))
 
     def cut(batches):
         encoder = WordTokenizer(tokenizer)
         for batch in chunks(batches):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            for doc_id, at, ids in zip(batch["doc_id"].to_pylist(), batch["position"].to_pylist(), encoder.encode(batch["text"])):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for number, start in enumerate(range(0, len(ids), length)):
                     raw = ids[start:start + length].tobytes()
-                    rows.append((doc_id, number, start, len(raw) // 4, zlib.crc32(raw), raw if with_ids else None))
+                    rows.append((doc_id, number, start, len(raw) // 4, zlib.crc32(raw), raw if with_ids else None, at))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], schema=schema)
 
-    pieces = ids_and_texts(docs).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
-    return pieces if with_ids else pieces.drop("ids")
+    place = (F.col(position) if position else F.lit(None)).cast("double").alias("position")
+    pieces = ids_and_texts(docs, place).mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, position double")
+    return pieces.drop(*([] if with_ids else ["ids"]), *([] if position else ["position"]))
 
 
 def _patterns(steps: int, parts: int) -> list[tuple[int, ...]]:
@@ -263,24 +270,38 @@ def plan_packing(histogram: dict[int, int], length: int = LENGTH, steps: int = S
 def pack_pieces(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     """Add sequence_id and offset to pieces that have doc_id, piece, length and ids_crc32.
 
-    Offsets in a sequence start at 0 and leave no gaps.
+    Offsets in a sequence start at 0 and leave no gaps.  If pieces have a
+    ``position`` from 0 to 1, the run is cut into equal stretches, each packed
+    by itself, and sequences are numbered from one stretch to the next.
     """
-    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    plan, _ = plan_packing(histogram, length)
-    ranked = running_total(pieces, sum(histogram.values()), "length", F.xxhash64("doc_id", "piece"), ["doc_id", "piece", "ids_crc32"], F.lit(1), "rank")
-    keys = (plan[:, 0] << 48) + plan[:, 1]
+    slot, base = F.col("length"), length + 1
+    if "position" in pieces.columns:
+        tokens = pieces.agg(F.sum("length")).first()[0] or 0
+        stretches = max(1, min(MOST_STRETCHES, tokens // (length * STRETCH_SEQUENCES)))
+        slot = F.least(F.floor(F.col("position") * stretches), F.lit(stretches - 1)) * base + slot
+    slotted = pieces.withColumn("slot", slot)
+    histograms, plans, first = defaultdict(dict), [np.zeros((0, 5), np.int64)], 0
+    for number, count in slotted.groupBy("slot").count().collect():
+        histograms[number // base][number % base] = count
+    for stretch in sorted(histograms):
+        rows, sequences = plan_packing(histograms[stretch], length)
+        plans.append(rows + np.array([stretch * base, 0, 0, first, 0]))
+        first += sequences
+    plan = np.concatenate(plans)
+    ranked = running_total(slotted, sum(sum(h.values()) for h in histograms.values()), "slot", F.xxhash64("doc_id", "piece"), ["doc_id", "piece", "ids_crc32"], F.lit(1), "rank")
+    keys = (plan[:, 0] << 40) + plan[:, 1]
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(size: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        row = plan[np.searchsorted(keys, (size.to_numpy() << 48) + rank.to_numpy(), "right") - 1]
+    def place(slot: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        row = plan[np.searchsorted(keys, (slot.to_numpy() << 40) + rank.to_numpy(), "right") - 1]
         return pd.DataFrame({"sequence_id": row[:, 3] + rank.to_numpy() - row[:, 1], "offset": row[:, 4]})
 
-    return ranked.withColumn("place", place("length", "rank")).select(*pieces.columns, "place.sequence_id", "place.offset")
+    return ranked.withColumn("place", place("slot", "rank")).select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, with_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, with_ids: bool = False, position: str | None = None) -> DataFrame:
     """Tokenize, cut and pack documents; see ``cut_pieces`` for rows and odd input."""
-    return pack_pieces(materialize(cut_pieces(docs, tokenizer, length, with_ids=with_ids)), length)
+    return pack_pieces(materialize(cut_pieces(docs, tokenizer, length, with_ids=with_ids, position=position)), length)
 
 
 def default_tokenizer() -> str:

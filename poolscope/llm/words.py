@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes handled at once; a longer text forms a chunk of its own.
@@ -17,14 +17,14 @@ CHUNK_BYTES = 4 << 20
 BATCH_BYTES = "8m"
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """doc_id and text of the documents, as 64-bit integer and string.
+def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc_id and text of the documents, as 64-bit integer and string, and ``more`` columns.
 
     Also lowers the session's Arrow batch size, so that workers reading long
     texts need little memory.
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

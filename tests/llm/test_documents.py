@@ -11,7 +11,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from poolscope.llm import mixing, ngram_join, packing, pii, quality, sharding, substring_dedup
+from poolscope.session import materialize
 
 DDL = "doc_id long, text string, lang string, source string, n_chars long, size string, key string, bucket string, stats string"
 
@@ -194,6 +196,24 @@ def test_packing_round_trip(docs, rows, tokenizer):
     assert len(sequences) <= 1.03 * sum(p["length"] for p in pieces) / 256 + 1
 
 
+def test_packed_sequences_follow_the_run(spark, monkeypatch):
+    monkeypatch.setattr(packing, "STRETCH_SEQUENCES", 1)
+    texts = [(i, " ".join(_prose(i, 200)), "abc"[i % 3]) for i in range(120)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    mixed = materialize(corpus_pipeline.mix_sources(spark, table, ""))
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    assert sorted((p["doc_id"], p["position"]) for p in pieces) == sorted((r["doc_id"], r["training_position"]) for r in mixed.collect())
+    stretches = min(packing.MOST_STRETCHES, sum(p["length"] for p in pieces) // 2048)
+    order = [int(p["position"] * stretches) for p in sorted(pieces, key=lambda p: p["sequence_id"])]
+    assert stretches > 4 and order == sorted(order)
+    places = defaultdict(list)
+    for p in pieces:
+        places[p["sequence_id"]].append((p["offset"], p["length"], int(p["position"] * stretches)))
+    for parts in places.values():
+        ends = np.cumsum([0] + [n for _, n, _ in sorted(parts)])
+        assert ends[-1] <= 2048 and [o for o, *_ in sorted(parts)] == ends[:-1].tolist() and len({s for *_, s in parts}) == 1
+
+
 def test_packing_plan_uses_every_piece():
     draw = random.Random(3)
     histogram = {draw.randrange(1, 2049): draw.randrange(1, 400) for _ in range(300)}
