@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a sequence of 2048, along the training run."""
-    return packing.pack(docs, packing.default_tokenizer(), position="training_position")
+    """Place every token of every document in a sequence of 2048, along the training run; pieces carry their token ids."""
+    return packing.pack(docs, packing.default_tokenizer(), with_ids=True, position="training_position")
 
 
 STAGES = [

@@ -214,6 +214,14 @@ def test_packed_sequences_follow_the_run(spark, monkeypatch):
         assert ends[-1] <= 2048 and [o for o, *_ in sorted(parts)] == ends[:-1].tolist() and len({s for *_, s in parts}) == 1
 
 
+def test_packed_sequences_carry_their_tokens(spark, tokenizer):
+    from tokenizers import Tokenizer
+    text = "write to [EMAIL] now"
+    table = spark.createDataFrame([(1, text, 0.5)], "doc_id long, text string, training_position double")
+    piece = corpus_pipeline.pack_sequences(spark, table, "").first()
+    assert np.frombuffer(piece["ids"], "<u4").tolist() == Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_packing_plan_uses_every_piece():
     draw = random.Random(3)
     histogram = {draw.randrange(1, 2049): draw.randrange(1, 400) for _ in range(300)}
