@@ -229,7 +229,7 @@ FROM w WHERE kind = 'data' AND (later_cut IS NULL OR block_number < later_cut)
 REORG_RETRACTIONS_SQL = "WITH" + _CUTS_SQL + """,
 gone AS (
     SELECT seq, block_number, block_hash FROM w
-    WHERE kind = 'data' AND later_cut IS NOT NULL AND block_number >= later_cut
+    WHERE kind = 'data' AND later_cut IS NOT NULL AND (block_number IS NULL OR block_number >= later_cut)
 ),
 removed AS (
     SELECT g.seq, g.block_number, g.block_hash,

@@ -170,5 +170,5 @@ def test_canonical_chain_and_retractions(spark):
     feed = spark.createDataFrame([(s, k, b, h, T0, []) for s, k, b, h in msgs], FEED_DDL)
     canon = sorted((r.block_number, r.block_hash) for r in chain.canonical_chain(feed).collect())
     assert canon == [(1, "h1"), (2, "h2b"), (3, "h3c")]
-    gone = sorted((r.seq, r.removed_by_seq, r.removed_by_kind) for r in chain.reorg_retractions(feed, 3).collect())
+    gone = sorted((r.seq, r.removed_by_seq, r.removed_by_kind) for r in chain.reorg_retractions(feed).collect())
     assert gone == [(2, 4, "invalidate"), (3, 4, "invalidate"), (6, 7, "data")]
