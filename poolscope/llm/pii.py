@@ -143,11 +143,15 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _count(kind: int) -> Column:
+    return F.size(F.filter("found", lambda s: s["rank"] == kind)).cast("long")
+
+
 def locate_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Count and locate personal data in every document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = find_personal_data(docs).select("doc.doc_id", "found")
-    counts = [F.size(F.filter("found", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{KINDS[i][0]}") for i in range(BASE_KINDS)]
+    counts = [_count(i).alias(f"n_{KINDS[i][0]}") for i in range(BASE_KINDS)]
     base = F.filter("found", lambda s: s["rank"] < BASE_KINDS)
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"),
                         F.transform("found", lambda s: s["score"]).alias("scores"))

@@ -29,13 +29,14 @@ def usable_vectors(table: DataFrame) -> DataFrame:
 
 
 def without_surplus_copies(vectors: DataFrame, most: int) -> DataFrame:
-    """Keep the ``most`` smallest ids of each distinct vector.
+    """Keep one row for each of the ``most`` smallest ids of each distinct vector.
 
     Equal vectors score alike and ties go to the smaller id, so no query for
-    fewer than ``most`` results can need the others.
+    fewer than ``most`` results can need the others.  Repeated rows count once.
     """
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    return vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= most).drop("copy")
+    ranked = vectors.withColumns({"copy": F.dense_rank().over(copies), "before": F.lag("vec_id").over(copies)})
+    return ranked.where((F.col("copy") <= most) & ~F.col("before").eqNullSafe(F.col("vec_id"))).drop("copy", "before")
 
 
 def to_matrix(column: pa.Array) -> np.ndarray:
