@@ -331,3 +331,22 @@ def product_coefficients(x: Column, y: Column) -> list[Column]:
 def coefficients_to_digits(coeffs: list[Column]) -> Column:
     """Carry summed base-10^13 coefficients and print the integer."""
     return _carry_to_digits(coeffs, 13)
+
+
+def signed_coefficients_to_digits(coeffs: list[Column]) -> Column:
+    """Carry three summed base-10^13 coefficients of either sign and print the
+    integer, with a leading minus if it is negative."""
+    def floored(x: Column) -> Column:
+        return F.when(x >= lit_dec(0), idiv(x, P13)).otherwise(neg(idiv(neg(x) + lit_dec(P13 - 1), P13))).cast(DEC)
+
+    def carried(c: list[Column]) -> tuple[Column, Column, Column]:
+        middle = (c[1] + floored(c[0])).cast(DEC)
+        return ((c[0] - floored(c[0]) * lit_dec(P13)).cast(DEC), (middle - floored(middle) * lit_dec(P13)).cast(DEC),
+                (c[2] + floored(middle)).cast(DEC))
+
+    def printed(c: list[Column]) -> Column:
+        low, middle, top = carried(c)
+        digits = F.concat(top.cast("string"), *(F.lpad(x.cast("string"), 13, "0") for x in (middle, low)))
+        return F.regexp_replace(digits, "^0+(?=[0-9])", "")
+
+    return F.when(carried(coeffs)[2] < lit_dec(0), F.concat(F.lit("-"), printed([neg(c) for c in coeffs]))).otherwise(printed(coeffs))

@@ -183,6 +183,36 @@ def pool_market_depth(pool_keys: DataFrame, median_ticks: DataFrame, curve: Data
     ).select("pool_key_hash", F.col("level").cast("int").alias("level"), "depth_percent", "depth0", "depth1")
 
 
+def hourly_twap(snapshots: DataFrame) -> DataFrame:
+    """Time-weighted average tick of each oracle (emitter) and token by hour.
+
+    Between snapshots the cumulative tick runs in a straight line, so an hour
+    needs no snapshot of its own, only one before and one after it.  Snapshots
+    are reduced to the first and last of each hour before any window, so a busy
+    token costs its number of hours.
+    """
+    time = F.col("snapshot_block_timestamp")
+    single = snapshots.groupBy(F.col("emitter").alias("oracle"), "token", time.alias("at")).agg(
+        F.max(F.struct("event_id", "snapshot_tick_cumulative")).alias("last")).select("oracle", "token", "at", F.col("last.snapshot_tick_cumulative").alias("tick_sum"))
+    point = F.struct("at", "tick_sum")
+    hours = single.groupBy("oracle", "token", (F.col("at") - F.pmod("at", F.lit(3600))).alias("hour")).agg(
+        F.min(point).alias("first"), F.max(point).alias("last"), F.count("*").alias("snapshots"))
+    in_order = Window.partitionBy("oracle", "token").orderBy("hour")
+    # The cumulative tick at each hour's start since the previous snapshot, on the
+    # line from it to the next one, as a whole part and a rest.
+    opening = F.when(F.col("first.at") == F.col("hour"), F.col("hour"))
+    lines = hours.select("*", F.coalesce(F.lag("last").over(in_order), F.col("first")).alias("before"),
+                         F.coalesce(F.lag("hour").over(in_order) + 3600, opening).alias("open"))
+    lines = lines.where("open is not null").withColumn("start", F.explode(F.sequence("open", "hour", F.lit(3600).cast("bigint"))))
+    steps = (F.col("first.tick_sum") - F.col("before.tick_sum")).cast("double") / F.greatest(F.col("first.at") - F.col("before.at"), F.lit(1))
+    placed = lines.select("oracle", "token", "start", F.col("before.tick_sum").alias("whole"), (steps * (F.col("start") - F.col("before.at"))).alias("rest"),
+                          F.when(F.col("start") == F.col("hour"), F.col("snapshots")).otherwise(0).alias("snapshots"))
+    following = Window.partitionBy("oracle", "token").orderBy("start")
+    change = (F.lead("whole").over(following) - F.col("whole")) + (F.lead("rest").over(following) - F.col("rest"))
+    return placed.withColumn("twap_tick", change / 3600).where(F.col("twap_tick").isNotNull()).select(
+        "oracle", "token", F.timestamp_seconds("start").alias("hour"), "twap_tick", F.col("snapshots").cast("bigint").alias("snapshots"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for the
 # export-side analytics whose results SQL states exactly.
 LIQUIDITY_CURVE_SQL = """

@@ -29,15 +29,11 @@ def _latest(df: DataFrame, key: str, *cols: str, stored: bool = False) -> DataFr
     return df.select(key, "event_id", *cols).join(last, [key, "event_id"]).distinct()
 
 
-def pool_states(pool_keys: DataFrame, initializations: DataFrame, swaps: DataFrame,
-                position_updates: DataFrame, stored: bool = False) -> DataFrame:
-    """Sqrt ratio, tick and active liquidity of every pool.
+def pool_anchors(pool_keys: DataFrame, initializations: DataFrame, swaps: DataFrame, stored: bool = False) -> DataFrame:
+    """The event that sets each pool's price: its last swap, or else its last
+    initialization, with liquidity 0; nulls if it has neither.
 
-    ``stored`` says that swaps and initializations are plain tables, cheap to read twice.
-
-    The anchor is the pool's last swap, or else its last initialization (with
-    liquidity 0).  Liquidity adds the ``liquidity_delta`` of later position
-    updates whose range ``[lower_bound, upper_bound)`` holds the anchor tick.
+    ``stored`` says that both are plain tables, cheap to read twice.
     """
     last_swap = _latest(swaps, "pool_key_hash", "sqrt_ratio_after", "tick_after", "liquidity_after", stored=stored).select(
         "pool_key_hash", F.col("event_id").alias("s_id"), F.col("sqrt_ratio_after").alias("s_sqrt"),
@@ -47,13 +43,24 @@ def pool_states(pool_keys: DataFrame, initializations: DataFrame, swaps: DataFra
         F.col("tick").alias("i_tick"))
     pools = pool_keys.select(F.col("key_hash").alias("pool_key_hash"))
     has_swap = F.col("s_id").isNotNull()
-    anchors = pools.join(last_swap, "pool_key_hash", "left").join(last_init, "pool_key_hash", "left").select(
+    return pools.join(last_swap, "pool_key_hash", "left").join(last_init, "pool_key_hash", "left").select(
         "pool_key_hash",
         F.when(has_swap, F.col("s_id")).otherwise(F.col("i_id")).alias("anchor_id"),
         F.when(has_swap, F.col("s_sqrt")).otherwise(F.col("i_sqrt")).alias("sqrt_ratio"),
         F.when(has_swap, F.col("s_tick")).otherwise(F.col("i_tick")).alias("tick"),
         F.when(has_swap, F.col("s_liq")).otherwise(lit_dec(0)).cast(DEC).alias("anchor_liquidity"),
     )
+
+
+def pool_states(pool_keys: DataFrame, initializations: DataFrame, swaps: DataFrame,
+                position_updates: DataFrame, stored: bool = False) -> DataFrame:
+    """Sqrt ratio, tick and active liquidity of every pool.
+
+    Liquidity is that of the pool's anchor (see ``pool_anchors``) and adds the
+    ``liquidity_delta`` of later position updates whose range
+    ``[lower_bound, upper_bound)`` holds the anchor tick.
+    """
+    anchors = pool_anchors(pool_keys, initializations, swaps, stored)
     pu = position_updates.select("pool_key_hash", "event_id", "lower_bound", "upper_bound", "liquidity_delta")
     in_range = (
         pu.join(anchors.filter(F.col("anchor_id").isNotNull()).select("pool_key_hash", "anchor_id", "tick"),

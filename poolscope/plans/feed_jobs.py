@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope import schemas
-from poolscope.operators import analytics, chain, decode, rollups, state
+from poolscope.operators import analytics, chain, decode, ledgers, rollups, state
 from poolscope.plans.export_jobs import (
     COLLECT_COLS,
     EXEC_COLS,
@@ -25,6 +25,8 @@ from poolscope.plans.export_jobs import (
     PU_COLS,
     SWAP_FLOW,
     SWAP_STATE,
+    ExportStore,
+    export_tip_time,
 )
 from poolscope.session import apply_required_conf, materialize
 from poolscope.sources import tables
@@ -34,18 +36,30 @@ LIVE_STATS_NOW = "2026-06-29 00:00:00"
 # Cursor of the rollback job.
 ROLLBACK_CURSOR = 24856000
 
+# Event kinds that the combined-store jobs read.
+STATE_KINDS = ("pool_initializations", "swaps", "position_updates")
+TWAMM_STATE_KINDS = (*STATE_KINDS, "twamm_virtual_order_executions", "twamm_order_updates")
+VOLUME_KINDS = ("swaps", "fees_accumulated")
+FLOW_KINDS = (*VOLUME_KINDS, "position_updates", "position_fees_collected")
+
 
 class FeedContext:
     """The shared pieces of a feed job.
 
-    Jobs that read many kinds write all routed logs once, by kind.  With
+    Jobs that read many kinds write the routed logs once, by kind; ``kinds``
+    names those that the job reads, and only they are routed and written, with
+    the initializations and registrations that their pools follow from.  With
     ``shared=False``, for jobs that need one or two kinds, each kind's logs are
-    routed straight from the feed and no others are kept.
+    routed straight from the feed and nothing is written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: DataFrame | None = None, shared: bool = True):
+    def __init__(self, spark: SparkSession, root: str, feed: DataFrame | None = None, shared: bool = True,
+                 kinds: tuple[str, ...] = tuple(schemas.EVENT_KINDS)):
         apply_required_conf(spark)
         self.shared = shared
+        self.kinds = {*kinds, "pool_initializations"}
+        if self.kinds & set(decode.TWAMM_KINDS):
+            self.kinds.add("extension_registrations")
         self.spark, self.root = spark, root
         self.feed = feed if feed is not None else tables.read_feed(spark, root)
         self._decoded: dict[str, DataFrame] = {}
@@ -56,7 +70,7 @@ class FeedContext:
 
     @cached_property
     def routes(self) -> DataFrame:
-        return chain.route_table(self.spark, self.deployments)
+        return chain.route_table(self.spark, self.deployments).filter(F.col("kind").isin(*self.kinds))
 
     def address_of(self, role: str):
         return self.deployments.filter(F.col("role") == role).select("address").scalar()
@@ -143,9 +157,9 @@ class FeedContext:
 class CombinedStore:
     """The export (each event once) plus the canonical feed's events."""
 
-    def __init__(self, spark: SparkSession, root: str, ctx: FeedContext | None = None):
+    def __init__(self, spark: SparkSession, root: str, *kinds: str):
         self.spark, self.root = spark, root
-        self.ctx = ctx or FeedContext(spark, root)
+        self.ctx = FeedContext(spark, root, kinds=kinds or tuple(schemas.EVENT_KINDS))
 
     def export_events(self, kind: str, columns=None) -> DataFrame | None:
         if kind not in tables.EXPORT_TABLE_OF_KIND:
@@ -168,7 +182,9 @@ class CombinedStore:
         return chain.chain_blocks(self.ctx.feed)
 
     def tip_time(self):
-        return self.blocks().agg(F.max(F.struct("number", "time")).alias("m")).select("m.time").scalar()
+        """Time of the highest block: the feed's, which continues the export, or the export's if the feed has none."""
+        tip = self.blocks().agg(F.max(F.struct("number", "time")).alias("tip")).select("tip.time").first()[0]
+        return export_tip_time(ExportStore(self.spark, self.root)) if tip is None else F.lit(tip)
 
     # state, rollups and analytics over the store
     def pool_states(self) -> DataFrame:
@@ -265,12 +281,12 @@ def mev_resist_pool_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unresolved_pool_events(spark: SparkSession, root: str) -> DataFrame:
-    ctx = FeedContext(spark, root)
+    ctx = FeedContext(spark, root, kinds=decode.CORE_POOL_KINDS)
     return decode.unresolved_pool_events(ctx.routed, ctx.pool_keys)
 
 
 def resolve_extension_pools(spark: SparkSession, root: str) -> DataFrame:
-    ctx = FeedContext(spark, root)
+    ctx = FeedContext(spark, root, kinds=decode.TWAMM_KINDS)
     return decode.resolve_extension_pools(ctx.routed, ctx.pool_keys, ctx.registrations)
 
 
@@ -325,7 +341,7 @@ token_wrapper_deployed = feed_events("token_wrapper_deployed")
 def tick_liquidity_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Export tick state, then every feed message's position updates inserted
     and those of retracted messages deleted."""
-    ctx = FeedContext(spark, root)
+    ctx = FeedContext(spark, root, kinds=("position_updates",))
     export = tables.read_export_events(spark, root, "position_updates")
     start = state.tick_liquidity_incremental(None, export)
     inserted = ctx.events("position_updates", ctx.routed_all.drop("canonical"))
@@ -337,54 +353,54 @@ def tick_liquidity_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_pool_states(spark: SparkSession, root: str) -> DataFrame:
-    return CombinedStore(spark, root).pool_states()
+    return CombinedStore(spark, root, *STATE_KINDS).pool_states()
 
 
 def live_twamm_pool_states(spark: SparkSession, root: str) -> DataFrame:
-    return CombinedStore(spark, root).twamm_pool_states()
+    return CombinedStore(spark, root, *TWAMM_STATE_KINDS).twamm_pool_states()
 
 
 def live_oracle_pool_states(spark: SparkSession, root: str) -> DataFrame:
-    return CombinedStore(spark, root).oracle_pool_states()
+    return CombinedStore(spark, root, "oracle_snapshots").oracle_pool_states()
 
 
 def live_last_24h_pool_stats(spark: SparkSession, root: str) -> DataFrame:
-    return CombinedStore(spark, root).last_24h_pool_stats()
+    return CombinedStore(spark, root, *FLOW_KINDS).last_24h_pool_stats()
 
 
 def live_realized_volatility(spark: SparkSession, root: str) -> DataFrame:
-    return CombinedStore(spark, root).realized_volatility()
+    return CombinedStore(spark, root, "swaps").realized_volatility()
 
 
 def live_market_depth(spark: SparkSession, root: str) -> DataFrame:
-    return CombinedStore(spark, root).market_depth()
+    return CombinedStore(spark, root, "swaps", "position_updates").market_depth()
 
 
 def live_hourly_revenue_by_token(spark: SparkSession, root: str) -> DataFrame:
-    return CombinedStore(spark, root).hourly_revenue_by_token()
+    return CombinedStore(spark, root, "position_updates").hourly_revenue_by_token()
 
 
 def live_hourly_price_data(spark: SparkSession, root: str) -> DataFrame:
-    return CombinedStore(spark, root).hourly_price_data()
+    return CombinedStore(spark, root, "swaps").hourly_price_data()
 
 
 def live_hourly_tvl_delta_by_token(spark: SparkSession, root: str) -> DataFrame:
-    return CombinedStore(spark, root).hourly_tvl_delta_by_token()
+    return CombinedStore(spark, root, *FLOW_KINDS).hourly_tvl_delta_by_token()
 
 
 def live_tick_liquidity(spark: SparkSession, root: str) -> DataFrame:
-    return state.tick_liquidity(CombinedStore(spark, root).events("position_updates", *PU_COLS))
+    return state.tick_liquidity(CombinedStore(spark, root, "position_updates").events("position_updates", *PU_COLS))
 
 
 def live_twamm_sale_rate_deltas_ahead(spark: SparkSession, root: str) -> DataFrame:
-    return CombinedStore(spark, root).twamm_sale_rate_deltas_ahead()
+    return CombinedStore(spark, root, *TWAMM_STATE_KINDS).twamm_sale_rate_deltas_ahead()
 
 
 def rollback_tick_table(spark: SparkSession, root: str, cursor: int = ROLLBACK_CURSOR) -> DataFrame:
     """Tick table after undoing every block above ``cursor``: the combined
     store's tick state with the position updates of those blocks folded back
     out (computed without writing; the writing job is in ``store_jobs``)."""
-    store = CombinedStore(spark, root)
+    store = CombinedStore(spark, root, "position_updates")
     pu = store.events("position_updates", *PU_COLS)
     before = state.tick_liquidity_incremental(None, pu)
     undone = pu.filter(F.col("block_number") > F.lit(cursor))
@@ -393,19 +409,42 @@ def rollback_tick_table(spark: SparkSession, root: str, cursor: int = ROLLBACK_C
 
 def live_hourly_volume_by_token(spark: SparkSession, root: str) -> DataFrame:
     """Hourly volume and fees over the export and the canonical feed together."""
-    return CombinedStore(spark, root).hourly_volume_by_token()
+    return CombinedStore(spark, root, *VOLUME_KINDS).hourly_volume_by_token()
 
 
 def live_hourly_pair_price(spark: SparkSession, root: str) -> DataFrame:
     """Hourly price of each pair over the export and the canonical feed together."""
-    return rollups.hourly_pair_price(CombinedStore(spark, root).hourly_price_data())
+    return rollups.hourly_pair_price(CombinedStore(spark, root, "swaps").hourly_price_data())
 
 
 def live_pair_median_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Median recent tick of each pair after the export and the whole feed."""
-    return CombinedStore(spark, root).pair_median_ticks()
+    return CombinedStore(spark, root, "swaps").pair_median_ticks()
 
 
 def live_liquidity_curve(spark: SparkSession, root: str) -> DataFrame:
     """Active liquidity segments after the export and the canonical feed."""
-    return CombinedStore(spark, root).liquidity_curve()
+    return CombinedStore(spark, root, "position_updates").liquidity_curve()
+
+
+def position_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Every liquidity position with its liquidity, token amounts, payments and collected fees."""
+    store = CombinedStore(spark, root, *STATE_KINDS, "position_fees_collected")
+    ticks = state.pool_anchors(store.pool_keys(), store.events("pool_initializations", *INIT_COLS), store.events("swaps", *SWAP_STATE))
+    bounds = ("pool_key_hash", "salt", "lower_bound", "upper_bound", "delta0", "delta1")
+    return ledgers.position_portfolio(store.events("position_updates", "locker", "liquidity_delta", *bounds),
+                                      store.events("position_fees_collected", "owner", *bounds), ticks)
+
+
+def twamm_order_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every TWAMM order with its sale rate, the quantity sold so far and the proceeds withdrawn."""
+    store = CombinedStore(spark, root, "twamm_order_updates", "twamm_proceeds_withdrawals")
+    order = ("pool_key_hash", "owner", "salt", "start_time", "end_time")
+    return ledgers.order_ledger(store.events("twamm_order_updates", "block_time", "sale_rate_delta0", "sale_rate_delta1", *order),
+                                store.events("twamm_proceeds_withdrawals", "amount0", "amount1", *order), store.tip_time())
+
+
+def oracle_hourly_twap(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly time-weighted average tick of each oracle token."""
+    store = CombinedStore(spark, root, "oracle_snapshots")
+    return analytics.hourly_twap(store.events("oracle_snapshots", "emitter", "token", "snapshot_block_timestamp", "snapshot_tick_cumulative"))
