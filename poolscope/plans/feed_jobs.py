@@ -273,13 +273,16 @@ def pool_keys_from_feed(spark: SparkSession, root: str) -> DataFrame:
     return FeedContext(spark, root, shared=False).feed_pool_keys
 
 
-def mev_resist_pool_keys(spark: SparkSession, root: str) -> DataFrame:
-    ctx = FeedContext(spark, root, shared=False)
-    target = ctx.address_of("mev_resist")
-    return ctx.pool_keys.filter(F.lower("extension") == target).select(
+def mev_resist_pools(ctx: FeedContext) -> DataFrame:
+    """The pools whose extension is the deployed MEV-resist contract."""
+    return ctx.pool_keys.filter(F.lower("extension") == ctx.address_of("mev_resist")).select(
         F.lower("key_hash").alias("pool_key_hash")).distinct()
 
 
+def mev_resist_pool_keys(spark: SparkSession, root: str) -> DataFrame:
+    return mev_resist_pools(FeedContext(spark, root, shared=False))
+
+
 def unresolved_pool_events(spark: SparkSession, root: str) -> DataFrame:
     ctx = FeedContext(spark, root, kinds=decode.CORE_POOL_KINDS)
     return decode.unresolved_pool_events(ctx.routed, ctx.pool_keys)

@@ -13,6 +13,7 @@ leaves the same tables.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import uuid
 
@@ -21,15 +22,29 @@ from pyspark.sql import functions as F
 
 from poolscope import schemas
 from poolscope.operators import analytics, chain, rollups, state
-from poolscope.plans.feed_jobs import LIVE_STATS_NOW, ROLLBACK_CURSOR, FeedContext
+from poolscope.plans.feed_jobs import LIVE_STATS_NOW, ROLLBACK_CURSOR, FeedContext, mev_resist_pools
 from poolscope.session import materialize, path_exists, work_dir
 from poolscope.sources import tables
+from poolscope.streaming.feed_stream import ENVELOPE_DDL
 
 _ROW_DDL = {"decode_rejects": "seq bigint", "blocks": "number bigint", "pool_keys": "key_hash string"}
-SNAPSHOTS = ("pool_states", "twamm_pool_states", "twamm_sale_rate_deltas_ahead", "oracle_pool_states", "tick_liquidity",
-             "last_24h_pool_stats", "token_pair_realized_volatility", "pair_median_ticks", "liquidity_curve",
-             "pool_market_depth")
 ROLLUPS = ("hourly_volume_by_token", "hourly_revenue_by_token", "hourly_price_data", "hourly_tvl_delta_by_token")
+# The relations of a store by their SQL names, with the folder of each.
+RELATIONS = {kind: kind for kind in schemas.EVENT_KINDS} | {name: f"rollups/{name}" for name in ROLLUPS} | {
+    "pool_keys": "pool_keys",
+    "mev_resist_pool_keys": "mev_resist_pool_keys",
+    "blocks": "blocks",
+    "event_keys": "event_keys",
+    "per_pool_per_tick_liquidity_view": "snapshots/net_tick_liquidity",
+    "per_pool_per_tick_liquidity_incremental_view": "snapshots/tick_liquidity",
+    "pool_states_materialized": "snapshots/pool_states",
+    "twamm_pool_states_materialized": "snapshots/twamm_pool_states",
+    "oracle_pool_states_materialized": "snapshots/oracle_pool_states",
+    "last_24h_pool_stats_materialized": "snapshots/last_24h_pool_stats",
+    "twamm_sale_rate_deltas_materialized": "snapshots/twamm_sale_rate_deltas_ahead",
+    "token_pair_realized_volatility": "snapshots/token_pair_realized_volatility",
+    "pool_market_depth": "snapshots/pool_market_depth",
+}
 
 
 def default_store_dir(spark: SparkSession, root: str, name: str) -> str:
@@ -121,8 +136,18 @@ class StoredStore:
     def pool_keys(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/pool_keys").select(*schemas.POOL_KEY_COLUMNS)
 
-    def blocks(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/blocks")
+    def tip(self) -> tuple[int | None, datetime.datetime | None]:
+        """Number and time of the highest block; that of the last event if no block header is stored."""
+        blocks = self.spark.read.parquet(f"{self.path}/blocks").select("number", "time")
+        keys = self.spark.read.schema(ENVELOPE_DDL).parquet(f"{self.path}/event_keys").select("block_number", "block_time")
+        return highest(blocks) or highest(keys) or (None, None)
+
+
+def highest(blocks: DataFrame) -> tuple[int, datetime.datetime] | None:
+    """The row with the greatest number of a table of block numbers and times."""
+    number, time = blocks.columns
+    row = blocks.where(F.col(number).isNotNull()).agg(F.max(F.struct(number, time)).alias("tip")).first()["tip"]
+    return row and tuple(row)
 
 
 def sync_from_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -130,31 +155,27 @@ def sync_from_export(spark: SparkSession, root: str, out: str | None = None) ->
     last block, resolved against export and feed pools."""
     out = out or default_store_dir(spark, root, "store")
     ctx = FeedContext(spark, root)
-    export_counts = []
-    export_tip = None
-    for kind, name in tables.EXPORT_TABLE_OF_KIND.items():
-        tip = tables.read_table(spark, root, name).agg(F.max("block_number")).scalar()
-        export_tip = tip if export_tip is None else F.greatest(export_tip, tip)
+    exported = None
+    for kind in tables.EXPORT_TABLE_OF_KIND:
+        keys = tables.read_export_events(spark, root, kind, schemas.ENVELOPE)
+        exported = keys if exported is None else exported.unionByName(keys)
+    export_tip = highest(exported.select("block_number", "block_time"))
+    export_tip = F.lit(-1 if export_tip is None else export_tip[0])
     after = F.col("block_number") > export_tip
     for kind in schemas.EVENT_KINDS:
         feed = ctx.events(kind).filter(after)
         if kind in tables.EXPORT_TABLE_OF_KIND:
             export = tables.read_export_events(spark, root, kind)
-            export_counts.append(kind)
             write_partitioned(export.unionByName(feed), f"{out}/{kind}")
         else:
             write_partitioned(feed, f"{out}/{kind}")
     write_table(ctx.rejects(), f"{out}/decode_rejects")
     write_table(ctx.pool_keys, f"{out}/pool_keys")
+    write_table(mev_resist_pools(ctx), f"{out}/mev_resist_pool_keys")
     write_table(ctx.registrations, f"{out}/registrations")
     write_table(chain.chain_blocks(ctx.feed).filter(F.col("number") > export_tip), f"{out}/blocks")
-    stored = StoredStore(spark, out)
-    keys = [stored.events(k).select(*schemas.ENVELOPE) for k in schemas.EVENT_KINDS]
-    all_keys = keys[0]
-    for k in keys[1:]:
-        all_keys = all_keys.unionByName(k)
-    write_partitioned(all_keys, f"{out}/event_keys")
-    write_table(state.tick_liquidity_incremental(None, stored.events("position_updates")), f"{out}/ticks")
+    write_partitioned(exported.unionByName(chain.event_keys(ctx.routed).filter(after)), f"{out}/event_keys")
+    write_table(state.tick_liquidity_incremental(None, StoredStore(spark, out).events("position_updates")), f"{out}/ticks")
 
     rows = []
     for kind in schemas.EVENT_KINDS:
@@ -212,52 +233,55 @@ def refresh_rollups(spark: SparkSession, store, out: str, since) -> None:
         _replace_hours(spark, f"{out}/rollups/{name}", df, since)
 
 
-def refresh_snapshots(spark: SparkSession, store, out: str, now=LIVE_STATS_NOW, tip=None,
-                      ticks: DataFrame | None = None, with_state: bool = True) -> None:
+def write_snapshots(snapshots: dict[str, DataFrame], out: str, tip_block: int | None) -> None:
+    for name, df in snapshots.items():
+        write_table(df.withColumn("tip_block", F.lit(tip_block).cast("bigint")), f"{out}/snapshots/{name}")
+
+
+def state_snapshots(pk: DataFrame, ev) -> dict[str, DataFrame]:
+    """Pool, TWAMM and oracle states over the events that ``ev`` gives for a kind."""
+    ps = state.pool_states(pk, ev("pool_initializations"), ev("swaps"), ev("position_updates"))
+    twamm = state.twamm_pool_states(pk, ev("twamm_virtual_order_executions"), ev("twamm_order_updates"), ps)
+    return {
+        "pool_states": ps,
+        "twamm_pool_states": twamm,
+        "twamm_sale_rate_deltas_ahead": state.twamm_sale_rate_deltas_ahead(state.twamm_sale_rate_deltas(ev("twamm_order_updates")), twamm),
+        "oracle_pool_states": state.oracle_pool_states(ev("oracle_snapshots"), pk),
+    }
+
+
+def refresh_snapshots(spark: SparkSession, store, out: str, now=LIVE_STATS_NOW, ticks: DataFrame | None = None,
+                      states: dict[str, DataFrame] | None = None) -> None:
     """Rewrite the snapshots in dependency order, stamped with the tip block.
 
-    ``ticks`` may pass an already maintained tick table; ``with_state=False``
-    skips the pool, TWAMM and oracle states when they are kept elsewhere."""
+    ``ticks`` and ``states`` may pass an already maintained tick table and state snapshots."""
     pk = store.pool_keys()
     ev = store.events
     stored = {n: spark.read.parquet(f"{out}/rollups/{n}").drop("date") for n in ROLLUPS}
-    tip_row = store.blocks().agg(F.max(F.struct("number", "time")).alias("m"))
-    tip_block = tip_row.select("m.number").scalar() if tip is None else F.lit(tip)
-    tip_time = tip_row.select("m.time").scalar()
+    tip_block, tip_time = store.tip()
     if ticks is None:
         ticks = state.tick_liquidity_incremental(None, ev("position_updates"))
     medians = analytics.pair_median_ticks(ev("swaps"), pk)
     curve = analytics.liquidity_curve(ticks)
-    snaps = {}
-    if with_state:
-        ps = state.pool_states(pk, ev("pool_initializations"), ev("swaps"), ev("position_updates"))
-        twamm = state.twamm_pool_states(pk, ev("twamm_virtual_order_executions"), ev("twamm_order_updates"), ps)
-        snaps.update({
-            "pool_states": ps,
-            "twamm_pool_states": twamm,
-            "twamm_sale_rate_deltas_ahead": state.twamm_sale_rate_deltas_ahead(
-                state.twamm_sale_rate_deltas(ev("twamm_order_updates")), twamm),
-            "oracle_pool_states": state.oracle_pool_states(ev("oracle_snapshots"), pk),
-        })
-    snaps.update({
+    snaps = (states or state_snapshots(pk, ev)) | {
         "tick_liquidity": ticks,
+        "net_tick_liquidity": state.tick_liquidity(ev("position_updates")),
         "last_24h_pool_stats": analytics.last_24h_pool_stats(
             pk, stored["hourly_volume_by_token"], stored["hourly_tvl_delta_by_token"], now),
         "token_pair_realized_volatility": analytics.token_pair_realized_volatility(
-            rollups.hourly_pair_price(stored["hourly_price_data"]), tip_time),
+            rollups.hourly_pair_price(stored["hourly_price_data"]), F.lit(tip_time).cast("timestamp")),
         "pair_median_ticks": medians,
         "liquidity_curve": curve,
         "pool_market_depth": analytics.pool_market_depth(pk, medians, curve),
-    })
-    for name, df in snaps.items():
-        write_table(df.withColumn("tip_block", tip_block), f"{out}/snapshots/{name}")
+    }
+    write_snapshots(snaps, out, tip_block)
 
 
-def refresh_store(spark: SparkSession, store, out: str, since, now=LIVE_STATS_NOW, tip=None) -> None:
+def refresh_store(spark: SparkSession, store, out: str, since, now=LIVE_STATS_NOW) -> None:
     """Recompute rollup hours from ``since``, then rewrite the state and
     analytics snapshots, in dependency order, stamped with the tip block."""
     refresh_rollups(spark, store, out, since)
-    refresh_snapshots(spark, store, out, now, tip)
+    refresh_snapshots(spark, store, out, now)
 
 
 def refresh_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -282,19 +306,28 @@ def refresh_since(spark: SparkSession, path: str, since: str | None = None) -> N
     refresh_store(spark, StoredStore(spark, path), path, hour)
 
 
-def register_views(spark: SparkSession, path: str) -> list[str]:
-    """Make a written store's tables, rollups and snapshots known to SQL under
-    their names; returns the names.  What no job has written yet is left out."""
-    envelope = ", ".join(f"{c} {schemas.column_type(c)}" for c in schemas.ENVELOPE)
-    # Date-partitioned tables can be without files, so their columns are stated.
-    columns = {kind: schemas.event_ddl(kind) for kind in schemas.EVENT_KINDS} | {"event_keys": envelope}
-    folders = {name: name for name in (*columns, "decode_rejects", "blocks", "pool_keys")}
-    folders |= {name: f"rollups/{name}" for name in ROLLUPS} | {name: f"snapshots/{name}" for name in SNAPSHOTS}
-    found = [name for name, folder in folders.items() if path_exists(spark, f"{path}/{folder}")]
-    for name in found:
-        reader = spark.read.schema(columns[name]) if name in columns else spark.read
-        reader.parquet(f"{path}/{folders[name]}").createOrReplaceTempView(name)
-    return found
+def open_store(spark: SparkSession, path: str) -> DataFrame:
+    """Make every table, rollup and snapshot of a written store readable in SQL
+    under its name, and list them with their numbers of rows.
+
+    The store itself is only read.
+    """
+    # Tables by date can be without files, so their columns are stated.
+    stated = {kind: schemas.event_ddl(kind) for kind in schemas.EVENT_KINDS} | {"event_keys": ENVELOPE_DDL}
+    counts = None
+    for name, folder in RELATIONS.items():
+        reader = spark.read.schema(stated[name]) if name in stated else spark.read
+        reader.parquet(f"{path}/{folder}").drop("date", "tip_block").createOrReplaceTempView(name)
+        count = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count")
+        counts = count if counts is None else counts.unionByName(count)
+    return counts
+
+
+def store_sql_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Refresh a store and open it for SQL."""
+    out = out or default_store_dir(spark, root, "store")
+    refresh_tables(spark, root, out)
+    return open_store(spark, out)
 
 
 # ------------------------------------------------------------------ rollback
@@ -331,25 +364,14 @@ def rollback_store(spark: SparkSession, path: str, cursor: int) -> None:
     store = StoredStore(spark, path)
     for kind in schemas.EVENT_KINDS:
         _truncate_after(spark, f"{path}/{kind}", schemas.event_ddl(kind), cursor)
-    _truncate_after(spark, f"{path}/event_keys",
-                    ", ".join(f"{c} {schemas.column_type(c)}" for c in schemas.ENVELOPE), cursor)
-    blocks = materialize(store.blocks().filter(F.col("number") <= F.lit(cursor)))
+    _truncate_after(spark, f"{path}/event_keys", ENVELOPE_DDL, cursor)
+    blocks = materialize(spark.read.parquet(f"{path}/blocks").filter(F.col("number") <= F.lit(cursor)))
     write_table(blocks, f"{path}/blocks")
     registrations = materialize(spark.read.parquet(f"{path}/registrations").filter(F.col("block_number") <= F.lit(cursor)))
     write_table(registrations, f"{path}/registrations")
     pk, ev = store.pool_keys(), store.events
     write_table(state.tick_liquidity_incremental(None, ev("position_updates")), f"{path}/ticks")
-    ps = state.pool_states(pk, ev("pool_initializations"), ev("swaps"), ev("position_updates"))
-    twamm = state.twamm_pool_states(pk, ev("twamm_virtual_order_executions"), ev("twamm_order_updates"), ps)
-    snaps = {
-        "pool_states": ps,
-        "twamm_pool_states": twamm,
-        "twamm_sale_rate_deltas_ahead": state.twamm_sale_rate_deltas_ahead(
-            state.twamm_sale_rate_deltas(ev("twamm_order_updates")), twamm),
-        "oracle_pool_states": state.oracle_pool_states(ev("oracle_snapshots"), pk),
-    }
-    for name, df in snaps.items():
-        write_table(df.withColumn("tip_block", F.lit(cursor).cast("bigint")), f"{path}/snapshots/{name}")
+    write_snapshots(state_snapshots(pk, ev), path, cursor)
     write_table(spark.range(1).select(F.lit(cursor).cast("bigint").alias("block_number")), f"{path}/cursor")
 
 

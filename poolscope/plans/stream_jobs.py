@@ -1,8 +1,8 @@
 """Streaming jobs over the landed feed, each a function of ``(spark, root)``.
 
-The landing location is the feed's Parquet files under ``root``; the store
-and the stream checkpoint live in the session's shared working folder, so a
-rerun resumes from the checkpoint instead of reprocessing.
+The landing location is the feed's Parquet files under ``root``.  An output
+folder holds the stream's log and checkpoint, from which a later run resumes,
+and, where a job keeps a whole store, its tables laid out as in ``store_jobs``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from poolscope import schemas
 from poolscope.functions.wide import DEC, lit_dec
 from poolscope.operators import state
 from poolscope.plans.feed_jobs import LIVE_STATS_NOW
-from poolscope.plans.store_jobs import default_store_dir, refresh_rollups, refresh_snapshots
+from poolscope.plans.store_jobs import StoredStore, default_store_dir, refresh_rollups, refresh_snapshots, write_snapshots
 from poolscope.session import materialize
 from poolscope.sources import tables
 from poolscope.streaming import snapshots
@@ -27,6 +27,8 @@ from poolscope.streaming.feed_stream import (
     kind_counts,
     run_stream,
 )
+from poolscope.streaming.pool_history import PoolHistory
+from poolscope.streaming.published import PublishedStore
 
 
 DELTAS_DDL = "pool_key_hash string, time timestamp, net_sale_rate_delta0 decimal(38,0), " \
@@ -40,7 +42,7 @@ def landing_of(root: str) -> str:
 def _run(spark: SparkSession, root: str, name: str, out: str | None, landing: str | None,
          files_per_trigger: int | None = None, **kw) -> StreamStore:
     out = out or default_store_dir(spark, root, name)
-    proc = FeedStreamProcessor(spark, root, out, **kw)
+    proc = FeedStreamProcessor(spark, root, f"{out}/log", **kw)
     run_stream(spark, landing or landing_of(root), proc, f"{out}/_checkpoint", files_per_trigger)
     return proc.store
 
@@ -49,9 +51,14 @@ def stream_ingest_feed(spark: SparkSession, root: str, out: str | None = None, l
                        files_per_trigger: int | None = None) -> DataFrame:
     """Typed event store kept current while the feed streams in; returns
     events and rejects per kind once every landed file is processed."""
-    store = _run(spark, root, "stream-ingest", out, landing, files_per_trigger,
-                 on_batch=_refresh_state_snapshots)
-    return kind_counts(store)
+    out = out or default_store_dir(spark, root, "stream-ingest")
+
+    def publish(log: StreamStore, b: int, gone: DataFrame, msgs: DataFrame) -> None:
+        states = _fold_states(log, b, gone)
+        PublishedStore(log, out, with_export=False).update(b, gone)
+        write_snapshots(states, out, StoredStore(spark, out).tip()[0])
+
+    return kind_counts(_run(spark, root, "stream-ingest", out, landing, files_per_trigger, on_batch=publish))
 
 
 def stream_tick_liquidity(spark: SparkSession, root: str, out: str | None = None, landing: str | None = None,
@@ -69,6 +76,15 @@ def stream_hourly_volume(spark: SparkSession, root: str, out: str | None = None,
     return current_volume(store)
 
 
+def stream_pool_states(spark: SparkSession, root: str, out: str | None = None, landing: str | None = None,
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """State of every pool after every message with a block, kept as a history."""
+    out = out or default_store_dir(spark, root, "stream-pools")
+    history = PoolHistory(spark, root, f"{out}/log")
+    run_stream(spark, landing or landing_of(root), history, f"{out}/_checkpoint", files_per_trigger)
+    return history.states()
+
+
 class _ViewStore:
     """Export plus the streamed feed's current events, for refreshes."""
 
@@ -90,8 +106,8 @@ class _ViewStore:
         return self.stream.blocks(self.upto)
 
 
-def _refresh_state_snapshots(store: StreamStore, b: int, gone: DataFrame, msgs: DataFrame) -> None:
-    """After each batch, bring the state snapshots up to date incrementally.
+def _fold_states(store: StreamStore, b: int, gone: DataFrame) -> dict[str, DataFrame]:
+    """The state snapshots after a batch, by name, brought up to date incrementally.
 
     The batch's surviving events are folded into the previous versions; pools
     (and oracle keys) that lost events to a reorg in this batch are recomputed
@@ -176,17 +192,13 @@ def _refresh_state_snapshots(store: StreamStore, b: int, gone: DataFrame, msgs:
         _write_version(df, f"{store.out}/state/{name}", b)
     store.mark("state/done", b)
     twamm_out = snapshots.twamm_output(tw, ps)
-    outputs = {
+    return {
         "pool_states": ps.select(*snapshots.POOL_STATE_COLUMNS),
         "twamm_pool_states": twamm_out,
-        "twamm_sale_rate_deltas": state.twamm_sale_rate_deltas_ahead(
-            store.read("state/sale_rate_deltas", DELTAS_DDL + ", v bigint").filter(F.col("v") == b).drop("v"),
-            twamm_out),
-        "oracle_pool_states": snapshots.oracle_output(orc, pk),
+        "twamm_sale_rate_deltas_ahead": state.twamm_sale_rate_deltas_ahead(
+            store.version("state/sale_rate_deltas", DELTAS_DDL, b), twamm_out),
+        "oracle_pool_states": snapshots.oracle_output(store.version("state/oracle_state", snapshots.ORACLE_STATE_DDL, b), pk),
     }
-    for name, df in outputs.items():
-        df.withColumn("batch", F.lit(b).cast("bigint")).write.mode("overwrite").parquet(
-            f"{store.out}/snapshots/{name}")
 
 
 def _write_version(df: DataFrame, path: str, b: int) -> None:
@@ -194,11 +206,6 @@ def _write_version(df: DataFrame, path: str, b: int) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(path))
 
 
-def current_snapshot(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """A state snapshot written after the last processed batch."""
-    return spark.read.parquet(f"{out}/snapshots/{name}").drop("batch")
-
-
 def stream_refresh_tables(spark: SparkSession, root: str, out: str | None = None, landing: str | None = None,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Refresh rollups and snapshots after every feed batch: hours from the
@@ -207,24 +214,23 @@ def stream_refresh_tables(spark: SparkSession, root: str, out: str | None = None
     incrementally by the stream; the analytics are rewritten from them."""
     out = out or default_store_dir(spark, root, "stream-refresh")
 
-    def refresh(store: StreamStore, b: int, gone: DataFrame, msgs: DataFrame) -> None:
-        _refresh_state_snapshots(store, b, gone, msgs)
+    def refresh(log: StreamStore, b: int, gone: DataFrame, msgs: DataFrame) -> None:
+        states = _fold_states(log, b, gone)
+        PublishedStore(log, out, with_export=True).update(b, gone)
         touched = msgs.filter(F.col("kind") == "data").select("block_time").unionByName(
-            store.headers(b).join(gone.select("seq"), "seq", "left_semi").select("block_time"))
+            log.headers(b).join(gone.select("seq"), "seq", "left_semi").select("block_time"))
         first = touched.agg(F.min("block_time")).first()[0]
         # Stored hours are only kept if the last refresh that began also ended; else
         # every hour is computed again, as in the first refresh.
-        begun, ended = (store.last_done(f"refresh/{n}", b + 1) for n in ("begun", "ended"))
+        begun, ended = (log.last_done(f"refresh/{n}", b + 1) for n in ("begun", "ended"))
         whole = ended is None or begun != ended
         if first is None and not whole:
             return
-        since = None if whole else F.date_trunc("hour", F.lit(first))
-        store.mark("refresh/begun", b)
-        view = _ViewStore(spark, root, store, b)
-        refresh_rollups(spark, view, f"{out}/refresh", since)
-        refresh_snapshots(spark, view, f"{out}/refresh", LIVE_STATS_NOW, ticks=current_ticks(store),
-                          with_state=False)
-        store.mark("refresh/ended", b)
+        store = StoredStore(spark, out)
+        log.mark("refresh/begun", b)
+        refresh_rollups(spark, store, out, None if whole else F.date_trunc("hour", F.lit(first)))
+        refresh_snapshots(spark, store, out, LIVE_STATS_NOW, ticks=current_ticks(log), states=states)
+        log.mark("refresh/ended", b)
 
     _run(spark, root, "stream-refresh", out, landing, files_per_trigger, fold_volume=False, on_batch=refresh)
-    return spark.read.parquet(f"{out}/refresh/rollups/hourly_volume_by_token").drop("date")
+    return spark.read.parquet(f"{out}/rollups/hourly_volume_by_token").drop("date")

@@ -6,7 +6,7 @@ micro-batch is applied in ``foreachBatch`` to an append-only store:
 * ``messages/batch=N``   the batch's raw messages (the bronze copy);
 * ``retracted/batch=N``  data messages cut away by this batch, with the batch they came in;
 * ``events/<kind>/batch=N``, ``rejects/batch=N`` and ``event_keys/batch=N``  typed
-  rows, quarantined logs and envelopes of the batch;
+  rows, quarantined logs and envelopes of the batch (events also by block date);
 * ``ticks/part=K/v=N``   the tick table, split into hash parts by pool; a
   batch writes a new version only of the parts it changes (signed fold);
 * ``volume/part=K/v=N``  hourly volume state, likewise (with a contribution
@@ -41,6 +41,7 @@ HEADER_DDL = "seq bigint, kind string, block_number bigint, block_hash string, b
 POOL_KEY_DDL = ("key_hash string, core_address string, pool_id string, token0 string, token1 string, fee decimal(20,0), "
                 "tick_spacing int, extension string, batch bigint")
 RETRACT_DDL = "seq bigint, block_number bigint, in_batch bigint, batch bigint"
+ENVELOPE_DDL = ", ".join(f"{c} {schemas.column_type(c)}" for c in schemas.ENVELOPE)
 REJECT_DDL = "seq bigint, log_position int, event_id bigint, kind string, reason string, data string, batch bigint"
 
 
@@ -52,9 +53,13 @@ def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None
     return reader.parquet(landing)
 
 
-def _write_batch(df: DataFrame, path: str, col: str, value: int) -> None:
-    (df.withColumn(col, F.lit(value).cast("bigint")).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(path))
+def write_batch(df: DataFrame, path: str, col: str, value: int, dated: bool = False) -> None:
+    """Write a batch's partition; ``dated`` rows are split by block date inside it."""
+    df = df.withColumn(col, F.lit(value).cast("bigint"))
+    if dated:
+        df = df.withColumn("block_date", F.to_date("block_time"))
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*([col, "block_date"] if dated else [col])).parquet(path))
 
 
 @dataclass
@@ -77,9 +82,15 @@ class StreamStore:
     def retracted(self, upto: int) -> DataFrame:
         return self.read("retracted", RETRACT_DDL).filter(F.col("batch") <= upto)
 
-    def events_all(self, kind: str, upto: int) -> DataFrame:
-        return self.read(f"events/{kind}", schemas.event_ddl(kind) + ", seq bigint, batch bigint").filter(
-            F.col("batch") <= upto)
+    def live_messages(self, upto: int) -> DataFrame:
+        """Headers of the data messages that nothing up to this batch cut away."""
+        return self.headers(upto).filter(F.col("kind") == "data").join(self.retracted(upto).select("seq"), "seq", "left_anti")
+
+    def events_all(self, name: str, upto: int) -> DataFrame:
+        """All written rows of an event kind, or of ``event_keys``, removed ones too."""
+        columns = schemas.event_ddl(name) if name in schemas.EVENT_COLUMNS else ENVELOPE_DDL
+        folder = f"events/{name}" if name in schemas.EVENT_COLUMNS else name
+        return self.read(folder, columns + ", seq bigint, batch bigint, block_date date").filter(F.col("batch") <= upto)
 
     def first_retracted(self, gone: DataFrame, batch: int) -> int:
         """The first batch that any message in ``gone`` came in; the one after ``batch`` if there is none."""
@@ -91,12 +102,14 @@ class StreamStore:
         read, so without a reorg this costs nothing."""
         return self.events_all(kind, batch).filter(F.col("batch") >= first).join(gone.select("seq"), "seq", "left_semi")
 
+    def current_rows(self, name: str, upto: int) -> DataFrame:
+        """The rows of ``events_all`` whose messages were not cut away, with their block date."""
+        columns = schemas.EVENT_COLUMNS.get(name, schemas.ENVELOPE)
+        return self.events_all(name, upto).join(self.retracted(upto).select("seq"), "seq", "left_anti").select(*columns, "block_date")
+
     def events(self, kind: str, upto: int | None = None) -> DataFrame:
-        """Current events of the streamed feed: written rows of messages that
-        were not cut away."""
-        upto = self.last_batch() if upto is None else upto
-        gone = self.retracted(upto).select("seq")
-        return self.events_all(kind, upto).join(gone, "seq", "left_anti").select(*schemas.EVENT_COLUMNS[kind])
+        """Current events of the streamed feed."""
+        return self.current_rows(kind, self.last_batch() if upto is None else upto).drop("block_date")
 
     def rejects(self, upto: int | None = None) -> DataFrame:
         upto = self.last_batch() if upto is None else upto
@@ -106,25 +119,12 @@ class StreamStore:
     def blocks(self, upto: int | None = None) -> DataFrame:
         """Headers of the blocks that were not cut away."""
         upto = self.last_batch() if upto is None else upto
-        heads = self.headers(upto).filter(F.col("kind") == "data").join(self.retracted(upto).select("seq"), "seq", "left_anti")
-        return heads.select(F.col("block_number").alias("number"), F.coalesce(F.lower("block_hash"), F.lit(chain.ZERO_HASH)).alias("hash"),
+        return self.live_messages(upto).select(F.col("block_number").alias("number"), F.coalesce(F.lower("block_hash"), F.lit(chain.ZERO_HASH)).alias("hash"),
                             F.col("block_time").alias("time"))
 
-    def current_tables(self) -> dict[str, DataFrame]:
-        """The tables that ingesting the same feed at once would write, by name."""
-        upto = self.last_batch()
-        envelope = ", ".join(f"{c} {schemas.column_type(c)}" for c in schemas.ENVELOPE)
-        keys = self.read("event_keys", envelope + ", seq bigint, batch bigint").filter(F.col("batch") <= upto)
-        return {kind: self.events(kind, upto) for kind in schemas.EVENT_KINDS} | {
-            "decode_rejects": self.rejects(upto).drop("batch"),
-            "blocks": self.blocks(upto),
-            "event_keys": keys.join(self.retracted(upto).select("seq"), "seq", "left_anti").select(*schemas.ENVELOPE),
-            "pool_keys": self.read("pool_keys", POOL_KEY_DDL).filter(F.col("batch") <= upto).drop("batch").dropDuplicates(["key_hash"]),
-        }
-
     def mark(self, name: str, batch: int) -> None:
         """Record that a step of a batch is complete, after its last write."""
-        _write_batch(self.spark.range(1), f"{self.out}/{name}", "v", batch)
+        write_batch(self.spark.range(1), f"{self.out}/{name}", "v", batch)
 
     def last_done(self, name: str, before: int) -> int | None:
         """The last batch below ``before`` that ``mark`` recorded."""
@@ -139,6 +139,22 @@ class StreamStore:
         return -1 if v is None else int(v)
 
 
+def log_messages(store: StreamStore, msgs: DataFrame, b: int) -> DataFrame:
+    """Write a batch's message headers and its retraction set, which is returned:
+    earlier live blocks at or above the batch's smallest cut, and messages of the
+    batch that its later ones cut."""
+    write_batch(msgs.drop("logs"), f"{store.out}/messages", "batch", b)
+    later = chain.later_min_cut(msgs.select("seq", "kind", "block_number")).select("seq", "kind", "block_number", "cut", "later_cut")
+    gone_prev = store.live_messages(b - 1).filter(F.col("block_number") >= later.agg(F.min("cut")).scalar()).select(
+        "seq", "block_number", F.col("batch").alias("in_batch"))
+    gone_now = later.filter((F.col("kind") == "data") & F.col("later_cut").isNotNull()
+                            & (F.col("block_number") >= F.col("later_cut"))).select(
+        "seq", "block_number", F.lit(b).cast("bigint").alias("in_batch"))
+    gone = materialize(gone_prev.unionByName(gone_now))
+    write_batch(gone, f"{store.out}/retracted", "batch", b)
+    return gone
+
+
 STATE_PARTS = 64
 
 
@@ -224,21 +240,7 @@ class FeedStreamProcessor:
     def process(self, batch: DataFrame, b: int) -> None:
         spark, st = self.spark, self.store
         msgs = materialize(batch.select(*schemas.FEED_SCHEMA.fieldNames()))
-        _write_batch(msgs.drop("logs"), f"{self.out}/messages", "batch", b)
-
-        # retraction set of this batch: earlier live blocks at or above the
-        # batch's smallest cut, and batch messages cut by later batch messages
-        heads = msgs.select("seq", "kind", "block_number")
-        later = chain.later_min_cut(heads).select("seq", "kind", "block_number", "cut", "later_cut")
-        min_cut = later.agg(F.min("cut")).scalar()
-        prev = st.headers(b - 1).filter(F.col("kind") == "data").join(
-            st.retracted(b - 1).select("seq"), "seq", "left_anti")
-        gone_prev = prev.filter(F.col("block_number") >= min_cut).select("seq", "block_number", F.col("batch").alias("in_batch"))
-        gone_now = later.filter((F.col("kind") == "data") & F.col("later_cut").isNotNull()
-                                & (F.col("block_number") >= F.col("later_cut"))).select(
-            "seq", "block_number", F.lit(b).cast("bigint").alias("in_batch"))
-        gone = materialize(gone_prev.unionByName(gone_now))
-        _write_batch(gone, f"{self.out}/retracted", "batch", b)
+        gone = log_messages(st, msgs, b)
 
         # decode every data message of the batch
         routed = materialize(chain.route_logs(chain.read_logs(msgs), self.routes), partition_by="kind")
@@ -247,11 +249,11 @@ class FeedStreamProcessor:
         rejects = None
         for kind in self.kinds:
             decoded = decode.decode_with_reasons(routed, kind, pools, regs)
-            _write_batch(decode.events_of(decoded, kind, extra=("seq",)), f"{self.out}/events/{kind}", "batch", b)
+            write_batch(decode.events_of(decoded, kind, extra=("seq",)), f"{self.out}/events/{kind}", "batch", b, dated=True)
             r = decode.rejects_of(decoded)
             rejects = r if rejects is None else rejects.unionByName(r)
-        _write_batch(rejects, f"{self.out}/rejects", "batch", b)
-        _write_batch(routed.filter(F.col("kind").isin(*self.kinds)).select(*schemas.ENVELOPE, "seq"), f"{self.out}/event_keys", "batch", b)
+        write_batch(rejects, f"{self.out}/rejects", "batch", b)
+        write_batch(routed.filter(F.col("kind").isin(*self.kinds)).select(*schemas.ENVELOPE, "seq"), f"{self.out}/event_keys", "batch", b, dated=True)
 
         first = st.first_retracted(gone, b)
         if self.fold_ticks:
@@ -282,14 +284,14 @@ class FeedStreamProcessor:
         inits = decode.decode_kind(routed, "pool_initializations")
         new_keys = decode.pool_keys_from_inits(inits).select(*schemas.POOL_KEY_COLUMNS)
         earlier = self.store.read("pool_keys", POOL_KEY_DDL).filter(F.col("batch") < b).drop("batch")
-        _write_batch(new_keys, f"{self.out}/pool_keys", "batch", b)
+        write_batch(new_keys, f"{self.out}/pool_keys", "batch", b)
         return materialize(self.export_pools.unionByName(earlier).unionByName(new_keys).dropDuplicates(["key_hash"]))
 
     def _registrations(self, routed: DataFrame, b: int) -> DataFrame:
         """Export registrations plus those of feed messages that nothing up to this batch cuts away."""
         kind = "extension_registrations"
         new = decode.events_of(decode.decode_with_reasons(routed, kind), kind, extra=("seq",))
-        earlier = self.store.events_all(kind, b - 1).drop("batch")
+        earlier = self.store.events_all(kind, b - 1).drop("batch", "block_date")
         current = new.unionByName(earlier).join(self.store.retracted(b).select("seq"), "seq", "left_anti").drop("seq")
         return materialize(self.export_regs.unionByName(current).dropDuplicates(["event_id"]))
 

@@ -5,9 +5,12 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from poolscope import schemas
 from poolscope.operators import rollups
-from poolscope.plans import feed_jobs, stream_jobs
+from poolscope.plans import feed_jobs, store_jobs, stream_jobs
 from poolscope.streaming.feed_stream import FeedStreamProcessor, current_ticks
 
 
@@ -56,7 +59,7 @@ def test_replayed_batch_changes_nothing(spark, small_root):
     glob = f"{landing}/*.parquet"
     before = stream_jobs.stream_tick_liquidity(spark, small_root, out=out, landing=glob, files_per_trigger=1)
     before = sorted(map(tuple, before.collect()))
-    proc = FeedStreamProcessor(spark, small_root, out, fold_volume=False)
+    proc = FeedStreamProcessor(spark, small_root, f"{out}/log", fold_volume=False)
     last = proc.store.last_batch()
     proc.process(spark.read.parquet(os.path.join(landing, "part-002.parquet")), last)
     assert sorted(map(tuple, current_ticks(proc.store).collect())) == before
@@ -73,76 +76,64 @@ def test_forked_feed_decodes_like_its_canonical_feed(spark, small_root):
         assert a == b, kind
 
 
-def test_streamed_state_snapshots_equal_combined_store(spark, small_root):
-    feed = pq.read_table(f"{small_root}/chain_feed.parquet").sort_by("seq")
-    landing = tempfile.mkdtemp(prefix="landing-")
-    out = tempfile.mkdtemp(prefix="stream-")
-    _land(feed, landing, [0, 1, 2])
-    stream_jobs.stream_ingest_feed(spark, small_root, out=out, landing=f"{landing}/*.parquet", files_per_trigger=1)
-    store = feed_jobs.CombinedStore(spark, small_root)
-    expected = {
-        "pool_states": store.pool_states(),
-        "twamm_pool_states": store.twamm_pool_states(),
-        "twamm_sale_rate_deltas": store.twamm_sale_rate_deltas_ahead(),
-        "oracle_pool_states": store.oracle_pool_states(),
-    }
-    for name, df in expected.items():
-        got = stream_jobs.current_snapshot(spark, out, name)
-        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.collect())), name
-
-
-def test_reorg_across_batches_equals_batch(spark, small_root):
-    feed = pq.read_table(f"{small_root}/chain_feed.parquet").sort_by("seq")
-    gone = feed_jobs.reorg_retractions(spark, small_root).orderBy("seq").first()
-    seqs = feed.column("seq").to_pylist()
-    cut = seqs.index(gone.removed_by_seq)
+def _cut_at_reorg(spark, root):
+    """The feed in two landed files, the second starting with the message that first cuts a block away."""
+    feed = pq.read_table(f"{root}/chain_feed.parquet").sort_by("seq")
+    gone = feed_jobs.reorg_retractions(spark, root).orderBy("seq").first()
+    cut = feed.column("seq").to_pylist().index(gone.removed_by_seq)
     landing = tempfile.mkdtemp(prefix="landing-")
-    out = tempfile.mkdtemp(prefix="stream-")
     pq.write_table(feed.slice(0, cut), os.path.join(landing, "part-000.parquet"))
     pq.write_table(feed.slice(cut), os.path.join(landing, "part-001.parquet"))
-    glob = f"{landing}/*.parquet"
-    counts = stream_jobs.stream_ingest_feed(spark, small_root, out=out, landing=glob, files_per_trigger=1)
-    retracted = spark.read.parquet(f"{out}/retracted").filter("batch = 1").count()
-    assert retracted >= 1
-    store = feed_jobs.CombinedStore(spark, small_root)
-    for name, df in (("pool_states", store.pool_states()), ("twamm_pool_states", store.twamm_pool_states()),
-                     ("twamm_sale_rate_deltas", store.twamm_sale_rate_deltas_ahead()),
-                     ("oracle_pool_states", store.oracle_pool_states())):
-        got = stream_jobs.current_snapshot(spark, out, name)
-        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.collect())), name
-    ticks = stream_jobs.current_ticks(stream_jobs.StreamStore(spark, small_root, out))
-    assert sorted(map(tuple, ticks.collect())) == \
-        sorted(map(tuple, feed_jobs.tick_liquidity_incremental(spark, small_root).collect()))
-    from poolscope.plans import store_jobs
-    ingested = tempfile.mkdtemp(prefix="ingest-")
+    return f"{landing}/*.parquet"
+
+
+def _assert_same_tables(spark, streamed, batch, folders):
+    for folder in folders:
+        a, b = (spark.read.parquet(f"{out}/{folder}") for out in (streamed, batch))
+        assert sorted(map(repr, a.select(*sorted(b.columns)).collect())) == sorted(map(repr, b.select(*sorted(b.columns)).collect())), folder
+
+
+def test_streamed_store_equals_ingested_store(spark, small_root):
+    out, ingested = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="ingest-")
+    counts = stream_jobs.stream_ingest_feed(spark, small_root, out=out, landing=_cut_at_reorg(spark, small_root), files_per_trigger=1)
+    assert spark.read.parquet(f"{out}/log/retracted").filter("batch = 1").count() >= 1
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, store_jobs.ingest_feed(spark, small_root, out=ingested).collect()))
-    names = store_jobs.register_views(spark, ingested)
-    tables = stream_jobs.StreamStore(spark, small_root, out).current_tables()
-    assert set(tables) == set(names)
-    for name, table in tables.items():
-        expected = spark.table(name).select(*table.columns)
-        assert sorted(map(repr, table.collect())) == sorted(map(repr, expected.collect())), name
-    volume = stream_jobs.current_volume(stream_jobs.StreamStore(spark, small_root, out))
-    ctx = feed_jobs.FeedContext(spark, small_root)
-    batch = rollups.hourly_volume_by_token(ctx.events("swaps"), ctx.events("fees_accumulated"), ctx.pool_keys)
-    assert sorted(map(tuple, volume.collect())) == sorted(map(tuple, batch.collect()))
+    filled = [r["kind"] for r in counts.collect() if r["events"]]
+    _assert_same_tables(spark, out, ingested, [*filled, "event_keys", "decode_rejects", "blocks", "pool_keys"])
+    store = feed_jobs.CombinedStore(spark, small_root)
+    tip = spark.read.parquet(f"{out}/blocks").agg(F.max("number")).first()[0]
+    for name, df in store_jobs.state_snapshots(store.pool_keys(), store.events).items():
+        got = spark.read.parquet(f"{out}/snapshots/{name}")
+        assert sorted(map(tuple, got.collect())) == sorted((*r, tip) for r in df.collect()), name
+    log = stream_jobs.StreamStore(spark, small_root, f"{out}/log")
+    assert sorted(map(tuple, current_ticks(log).collect())) == sorted(map(tuple, feed_jobs.tick_liquidity_incremental(spark, small_root).collect()))
 
 
-def test_stream_refresh_across_batches_equals_batch_refresh(spark, small_root):
-    from poolscope.plans import store_jobs
+class Stopped(Exception):
+    pass
 
-    feed = pq.read_table(f"{small_root}/chain_feed.parquet").sort_by("seq")
-    gone = feed_jobs.reorg_retractions(spark, small_root).orderBy("seq").first()
-    cut = feed.column("seq").to_pylist().index(gone.removed_by_seq)
-    landing = tempfile.mkdtemp(prefix="landing-")
-    pq.write_table(feed.slice(0, cut), os.path.join(landing, "part-000.parquet"))
-    pq.write_table(feed.slice(cut), os.path.join(landing, "part-001.parquet"))
+
+def test_refreshed_stream_survives_a_stop_and_equals_batch_refresh(spark, small_root, monkeypatch):
+    landing = _cut_at_reorg(spark, small_root)
     streamed, batch = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="store-")
-    got = stream_jobs.stream_refresh_tables(spark, small_root, out=streamed, landing=f"{landing}/*.parquet",
-                                            files_per_trigger=1)
+    write, calls = store_jobs.write_table, []
+
+    def stop_at_depth(df, path):
+        if path.endswith("snapshots/pool_market_depth") and len(calls) < 2:
+            calls.append(path)
+            if len(calls) == 2:
+                raise Stopped
+        write(df, path)
+
+    # The second batch stops between two snapshots, after all event tables and rollups.
+    monkeypatch.setattr(store_jobs, "write_table", stop_at_depth)
+    with pytest.raises(Exception):
+        stream_jobs.stream_refresh_tables(spark, small_root, out=streamed, landing=landing, files_per_trigger=1)
+    assert len(calls) == 2
+    got = stream_jobs.stream_refresh_tables(spark, small_root, out=streamed, landing=landing, files_per_trigger=1)
     expected = store_jobs.refresh_tables(spark, small_root, out=batch)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-    for name in ("tick_liquidity", "last_24h_pool_stats", "pool_market_depth", "liquidity_curve"):
-        a = spark.read.parquet(f"{streamed}/refresh/snapshots/{name}").drop("tip_block")
-        b = spark.read.parquet(f"{batch}/snapshots/{name}").drop("tip_block")
-        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())), name
+    kinds = [r["relation"] for r in store_jobs.open_store(spark, batch).collect() if r["relation"] in schemas.EVENT_KINDS and r["row_count"]]
+    names = [n for n in os.listdir(f"{batch}/snapshots") if not n.startswith(".")]
+    _assert_same_tables(spark, streamed, batch, [*kinds, "event_keys", "blocks", "pool_keys", *(f"rollups/{n}" for n in store_jobs.ROLLUPS),
+                                                 *(f"snapshots/{n}" for n in names)])
