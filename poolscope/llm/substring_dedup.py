@@ -9,7 +9,9 @@ is cut into shards by content.  Every window of 50 words picks its least
 8-word hash as an anchor, and equal windows pick equal anchors.  The stretch of
 text around an anchor goes to the anchor's shard, where it meets every stretch
 that it could share a window with.  Anchors found in one document only need no
-shard, and equal stretches are settled by their hash.
+shard, and equal stretches are settled by their hash.  Where very many different
+stretches share an anchor, their windows pick anchors again among longer runs of
+words, until every shard is small.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +29,8 @@ from poolscope.session import materialize
 from poolscope.sources.tables import read_table
 
 WINDOW, ANCHOR_WORDS = 50, 8
-# Different stretches around one anchor up to which an automaton compares them.
-# Around more frequent anchors, windows are compared by their hashes instead.
-SHARD_STRETCHES = 200
+# The most different stretches that one automaton holds, about 100 MB of them.
+SHARD_STRETCHES = 4096
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
@@ -105,15 +107,15 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:size], values[width - done:width - done + size])
 
 
-def anchored_stretches(starts: np.ndarray, words: np.ndarray, window: int):
-    """Runs of windows with one anchor: (text, first word in the text, number of windows, anchor, hash of the stretch)."""
+def anchored_stretches(starts: np.ndarray, words: np.ndarray, window: int, run: int = ANCHOR_WORDS):
+    """Runs of windows with one anchor, the least hash of ``run`` words: (text, first word in the text, number of windows, anchor, hash of the stretch)."""
     empty = np.empty(0, np.int64)
     if len(words) < window:
         return empty, empty, empty, empty, empty
-    grams = ngram_hashes(words, ANCHOR_WORDS)
+    grams = ngram_hashes(words, run)
     # The place in the low bits finds the anchor again and settles ties from the left.
     low = np.uint64((1 << 28) - 1)
-    least = _sliding_least((grams & ~low) | np.arange(len(grams), dtype=np.uint64), window - ANCHOR_WORDS + 1)
+    least = _sliding_least((grams & ~low) | np.arange(len(grams), dtype=np.uint64), window - run + 1)
     owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     whole = np.flatnonzero(owner[:len(least)] == owner[window - 1:])
     if not len(whole):
@@ -209,24 +211,47 @@ def _match_in_shards(pieces: DataFrame, window: int) -> DataFrame:
                           for i, size in enumerate(automaton.match_lengths(row[4])) if size >= window]
             yield pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], pa.int64()) for c in range(4)], ["doc_id", "text_key", "start", "end"])
 
-    return (pieces.where(F.col("kind") == SHARED).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    return (pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
             .mapInArrow(match, "doc_id long, text_key long, start long, end long"))
 
 
-def _match_by_window(pieces: DataFrame, window: int) -> DataFrame:
-    """The same for anchors with very many stretches: each window is looked up by its hash."""
+def _anchor_again(pieces: DataFrame, window: int, run: int) -> DataFrame:
+    """Cut pieces into stretches whose windows share an anchor of ``run`` words."""
+    types = {"doc_id": pa.int64(), "text_key": pa.int64(), "anchor": pa.int64(), "stretch": pa.int64(), "start": pa.int64(), "words": pa.list_(pa.int64())}
+
     def cut(batches):
         for batch in batches:
-            rows = []
-            for doc_id, key, start, words in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "start", "words"))):
-                words = np.array(words, np.int64).view(np.uint64)
-                at = np.arange(len(words) - window + 1)
-                rows += [(doc_id, key, start + int(i), h) for i, h in zip(at, stretch_hashes(words, at, at + window).view(np.int64).tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.int64()) for c in range(4)], ["doc_id", "text_key", "start", "hash"])
+            words = batch["words"].flatten().to_numpy().view(np.uint64)
+            starts = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["words"]).to_numpy())]).astype(np.int64)
+            piece, begin, count, anchor, stretch = anchored_stretches(starts, words, window, run)
+            first = starts[piece] + begin
+            at = pa.array(piece)
+            columns = [batch["doc_id"].take(at), batch["text_key"].take(at), pa.array(anchor), pa.array(stretch), pa.array(batch["start"].to_numpy()[piece] + begin),
+                       pa.array([words[a:b].view(np.int64) for a, b in zip(first, first + count + window - 1)], types["words"])]
+            yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, types.values())], list(types))
+
+    return pieces.mapInArrow(cut, "doc_id long, text_key long, anchor long, stretch long, start long, words array<long>")
 
-    windows = pieces.where(F.col("kind") == CROWDED).mapInArrow(cut, "doc_id long, text_key long, start long, hash long")
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"))
-    return windows.join(first, "hash").where("doc_id > first_id").select("doc_id", "text_key", "start", (F.col("start") + window).alias("end"))
+
+def _match_crowded(pieces: DataFrame, window: int) -> DataFrame | None:
+    """Spans for pieces whose anchor has too many different stretches for one automaton.
+
+    With anchors as long as a window, all stretches of an anchor are equal, so
+    this ends with every window compared.
+    """
+    found, run = None, ANCHOR_WORDS
+    while run < window and not pieces.isEmpty():
+        run = min(2 * run, window)
+        cut = materialize(_anchor_again(pieces, window, run))
+        firsts = cut.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first_id"))
+        sizes = firsts.groupBy("anchor").agg(F.count("*").alias("different"))
+        known = materialize(cut.join(firsts, ["anchor", "stretch"]).join(sizes, "anchor"))
+        equal = known.where("doc_id > first_id").select("doc_id", "text_key", "start", (F.col("start") + F.size("words")).alias("end"))
+        first = known.where("doc_id = first_id")
+        spans = equal.union(_match_in_shards(first.where(F.col("different").between(2, SHARD_STRETCHES)), window))
+        found = spans if found is None else found.union(spans)
+        pieces = first.where(F.col("different") > SHARD_STRETCHES)
+    return found
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -258,8 +283,9 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     judged = materialize(_judge(texts.join(marks, "doc_id", "left").select("doc_id", "text", F.xxhash64("text").alias("text_key"), "marks"), window))
 
     pieces = judged.where("text is not null").select("doc_id", "text_key", F.explode("pieces").alias("piece")).select("doc_id", "text_key", "piece.*")
-    spans = (_match_in_shards(pieces, window).union(_match_by_window(pieces, window))
-             .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    matches, others = _match_in_shards(pieces.where(F.col("kind") == SHARED), window), _match_crowded(pieces.where(F.col("kind") == CROWDED), window)
+    matches = matches if others is None else matches.union(others)
+    spans = matches.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def settle(batches):
         for batch in batches:
