@@ -21,6 +21,8 @@ IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 CONTEXT_CHARS = 40
+# Matches that are gathered together, and characters of the parts that a masked text is cut from.
+BLOCK, PART_CHARS = 64, 256
 SPANS = "array<struct<start:bigint,end:bigint,text:string,near:string>>"
 
 
@@ -70,6 +72,33 @@ KINDS = [
 BASE_KINDS = 4
 
 
+def _scan(items: Column, start: Column, step, empty: Column) -> Column:
+    """Pass a state through an array and gather what each item yields.
+
+    ``step`` maps state and item to the next state and the item's yield.
+    Adding to an array copies it, so yields are gathered in blocks and the
+    blocks joined at the end; the time then grows with the number of items.
+    """
+    def blocks(known: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(known) - 1) / BLOCK).cast("int")), lambda i: F.slice(known, i * BLOCK + 1, BLOCK))
+
+    def in_block(done: Column, item: Column) -> Column:
+        state, found = step(done["state"], item)
+        return F.struct(state.alias("state"), F.concat(done["found"], F.array(found)).alias("found"))
+
+    def by_block(done: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(done["state"].alias("state"), empty.alias("found")), in_block,
+                           lambda last: F.struct(last["state"].alias("state"), F.concat(done["found"], F.array(last["found"])).alias("found")))
+
+    def gathered(known: Column) -> Column:
+        none = F.filter(F.array(empty), lambda x: F.lit(False))
+        return F.when(F.size(known) > 0, F.aggregate(blocks(known), F.struct(start.alias("state"), none.alias("found")), by_block,
+                                                     lambda done: F.flatten(done["found"]))).otherwise(empty)
+
+    # As the argument of a function, the array is computed once, not for every block.
+    return F.transform(F.array(items), gathered)[0]
+
+
 def _find(text: Column, pattern: str) -> Column:
     """All matches with their places in code points and the ``CONTEXT_CHARS`` characters before them.
 
@@ -79,17 +108,16 @@ def _find(text: Column, pattern: str) -> Column:
     """
     pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                         lambda gap, hit: F.struct(F.length(gap).cast("long").alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("near"), hit.alias("hit")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("last"), F.array().cast(SPANS).alias("spans"))
 
-    def add(done: Column, piece: Column) -> Column:
+    def place(done: Column, piece: Column) -> tuple[Column, Column]:
         begin = done["at"] + piece["gap"]
         end = begin + F.length(piece["hit"])
         near = F.right(F.concat(done["last"], piece["near"]), F.lit(CONTEXT_CHARS))
-        span = F.struct(begin.alias("start"), end.alias("end"), piece["hit"].alias("text"), near.alias("near"))
-        return F.when(piece["hit"].isNull(), done).otherwise(
-            F.struct(end.alias("at"), F.right(F.concat(near, piece["hit"]), F.lit(CONTEXT_CHARS)).alias("last"), F.concat(done["spans"], F.array(span)).alias("spans")))
+        return (F.struct(end.alias("at"), F.right(F.concat(near, piece["hit"]), F.lit(CONTEXT_CHARS)).alias("last")),
+                F.struct(begin.alias("start"), end.alias("end"), piece["hit"].alias("text"), near.alias("near")))
 
-    return F.aggregate(pieces, start, add, lambda done: done["spans"])
+    matches = F.filter(pieces, lambda piece: piece["hit"].isNotNull())
+    return _scan(matches, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("last")), place, F.array().cast(SPANS))
 
 
 def _confirm(spans: Column, order: int) -> Column:
@@ -120,15 +148,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def mask(text: Column, found: Column) -> Column:
     """The text with each found span replaced by its kind in brackets; overlapping spans share one."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-
-    def replace(done: Column, span: Column) -> Column:
-        before = F.substr(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < done["at"], done["text"]).otherwise(F.concat(done["text"], before, tag)).alias("text"))
-
-    masked = F.aggregate(found, start, replace, lambda done: F.concat(done["text"], F.substr(text, (done["at"] + 1).cast("int"))))
+    # Cutting a long string costs the way to the place, so cuts are made from short parts of it.
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0))
+    start = F.struct(F.lit(0).cast("long").alias("at"), parts.alias("parts"))
+    last = F.struct(F.length(text).cast("long").alias("start"), F.lit(None).cast("int").alias("rank"), F.lit(None).cast("long").alias("end"),
+                    F.lit(None).cast("string").alias("kind"), F.lit(None).cast("double").alias("score"))
+
+    def replace(done: Column, span: Column) -> tuple[Column, Column]:
+        begin, size = done["at"], span["start"] - done["at"]
+        first = F.floor(begin / PART_CHARS)
+        covering = F.slice(done["parts"], (first + 1).cast("int"), (F.floor((span["start"] - 1) / PART_CHARS) - first + 1).cast("int"))
+        before = F.when(size > 0, F.substr(F.array_join(covering, ""), (begin - first * PART_CHARS + 1).cast("int"), size.cast("int"))).otherwise("")
+        tag = F.coalesce(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")), F.lit(""))
+        return (F.struct(F.greatest(begin, span["end"]).alias("at"), done["parts"].alias("parts")),
+                F.when(size < 0, "").otherwise(F.concat(before, tag)))
+
+    masked = F.array_join(_scan(F.concat(found, F.array(last)), start, replace, F.array().cast("array<string>")), "")
     return F.when(F.size(found) > 0, masked).otherwise(text)
 
 
