@@ -91,10 +91,12 @@ def training_order(mix: DataFrame, position: str | None = None) -> DataFrame:
     """The documents of a mix, each as often as it is taken, sorted by training position.
 
     The sort is by ranges: each output partition holds one stretch of the run.
-    ``position`` names a column to add with the place in the run, from 0 to 1.
+    ``position`` names a column to add with the place in the run, from 0 to 1;
+    it takes the place of a document column of that name.
     """
     ordered = mix.select("doc", F.explode("positions").alias("position")).orderBy("position", F.col("doc.doc_id"))
-    return ordered.select("doc.*", *([F.col("position").alias(position)] if position else []))
+    kept = [F.col("doc")[c].alias(c) for c in mix.schema["doc"].dataType.names if c.lower() != (position or "").lower()]
+    return ordered.select(*kept, *([F.col("position").alias(position)] if position else []))
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -32,8 +32,10 @@ LENGTH = 2048
 END_ID = 0
 # Pattern parts are multiples of this share of a sequence, and a pattern has at most so many parts.
 STEPS, MOST_PARTS = 64, 4
-# A training run is packed in at most so many stretches, of about so many sequences at least.
-MOST_STRETCHES, STRETCH_SEQUENCES = 16, 50
+# A training run is packed in stretches of about so many sequences, each in one task.
+STRETCH_SEQUENCES = 500
+# Odd, so that it maps the 32-bit numbers of a stretch's sequences onto themselves in scattered order.
+SCATTER = 0x9E3779B1
 # Pieces of words whose ids a worker remembers.
 REMEMBERED = 200_000
 
@@ -271,32 +273,59 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     """Add sequence_id and offset to pieces that have doc_id, piece, length and ids_crc32.
 
     Offsets in a sequence start at 0 and leave no gaps.  If pieces have a
-    ``position`` from 0 to 1, the run is cut into equal stretches, each packed
-    by itself, and sequences are numbered from one stretch to the next.
+    ``position`` from 0 to 1, sequences follow the run (see ``_pack_along``).
     """
-    slot, base = F.col("length"), length + 1
     if "position" in pieces.columns:
-        tokens = pieces.agg(F.sum("length")).first()[0] or 0
-        stretches = max(1, min(MOST_STRETCHES, tokens // (length * STRETCH_SEQUENCES)))
-        slot = F.least(F.floor(F.col("position") * stretches), F.lit(stretches - 1)) * base + slot
-    slotted = pieces.withColumn("slot", slot)
-    histograms, plans, first = defaultdict(dict), [np.zeros((0, 5), np.int64)], 0
-    for number, count in slotted.groupBy("slot").count().collect():
-        histograms[number // base][number % base] = count
-    for stretch in sorted(histograms):
-        rows, sequences = plan_packing(histograms[stretch], length)
-        plans.append(rows + np.array([stretch * base, 0, 0, first, 0]))
-        first += sequences
-    plan = np.concatenate(plans)
-    ranked = running_total(slotted, sum(sum(h.values()) for h in histograms.values()), "slot", F.xxhash64("doc_id", "piece"), ["doc_id", "piece", "ids_crc32"], F.lit(1), "rank")
-    keys = (plan[:, 0] << 40) + plan[:, 1]
+        return _pack_along(pieces, length)
+    histogram = dict(pieces.groupBy("length").count().collect())  # one row for each length
+    plan, _ = plan_packing(histogram, length)
+    ranked = running_total(pieces, sum(histogram.values()), "length", F.xxhash64("doc_id", "piece"), ["doc_id", "piece", "ids_crc32"], F.lit(1), "rank")
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(slot: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        row = plan[np.searchsorted(keys, (slot.to_numpy() << 40) + rank.to_numpy(), "right") - 1]
-        return pd.DataFrame({"sequence_id": row[:, 3] + rank.to_numpy() - row[:, 1], "offset": row[:, 4]})
+    def place(size: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("sequence_id", "offset"), _places(plan, size.to_numpy(), rank.to_numpy()))))
 
-    return ranked.withColumn("place", place("slot", "rank")).select(*pieces.columns, "place.sequence_id", "place.offset")
+    return ranked.withColumn("place", place("length", "rank")).select(*pieces.columns, "place.sequence_id", "place.offset")
+
+
+def _places(plan: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of pieces, from their lengths and their ranks among pieces of that length."""
+    row = plan[np.searchsorted((plan[:, 0] << 40) + plan[:, 1], (sizes.astype(np.int64) << 40) + ranks, "right") - 1]
+    return row[:, 3] + ranks - row[:, 1], row[:, 4]
+
+
+def _pack_along(pieces: DataFrame, length: int) -> DataFrame:
+    """Pack a training run stretch by stretch.
+
+    The number of stretches grows with the tokens, so sequences keep the run's
+    order at any size.  A stretch is planned and packed in one task; one that
+    holds far more than its share, because positions are uneven, is split
+    first.  A greater sequence_id is a later stretch; inside one, sequences
+    come in scattered order.
+    """
+    share = length * STRETCH_SEQUENCES
+    stretches = max(1, (pieces.agg(F.sum("length")).first()[0] or 0) // share)
+    stretch = F.least(F.floor(F.col("position") * stretches), F.lit(stretches - 1)).cast("long")
+    cut = pieces.select(F.struct("*").alias("row"), stretch.alias("stretch"))
+    sizes = cut.groupBy("stretch").agg(F.ceil(F.sum("row.length") / (2 * share)).alias("parts"))
+    split = cut.join(sizes, "stretch").withColumn("part", F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.col("parts")))
+
+    def place(group: pa.Table) -> pa.Table:
+        rows = group.combine_chunks()
+        row = pa.Table.from_struct_array(rows["row"])
+        sizes = row["length"].to_numpy()
+        order = np.lexsort((row["piece"].to_numpy(), row["doc_id"].to_numpy(), sizes))
+        first = np.concatenate([[0], np.flatnonzero(np.diff(sizes[order])) + 1])
+        ranks = np.empty(len(sizes), np.int64)
+        ranks[order] = np.arange(len(sizes)) - np.repeat(first, np.diff([*first, len(sizes)]))
+        plan, _ = plan_packing(dict(zip(*(v.tolist() for v in np.unique(sizes, return_counts=True)))), length)
+        sequence, offset = _places(plan, sizes, ranks)
+        number = sequence * rows["parts"][0].as_py() + rows["part"][0].as_py()
+        number = (rows["stretch"][0].as_py() << 32) + number * SCATTER % (1 << 32)
+        return row.append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
+
+    schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
+    return split.groupBy("stretch", "part").applyInArrow(place, schema)
 
 
 def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, with_ids: bool = False, position: str | None = None) -> DataFrame:

@@ -198,14 +198,14 @@ def test_packing_round_trip(docs, rows, tokenizer):
 
 def test_packed_sequences_follow_the_run(spark, monkeypatch):
     monkeypatch.setattr(packing, "STRETCH_SEQUENCES", 1)
-    texts = [(i, " ".join(_prose(i, 200)), "abc"[i % 3]) for i in range(120)]
+    texts = [(i, " ".join(_prose(i, 200)), "abc"[i % 3]) for i in range(240)]
     table = spark.createDataFrame(texts, "doc_id long, text string, source string")
     mixed = materialize(corpus_pipeline.mix_sources(spark, table, ""))
     pieces = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
     assert sorted((p["doc_id"], p["position"]) for p in pieces) == sorted((r["doc_id"], r["training_position"]) for r in mixed.collect())
-    stretches = min(packing.MOST_STRETCHES, sum(p["length"] for p in pieces) // 2048)
+    stretches = sum(p["length"] for p in pieces) // 2048
     order = [int(p["position"] * stretches) for p in sorted(pieces, key=lambda p: p["sequence_id"])]
-    assert stretches > 4 and order == sorted(order)
+    assert stretches > 16 and order == sorted(order)
     places = defaultdict(list)
     for p in pieces:
         places[p["sequence_id"]].append((p["offset"], p["length"], int(p["position"] * stretches)))
@@ -233,3 +233,15 @@ def test_packing_plan_uses_every_piece():
     # No packing can do with less: all tokens need room, and no two pieces over half a sequence share one.
     least = max(sum(s * n for s, n in histogram.items()) / 2048, sum(n for s, n in histogram.items() if s > 1024))
     assert placed == histogram and sequences <= 1.05 * least + 1
+
+
+def test_whole_pipeline(spark, small_root, tmp_path):
+    """Every kept document is packed as often as the mix takes it; a column named like the run's is no obstacle."""
+    docs = spark.read.parquet(f"{small_root}/documents.parquet")
+    docs.selectExpr("*", "'x' training_position").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(f"{small_root}/labels.parquet").write.parquet(str(tmp_path / "labels.parquet"))
+    known = {r["doc_id"] for r in docs.select("doc_id").collect()}
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {p["doc_id"] for p in pieces} <= known and len({p["doc_id"] for p in pieces}) > len(known) / 3
+    assert all(len(p["ids"]) == 4 * p["length"] for p in pieces)
+    assert len({(p["sequence_id"], p["offset"]) for p in pieces}) == len(pieces)
