@@ -28,7 +28,7 @@ START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 # Tokens whose pairs are added up in a worker before they are sent on.
 BUFFER_TOKENS = 3_000_000
 # Tokens of the corpus for each file of pairs, and characters that a token takes on average.
-FILE_TOKENS, TOKEN_CHARS = 4_000_000, 6
+FILE_TOKENS, TOKEN_CHARS = 2_000_000, 6
 # Weight that the plain word model gives to each word besides its count.
 ADDED = 0.1
 FALLBACK = (0.5, 1.0, 1.5)

@@ -50,7 +50,7 @@ def _expected(train, texts):
                 sum(math.log10(chance(v, w)) for v, w in zip(["<s>", *t], t))) for t in map(_tokens, texts)]
 
 
-@pytest.mark.parametrize("file_tokens", [300, 4_000_000])
+@pytest.mark.parametrize("file_tokens", [300, 2_000_000])
 def test_scores(spark, monkeypatch, file_tokens):
     monkeypatch.setattr(language_model, "FILE_TOKENS", file_tokens)
     monkeypatch.setattr(language_model, "BUFFER_TOKENS", 500)
