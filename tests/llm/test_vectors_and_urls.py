@@ -81,3 +81,11 @@ def test_reputation_of_blocked_hosts(spark):
     assert found["bad.example.net"]["mean"] >= found["new.example.net"]["mean"] > 0.5 > found["good.example.com"]["mean"]
     assert found["new.example.net"]["deviation"] > found["bad.example.net"]["deviation"]
     assert found["few.example.com"]["deviation"] > found["good.example.com"]["deviation"]
+
+
+def test_repeated_rows_take_no_places(spark):
+    rows = [(1, [1.0, 2.0])] * 12 + [(i, [1.0, 2.0]) for i in range(2, 26)] + [(30, [2.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for search, k in ((topk_search.highest_products, 10), (neighbours.nearest, 5)):
+        found = search(table, table.where("vec_id = 2")).collect()
+        assert sorted(r["vec_id"] for r in found) == [i for i in range(1, 26) if i != 2][:k]
