@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope import schemas
-from poolscope.operators import analytics, chain, decode, ledgers, rollups, state
+from poolscope.operators import analytics, chain, decode, incentives, ledgers, rollups, state, valuation
 from poolscope.plans.export_jobs import (
     COLLECT_COLS,
     EXEC_COLS,
@@ -451,3 +451,18 @@ def oracle_hourly_twap(spark: SparkSession, root: str) -> DataFrame:
     """Hourly time-weighted average tick of each oracle token."""
     store = CombinedStore(spark, root, "oracle_snapshots")
     return analytics.hourly_twap(store.events("oracle_snapshots", "emitter", "token", "snapshot_block_timestamp", "snapshot_tick_cumulative"))
+
+
+def position_liquidity_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Liquidity that each position kept in range, added up over time."""
+    store = CombinedStore(spark, root, *STATE_KINDS)
+    updates = store.events("position_updates", "block_time", "locker", "pool_key_hash", "salt", "lower_bound", "upper_bound", "liquidity_delta")
+    return incentives.position_liquidity_seconds(updates, store.events("swaps", "block_time", "pool_key_hash", "tick_after"),
+                                                 store.events("pool_initializations", "block_time", "pool_key_hash", "tick"), store.tip_time())
+
+
+def pool_daily_value(spark: SparkSession, root: str) -> DataFrame:
+    """Locked value, volume and fees of every pool by day in the native token."""
+    store = CombinedStore(spark, root, *FLOW_KINDS)
+    return valuation.pool_daily_value(store.hourly_volume_by_token(), store.hourly_tvl_delta_by_token(),
+                                      rollups.hourly_pair_price(store.hourly_price_data()), store.pool_keys(), store.tip_time())
