@@ -19,6 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Weights of the sources in code-point order (null last), repeating.
 WEIGHTS = (5, 2, 1)
 # Slope of each weight's schedule: heavy sources fade over the run, light ones grow.
+# Only differences count, which must stay below 1.
 SLOPES = (-0.4, 0.2, 0.6)
 SHARE = 1.5
 MOST_REPEATS = 2
@@ -29,7 +30,7 @@ def _cycle(number: Column, values: tuple) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share=SHARE, repeats=MOST_REPEATS) -> DataFrame:
-    """Words wanted from each source: source, source_no, source_size, slope, target.
+    """Words wanted from each source: source, source_no, source_size, target.
 
     The targets add up to ``share`` of all words, by weight; none exceeds
     ``repeats`` times its source's size, and what it can't take goes to the
@@ -50,6 +51,14 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share=SHARE, repeats=MOST_
                          F.least("most", F.col("weight") * F.max("level").over(every)).alias("target"))
 
 
+def centred_slopes(targets: DataFrame, slopes=SLOPES) -> DataFrame:
+    """Add each source's ``slope``, less the mean by words: then the sources' demands add up to
+    the same number of words at any time, and half of all words are due at position 0.5."""
+    own, every = _cycle(F.col("source_no"), slopes), Window.partitionBy()
+    mean = F.try_divide(F.sum(own * F.col("target")).over(every), F.sum("target").over(every))
+    return targets.withColumn("slope", own - F.coalesce(mean, F.lit(0.0)))
+
+
 def demand_position(share: Column, slope: Column) -> Column:
     """When, from 0 to 1, a source has delivered ``share`` of its words.
 
@@ -74,7 +83,7 @@ def schedule(docs: DataFrame, weights=WEIGHTS, slopes=SLOPES, share=SHARE, repea
     rows = docs.select(F.struct("*").alias("doc")).withColumns({
         "size": F.coalesce(F.regexp_count(F.col("doc.text"), F.lit(WORD)), F.lit(0)).cast("long"), "key": F.xxhash64("doc.doc_id", "doc.text")})
     sizes = materialize(docs.select("source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
-    targets = materialize(source_targets(sizes, weights, share, repeats))
+    targets = materialize(centred_slopes(source_targets(sizes, weights, share, repeats), slopes))
     known = targets.withColumnRenamed("source", "from_source")
     joined = rows.join(known, F.col("doc.source").eqNullSafe(F.col("from_source"))).drop("from_source")
     placed = running_total(joined, sizes.count(), "source_no", F.xxhash64(F.lit("mix"), "doc.doc_id"), ["key"], F.col("size"), "start")
@@ -82,9 +91,8 @@ def schedule(docs: DataFrame, weights=WEIGHTS, slopes=SLOPES, share=SHARE, repea
     copies = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda i: F.col("start") + i * F.col("source_size"))
     taken = F.filter(copies, lambda at: at < wanted)
     words = F.aggregate(taken, F.lit(0).cast("long"), lambda total, at: total + F.least(F.col("size"), wanted - at))
-    slope = _cycle(F.col("source_no"), slopes)
     return placed.select("doc", "size", "source_size", "target", words.alias("taken"),
-                         F.transform(taken, lambda at: demand_position(at / wanted, slope)).alias("positions"))
+                         F.transform(taken, lambda at: demand_position(at / wanted, F.col("slope"))).alias("positions"))
 
 
 def training_order(mix: DataFrame, position: str | None = None) -> DataFrame:

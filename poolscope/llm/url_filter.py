@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolscope.session import materialize
 from poolscope.sources.tables import read_table
 
 # (verdict, host and its subdomains, start of the path)
@@ -78,10 +79,11 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     counts = (outcomes.groupBy(F.coalesce("host", F.lit("")).alias("host"))
               .agg(F.count("blocked").alias("judged"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("blocked")))
     labels = counts.withColumn("labels", F.split(host, "\\.")).withColumn("tail", _suffix_labels(F.col("labels")))
-    named = labels.select(
+    # One row per host, written so that the levels below don't each read all pages.
+    named = materialize(labels.select(
         "host", "judged", "blocked",
         F.array_join(F.expr("slice(labels, greatest(size(labels) - tail, 1), size(labels))"), ".").alias("domain"),
-        F.array_join(F.expr("slice(labels, greatest(size(labels) - tail + 1, 1), size(labels))"), ".").alias("suffix"))
+        F.array_join(F.expr("slice(labels, greatest(size(labels) - tail + 1, 1), size(labels))"), ".").alias("suffix")))
     total = named.agg(F.sum("judged").alias("n"), F.sum("blocked").alias("k")).first()
     overall = F.lit(((total["k"] or 0) + 0.5) / ((total["n"] or 0) + 1))
     sums = [F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked")]

@@ -161,6 +161,17 @@ def test_mix_meets_targets(docs, rows):
     assert order.columns == docs.columns and order.count() == sum(len(r["positions"]) for r in mix)
 
 
+def test_position_is_the_share_of_words(spark):
+    # Three sources of unlike size, in short texts, so that words can be counted finely along the run.
+    rows = [(i, "abc"[i % 7 % 3], "word " * 5) for i in range(3000)]
+    mix = mixing.schedule(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    positions = np.sort([p for r in mix for p in r["positions"]])
+    assert np.abs(positions - np.arange(len(positions)) / len(positions)).max() < 0.005
+    early = Counter(r["doc"]["source"] for r in mix for p in r["positions"] if p < 0.5)
+    late = Counter(r["doc"]["source"] for r in mix for p in r["positions"] if p >= 0.5)
+    assert early["a"] > 1.1 * late["a"] and late["c"] > 1.1 * early["c"]
+
+
 def test_quality_on_held_out_rows(spark):
     texts = [(i, " ".join(_prose(i, 60)) if i % 2 else " ".join(w + "%%%" for w in _prose(i, 60))) for i in range(400)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")

@@ -74,6 +74,12 @@ def test_url_verdicts(spark):
     assert url_filter.filter_urls(table.limit(0)).count() == 0
 
 
+def test_reputation_blocks_pages_without_a_rule(spark):
+    urls = ["http://bad.com/de/"] * 60 + ["http://good.com/fr/"] * 60 + ["http://bad.com/new", "http://good.com/new", "http://other.net/"]
+    found = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).where("page_id >= 120").collect()
+    assert {r["page_id"]: (r["rule"], r["verdict"]) for r in found} == {120: (None, "block"), 121: (None, "allow"), 122: (None, "allow")}
+
+
 def test_reputation_of_blocked_hosts(spark):
     rows = [("bad.example.net", True)] * 40 + [("good.example.com", False)] * 40 + [("new.example.net", None), ("few.example.com", True)]
     found = {r["host"]: r for r in url_filter.host_reputation(spark.createDataFrame(rows, "host string, blocked boolean")).collect()}
