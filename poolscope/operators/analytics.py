@@ -94,22 +94,26 @@ def pair_median_ticks(swaps: DataFrame, pool_keys: DataFrame) -> DataFrame:
     recent = s.join(last, ["token0", "token1"]).filter(
         F.col("block_time") >= F.col("T") - F.expr("INTERVAL 1 HOUR"))
     counts = recent.groupBy("token0", "token1", F.col("tick_after").alias("tick")).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("token0", "token1").orderBy("tick").rowsBetween(Window.unboundedPreceding,
-                                                                           Window.currentRow)
-    wall = Window.partitionBy("token0", "token1")
+    return medians_of_counts(counts, "token0", "token1")
+
+
+def medians_of_counts(counts: DataFrame, *group: str) -> DataFrame:
+    """Interpolated median tick of each group, from rows of ``tick`` and its count ``c``."""
+    w = Window.partitionBy(*group).orderBy("tick").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wall = Window.partitionBy(*group)
     ranked = counts.select(
-        "token0", "token1", "tick",
+        *group, "tick",
         (F.sum("c").over(w) - F.col("c")).alias("before"), F.sum("c").over(w).alias("upto"),
         F.sum("c").over(wall).alias("n"),
     )
     lo_pos = F.floor((F.col("n") - 1) / 2)
     hi_pos = F.floor(F.col("n") / 2)
-    med = ranked.groupBy("token0", "token1").agg(
+    med = ranked.groupBy(*group).agg(
         F.max(F.when((F.col("before") <= lo_pos) & (lo_pos < F.col("upto")), F.col("tick"))).alias("lo"),
         F.max(F.when((F.col("before") <= hi_pos) & (hi_pos < F.col("upto")), F.col("tick"))).alias("hi"),
     )
     median = ((F.col("lo").cast("double") + F.col("hi").cast("double")) / 2.0)
-    return med.select("token0", "token1", median.alias("median_tick"),
+    return med.select(*group, median.alias("median_tick"),
                       F.bround(median, 0).cast("int").alias("last_tick"))
 
 

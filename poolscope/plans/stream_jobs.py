@@ -27,6 +27,7 @@ from poolscope.streaming.feed_stream import (
     kind_counts,
     run_stream,
 )
+from poolscope.streaming.pair_medians import PairMedians
 from poolscope.streaming.pool_history import PoolHistory
 from poolscope.streaming.published import PublishedStore
 
@@ -85,6 +86,15 @@ def stream_pool_states(spark: SparkSession, root: str, out: str | None = None, l
     return history.states()
 
 
+def stream_pair_median_ticks(spark: SparkSession, root: str, out: str | None = None, landing: str | None = None,
+                             files_per_trigger: int | None = None) -> DataFrame:
+    """Median recent tick of every pair after every message with a block."""
+    out = out or default_store_dir(spark, root, "stream-medians")
+    history = PairMedians(spark, root, f"{out}/log")
+    run_stream(spark, landing or landing_of(root), history, f"{out}/_checkpoint", files_per_trigger)
+    return history.medians()
+
+
 class _ViewStore:
     """Export plus the streamed feed's current events, for refreshes."""
 
