@@ -18,6 +18,7 @@ from poolscope.plans.store_jobs import StoredStore, default_store_dir, refresh_r
 from poolscope.session import materialize
 from poolscope.sources import tables
 from poolscope.streaming import snapshots
+from poolscope.streaming.event_changes import EventChanges
 from poolscope.streaming.feed_stream import (
     POOL_KEY_DDL,
     FeedStreamProcessor,
@@ -95,6 +96,15 @@ def stream_pair_median_ticks(spark: SparkSession, root: str, out: str | None = N
     return history.medians()
 
 
+def stream_event_changes(spark: SparkSession, root: str, out: str | None = None, landing: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Every event that a message adds to the event tables or removes from them."""
+    out = out or default_store_dir(spark, root, "stream-changes")
+    changes = EventChanges(spark, root, out)
+    run_stream(spark, landing or landing_of(root), changes, f"{out}/_checkpoint", files_per_trigger)
+    return changes.changes()
+
+
 class _ViewStore:
     """Export plus the streamed feed's current events, for refreshes."""
 

@@ -40,6 +40,7 @@ VOLUME_DDL = ("pool_key_hash string, hour timestamp, token string, volume decima
 HEADER_DDL = "seq bigint, kind string, block_number bigint, block_hash string, block_time timestamp, batch bigint"
 POOL_KEY_DDL = ("key_hash string, core_address string, pool_id string, token0 string, token1 string, fee decimal(20,0), "
                 "tick_spacing int, extension string, batch bigint")
+CUTS_DDL = "seq bigint, removed_by bigint, batch bigint"
 RETRACT_DDL = "seq bigint, block_number bigint, in_batch bigint, batch bigint"
 ENVELOPE_DDL = ", ".join(f"{c} {schemas.column_type(c)}" for c in schemas.ENVELOPE)
 REJECT_DDL = "seq bigint, log_position int, event_id bigint, kind string, reason string, data string, batch bigint"
@@ -155,6 +156,15 @@ def log_messages(store: StreamStore, msgs: DataFrame, b: int) -> DataFrame:
     return gone
 
 
+def log_cuts(store: StreamStore, msgs: DataFrame, gone: DataFrame, b: int) -> None:
+    """Keep which message of the batch cut away each message in ``gone``."""
+    # Those of earlier batches stood together until now, so only this batch's cuts reach them.
+    header = ("seq", "kind", "block_number", "block_hash")
+    heads = store.headers(b - 1).join(gone.select("seq"), "seq", "left_semi").select(*header).unionByName(msgs.select(*header))
+    cuts = chain.reorg_retractions(heads).where("removed_by_seq IS NOT NULL").select("seq", F.col("removed_by_seq").alias("removed_by"))
+    write_batch(cuts, f"{store.out}/cuts", "batch", b)
+
+
 STATE_PARTS = 64
 
 

@@ -14,14 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.operators import analytics, chain
+from poolscope.operators import analytics
 from poolscope.session import materialize
 from poolscope.sources import tables
-from poolscope.streaming.feed_stream import write_batch
+from poolscope.streaming.feed_stream import CUTS_DDL, log_cuts, write_batch
 from poolscope.streaming.pool_history import EXPORTED, POOLS_DDL, STATE_DDL, Followed, PoolHistory
 
 COUNTS_DDL = "pool string, seq bigint, block_time timestamp, tick int, c bigint, batch bigint, block_date date"
-CUTS_DDL = "seq bigint, removed_by bigint, batch bigint"
 # What a pair's median follows from: its last swap and the message by which its latest pool was known.
 LAST_SWAP = ("token0", "token1", "priced_seq", "priced_id", "known_by")
 MEDIANS_DDL = ("token0 string, token1 string, priced_seq bigint, priced_id bigint, known_by bigint, seq bigint, "
@@ -55,11 +54,7 @@ class PairMedians(PoolHistory):
         swaps = step.events.where("kind = 'swaps' AND amount != '0'")
         write_batch(swaps.groupBy("pool", "seq", F.timestamp_micros("at").alias("block_time"), "tick").agg(F.count("*").alias("c")),
                     f"{store.out}/counts", "batch", b, dated=True)
-        # Earlier messages that this batch cuts away stood together until now, so only its own cuts reach them.
-        header = ("seq", "kind", "block_number", "block_hash")
-        heads = store.headers(b - 1).join(step.gone.select("seq"), "seq", "left_semi").select(*header).unionByName(step.messages.select(*header))
-        cuts = chain.reorg_retractions(heads).select("seq", F.col("removed_by_seq").alias("removed_by"))
-        write_batch(cuts, f"{store.out}/cuts", "batch", b)
+        log_cuts(store, step.messages, step.gone, b)
 
     def _pools(self, b: int) -> DataFrame:
         """Each pool's pair and the message by which it was known."""

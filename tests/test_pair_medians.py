@@ -5,33 +5,15 @@ import statistics
 import tempfile
 from datetime import timedelta
 
-import pyarrow as pa
 import pyarrow.parquet as pq
+from made_up_feeds import late_pools
 from pyspark.sql import functions as F
 
-from poolscope.functions.keccak import topic_of
-from poolscope.operators import chain, decode
+from poolscope.operators import decode
 from poolscope.plans import feed_jobs, stream_jobs
 from poolscope.sources import tables
 
 
-def _late_pools(root):
-    """The feed with every pool initialization moved to a message halfway (made up for the test)."""
-    feed = pq.read_table(f"{root}/chain_feed.parquet").sort_by("seq")
-    rows = feed.to_pylist()
-    topic = topic_of(next(sig for _, sig, kind in chain.ROUTES if kind == "pool_initializations"))
-    late = next(r for r in rows[len(rows) // 2:] if r["kind"] == "data" and r["block_number"] is not None)
-    moved = []
-    for r in rows:
-        inits = [log for log in r["logs"] or [] if log["topics"] and log["topics"][0].lower() == topic]
-        moved += inits
-        if inits:
-            r["logs"] = [log for log in r["logs"] if log not in inits]
-    assert moved
-    late["logs"] = late["logs"] + moved
-    return pa.Table.from_pylist(rows, feed.schema)
-
-
 def _expected(spark, root, feed_path):
     ctx = feed_jobs.FeedContext(spark, root, feed=spark.read.parquet(feed_path), kinds=("swaps",))
     pools = {r["key_hash"]: ((r["token0"], r["token1"]), -1) for r in tables.read_export_pool_keys(spark, root).collect()}
@@ -66,7 +48,7 @@ def _expected(spark, root, feed_path):
 
 
 def test_medians_after_each_message(spark, odd_root):
-    feed = _late_pools(odd_root)
+    feed = late_pools(odd_root)
     landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="medians-")
     glob, size = f"{landing}/*.parquet", feed.num_rows // 3 + 1
     for i in range(3):
