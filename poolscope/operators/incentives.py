@@ -5,23 +5,30 @@ Following every position through every price move would multiply the two, so
 the time is looked up instead: a change of a position's liquidity counts from
 its second on, for all later time spent below the upper bound less that spent
 below the lower one.  Time below a tick since a second is a sum over spans of
-constant tick.  Each span and each change is filed once for some of the binary
-digits of its age, so that a later span and an earlier change meet under exactly
-one digit; there, a running sum by tick gives the answer.
+constant tick.  Spans and changes of the same block of time (about twelve days)
+meet in one group, which holds at most one span for each of its seconds.  Across
+blocks, each span and each change is filed once for some of the binary digits of
+its block's age, so that a later span and an earlier change meet under exactly one
+digit; there, a running sum by tick gives the answer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolscope.functions import wide
 from poolscope.functions.wide import DEC, lit_dec
 from poolscope.operators.ledgers import POSITION
+from poolscope.session import materialize
 
 DAY = 86_400
+# A block of time has 2 ** BLOCK_BITS seconds.
+BLOCK_BITS = 20
 # Running sums by tick are split at this many quantiles of a pool's ticks.
 TICK_PARTS = 64
 
@@ -63,10 +70,36 @@ def _tick_spans(swaps: DataFrame, initializations: DataFrame, changes: DataFrame
         (F.coalesce("next_second", F.lit(end)) - F.col("second")).alias("seconds"))
 
 
-def _by_digit(rows: DataFrame, number: str, bit: int, digits: int) -> DataFrame:
-    """A row for each binary digit of ``number`` that is ``bit``, with the digits above it as ``prefix``."""
-    return rows.withColumn("digit", F.explode(F.sequence(F.lit(0), F.lit(digits - 1)))).where(
-        F.expr(f"(shiftright({number}, digit) & 1) = {bit}")).withColumn("prefix", F.expr(f"shiftright({number}, digit + 1)")).drop(number)
+def _by_digit(rows: DataFrame, bit: int, digits: int) -> DataFrame:
+    """A row for each binary digit of the age's block that is ``bit``, with the digits above it as ``prefix``."""
+    return rows.withColumn("digit", F.explode(F.sequence(F.lit(BLOCK_BITS), F.lit(digits - 1)))).where(
+        F.expr(f"(shiftright(age, digit) & 1) = {bit}")).withColumn("prefix", F.expr("shiftright(age, digit + 1)"))
+
+
+def seconds_below(age: np.ndarray, tick: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """For each row without seconds, the seconds of all rows with both a lower age and a lower tick."""
+    order = np.lexsort((seconds, tick))  # a row that asks has no seconds, so it comes before the spans at its tick
+    rank = np.unique(age, return_inverse=True)[1]
+    below = np.zeros(len(age), dtype=np.int64)
+    for digit in reversed(range(int(rank.max()).bit_length())):
+        # Rows that agree in the higher digits stand together, by tick; those with a 0 here are younger than those with a 1.
+        order = order[np.argsort(rank[order] >> (digit + 1), kind="stable")]
+        group, older = rank[order] >> (digit + 1), (rank[order] >> digit) & 1 == 1
+        total = np.concatenate(([0], np.cumsum(np.where(older, 0, seconds[order]))))
+        before = total[np.searchsorted(group, group[older])]
+        below[order[older]] += total[:-1][older] - before
+    return below
+
+
+def _time_below_in_block(spans: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each (pool, age, tick) asked for, the seconds that later spans of the same block spent below the tick."""
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        below = seconds_below(*(rows[c].to_numpy() for c in ("age", "tick", "seconds")))
+        return rows[["pool_key_hash", "age", "tick"]].assign(below=below)[rows["seconds"] == 0]
+
+    rows = asked.withColumn("seconds", F.lit(0).cast("long")).unionByName(spans)
+    return rows.groupBy("pool_key_hash", F.shiftright("age", BLOCK_BITS).alias("block")).applyInPandas(
+        answer, "pool_key_hash string, age long, tick int, below long")
 
 
 def _time_below(spans: DataFrame, asked: DataFrame) -> DataFrame:
@@ -97,23 +130,33 @@ def position_liquidity_seconds(position_updates: DataFrame, swaps: DataFrame, in
     end = position_updates.sparkSession.range(1).select(_second(now)).first()[0]
     updates = position_updates.select("pool_key_hash", F.col("locker").alias("owner"), "salt", "lower_bound", "upper_bound",
                                       _second(F.col("block_time")).alias("second"), "liquidity_delta")
-    first = updates.agg(F.min("second")).first()[0]
+    stored = materialize(updates.groupBy(*POSITION, "second").agg(F.sum("liquidity_delta").cast(DEC).alias("change")))
+    first = stored.agg(F.min("second")).first()[0]
     digits = max(1, (end - first + 1 if first is not None and first < end else 1).bit_length())
-    changes = updates.where(F.col("second") < end).groupBy(*POSITION, "second").agg(F.sum("liquidity_delta").cast(DEC).alias("change"))
+    changes = stored.where(F.col("second") < end)
     held = _running(changes.withColumn("liquidity", F.col("change")), POSITION, "liquidity", F.sum,
                     lambda before, within: (F.coalesce(before, lit_dec(0)) + within).cast(DEC))
     was_held = (F.col("liquidity") - F.col("change")) > lit_dec(0)
     turns = held.withColumn("turn", (F.col("liquidity") > lit_dec(0)).cast("int") - was_held.cast("int"))
-    bounds = turns.select(*POSITION, "change", "turn", (end - F.col("second") + 1).alias("age"), F.inline(F.array(
-        F.struct(F.lit(1).alias("side"), F.col("upper_bound").alias("tick")), F.struct(F.lit(-1).alias("side"), F.col("lower_bound").alias("tick")))))
-    asked = _by_digit(bounds, "age", 1, digits)
+
+    def bounds(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select(*columns, (end - F.col("second") + 1).alias("age"), F.inline(F.array(
+            F.struct(F.lit(1).alias("side"), F.col("upper_bound").alias("tick")), F.struct(F.lit(-1).alias("side"), F.col("lower_bound").alias("tick")))))
+
     # Time before the first change of any position is never asked for.
-    spans = _tick_spans(swaps, initializations, changes, end).where(F.col("age") < (1 << digits))
-    found = asked.join(_time_below(_by_digit(spans, "age", 0, digits), asked), ["pool_key_hash", "digit", "prefix", "tick"])
+    spans = materialize(_tick_spans(swaps, initializations, changes, end).where(F.col("age") < (1 << digits)).dropna())
+    moments = ("pool_key_hash", "age", "tick")
+    asked = materialize(bounds(changes, "pool_key_hash").select(*moments).distinct().dropna())
+    below = _time_below_in_block(spans, asked)
+    if digits > BLOCK_BITS:
+        by_digit = _by_digit(asked, 1, digits)
+        below = below.unionByName(by_digit.join(_time_below(_by_digit(spans, 0, digits), by_digit), ["pool_key_hash", "digit", "prefix", "tick"]).select(
+            *moments, "below"))
+    found = bounds(turns, *POSITION, "change", "turn").join(below.groupBy(*moments).agg(F.sum("below").alias("below")), list(moments))
     seconds = F.col("side") * F.col("below")
     signed = (seconds * F.when(F.col("change") < lit_dec(0), -1).otherwise(1)).cast(DEC)
     limbs = [(limb * signed).cast(DEC).alias(f"limb{i}") for i, limb in enumerate(wide.split13(wide.absd(F.col("change"))))]
-    parts = found.select(*POSITION, *limbs, (seconds * F.col("turn")).alias("seconds")).unionByName(updates.select(*POSITION), allowMissingColumns=True)
+    parts = found.select(*POSITION, *limbs, (seconds * F.col("turn")).alias("seconds")).unionByName(stored.select(*POSITION), allowMissingColumns=True)
     sums = parts.groupBy(*POSITION).agg(*(F.coalesce(F.sum(f"limb{i}"), lit_dec(0)).cast(DEC).alias(f"limb{i}") for i in range(3)),
                                         F.coalesce(F.sum("seconds"), F.lit(0)).alias("seconds_in_range"))
     return sums.select(*POSITION, wide.signed_coefficients_to_digits([F.col(f"limb{i}") for i in range(3)]).alias("liquidity_seconds"), "seconds_in_range")

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from collections import defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -57,7 +58,9 @@ def _at(seconds):
     return dt.datetime.fromtimestamp(seconds, UTC)
 
 
-def test_liquidity_seconds_by_hand(spark):
+@pytest.mark.parametrize("bits", [2, 20])
+def test_liquidity_seconds_by_hand(spark, monkeypatch, bits):
+    monkeypatch.setattr(incentives, "BLOCK_BITS", bits)
     big = 10 ** 37
     updates = [(1, 0, "p", "a", 0, 10, 5), (2, 0, "p", "b", 5, 20, big), (3, 25, "p", "b", 5, 20, -big), (4, 0, "p", "c", 0, 10, -3),
                (5, 40, "p", "late", 0, 10, 1), (6, 0, "untraded", "a", -5, 5, 2), (7, 0, "unknown", "a", 0, 9, 4), (8, 19.5, "p", "half", 10, 11, 7),
@@ -75,6 +78,21 @@ def test_liquidity_seconds_by_hand(spark):
     assert none.count() == 0
 
 
+def test_seconds_below():
+    """Spans and questions of one block, against every pair of rows."""
+    draw = np.random.default_rng(5)
+    age, tick, seconds = draw.integers(0, 90, 300), draw.integers(-9, 9, 300), draw.integers(0, 3, 300)
+    expected = [int(seconds[(age < a) & (tick < t)].sum()) for a, t in zip(age, tick)]
+    found = incentives.seconds_below(age, tick, seconds)
+    assert [int(f) for f, s in zip(found, seconds) if s == 0] == [e for e, s in zip(expected, seconds) if s == 0]
+
+
+def test_spans_are_filed_a_few_times(spark):
+    """A span of a hundred days' history is copied once for each digit of its block, not of its second."""
+    spans = spark.range(0, 100 * incentives.DAY, 86_399).withColumnRenamed("id", "age")
+    assert incentives._by_digit(spans, 0, 24).count() <= 4 * spans.count()
+
+
 @pytest.mark.parametrize("parts", [2, 64])
 def test_liquidity_seconds_of_the_export(spark, odd_root, monkeypatch, parts):
     monkeypatch.setattr(incentives, "TICK_PARTS", parts)
