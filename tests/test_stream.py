@@ -127,6 +127,8 @@ def test_refreshed_stream_survives_a_stop_and_equals_batch_refresh(spark, small_
 
     # The second batch stops between two snapshots, after all event tables and rollups.
     monkeypatch.setattr(store_jobs, "write_table", stop_at_depth)
+    # All states follow from the written store; the export is not put together with the log again.
+    monkeypatch.delattr(stream_jobs, "_ViewStore")
     with pytest.raises(Exception):
         stream_jobs.stream_refresh_tables(spark, small_root, out=streamed, landing=landing, files_per_trigger=1)
     assert len(calls) == 2
