@@ -44,3 +44,12 @@ def test_tip_without_canonical_blocks(spark, small_root, tmp_path):
     found, expected = (sorted(map(tuple, job(spark, str(tmp_path)).collect())) for job in (
         feed_jobs.live_realized_volatility, export_jobs.token_pair_realized_volatility))
     assert found == expected and found
+
+
+def test_states_share_what_they_follow_from(spark, small_root):
+    """The swaps are read for the pool states alone, not again for the TWAMM states that build on them."""
+    store = export_jobs.ExportStore(spark, small_root)
+    states = store_jobs.state_snapshots(store.pool_keys(), store.events)
+    assert not [f for f in states["twamm_pool_states"].inputFiles() if "db_swaps" in f]
+    expected = export_jobs.twamm_pool_states(spark, small_root)
+    assert sorted(map(tuple, states["twamm_pool_states"].collect())) == sorted(map(tuple, expected.collect()))
